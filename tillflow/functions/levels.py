@@ -1,0 +1,25 @@
+"""Names for the levels of a cube or rollup, which tell a subtotal from a group whose key is null."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+CATEGORY_DAY_LEVELS = {
+    "category_day": ("product_category", "purchase_date"),
+    "category": ("product_category",),
+    "day": ("purchase_date",),
+    "total": (),
+}
+
+
+def level_name(levels: Mapping[str, Sequence[str]]) -> Column:
+    """The aggregate ``level``: the name of the entry of ``levels`` whose columns the row is grouped by."""
+    columns = list(dict.fromkeys(name for kept in levels.values() for name in kept))
+    left_out = sum(F.grouping(name) * (1 << place) for place, name in enumerate(columns))
+    names = [None] * (1 << len(columns))
+    for level, kept in levels.items():
+        names[sum(1 << place for place, name in enumerate(columns) if name not in kept)] = level
+    return F.get(F.lit(names), left_out).alias("level")
