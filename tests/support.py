@@ -57,7 +57,10 @@ def add_file(data_dir: Path, name: str, rows: Iterable[tuple]) -> None:
     """Add one Parquet file to the input table ``name`` under ``data_dir``."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream ignores the file under its hidden name, and so never sees half of it.
+    finished, hidden = folder / f"part-{len(list(folder.iterdir()))}.parquet", folder / "_incoming"
+    pq.write_table(arrow_table(name, rows), hidden)
+    hidden.rename(finished)
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

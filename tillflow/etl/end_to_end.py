@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
 from tillflow.etl.geo_releases import load_release
 from tillflow.plans.reports import TOP_COUNTRIES, highest_spending_first, top_spending_countries
-from tillflow.sources.files import parse_purchase_lines
+from tillflow.sources.files import parse_purchase_lines, stream_lines
 from tillflow.streaming.landing import land_lines, read_landed
 from tillflow.workspace import Workspace
 
@@ -28,3 +28,11 @@ def raw_lines_to_top_countries(
         landing.query.stop()
     report = top_spending_countries(purchases, blocks, locations, k)
     return workspace.replace_table(TOP_COUNTRIES, report).orderBy(*highest_spending_first())
+
+
+def inbox_to_top_countries(
+    spark: SparkSession, inbox: str, blocks_path: str, locations_path: str, output_dir: str
+) -> DataFrame:
+    """Land the new text files of an inbox folder and replace the country report over all landed lines."""
+    workspace = Workspace(spark, output_dir)
+    return raw_lines_to_top_countries(stream_lines(spark, inbox), blocks_path, locations_path, workspace)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tillflow.operators.joins import row_spread
 from tillflow.operators.sequences import with_running
 from tillflow.plans.purchase_views import with_address
 from tillflow.sinks.delimited import export_delimited, read_delimited, to_lines
+from tillflow.sources.files import read_lines
+from tillflow.sources.generator import PurchaseGenerator, Traffic
 from tillflow.sources.tables import Tables
 from tillflow.workspace import Workspace
 
@@ -44,6 +48,20 @@ def product_positions(clustered: DataFrame) -> DataFrame:
     return ends.select(*_CLUSTER_ORDER, "purchases", first_position, "last_position")
 
 
+def export_synthetic_purchases(
+    spark: SparkSession,
+    products_path: str,
+    categories_path: str,
+    folder: str,
+    start: datetime,
+    amount: int = 100_000,
+    seed: int = 0,
+) -> None:
+    """Replace a folder with CSV files of made-up purchases, drawn from two files with one word per line."""
+    words = read_lines(spark, products_path), read_lines(spark, categories_path)
+    export_delimited(PurchaseGenerator(*words, Traffic(start, seed)).table(amount), folder)
+
+
 def run_anonymize_client_addresses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix_length: int = 24
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,6 +17,9 @@ from tillflow.sources.tables import Tables
 
 _FEATURES = ("purchase_rate", "active_rate", "idle_share")
 
+# With fewer examples of the rarer outcome than this, fitted slopes add more noise than insight.
+_MIN_EXAMPLES_PER_FEATURE = 100
+
 # Coefficients are rounded to this many decimals, so that the order of summation can't show in a score.
 _COEFFICIENT_DECIMALS = 6
 
@@ -47,27 +51,36 @@ def _histories(days: DataFrame, as_of: date, horizon_days: int, history_days: in
     clients = days.groupBy("client_ip").agg(
         sum_or_zero(F.when(age > 0, F.col("purchases"))).alias("earlier_purchases"),
         F.bool_or(age.between(1 - horizon_days, 0)).alias("returned"),
-        F.log1p(sum_or_zero(F.when(is_recent, F.col("purchases"))) / span).alias("purchase_rate"),
         (F.count_if(is_recent) / span).alias("active_rate"),
         (F.least(F.min(F.when(age > 0, age)), F.lit(span)) / span).alias("idle_share"),
     )
-    return clients.where(F.col("earlier_purchases") > 0)
+    earlier_purchases = F.col("earlier_purchases")
+    return clients.where(earlier_purchases > 0).withColumn("purchase_rate", F.log1p(earlier_purchases / span))
 
 
 def _fit_log_odds(examples: DataFrame) -> Column:
     """The fitted log-odds of returning, as an expression over the features.
 
-    Clients with equal features become one weighted example, so the fit runs on a small table.
+    Clients with equal features become one weighted example, so the fit runs on a small table. From few
+    examples only the overall rate is learned, and busier clients are taken to be likelier to return.
     """
-    weighted = examples.groupBy(*_FEATURES, F.col("returned").cast("double").alias("label")).count()
-    weighted, labels = measure(weighted, lowest=F.min("label"), highest=F.max("label"))
-    if labels["lowest"] == labels["highest"]:
-        # Nothing can be learned from one outcome; busier clients are taken to be likelier.
-        return F.col("purchase_rate") - 1
-    points = weighted.withColumn("features", array_to_vector(F.array(*_FEATURES)))
-    model = LogisticRegression(weightCol="count", regParam=0.02).fit(points)
-    intercept, *slopes = (round(float(it), _COEFFICIENT_DECIMALS) for it in (model.intercept, *model.coefficients))
-    return sum((F.col(name) * slope for name, slope in zip(_FEATURES, slopes, strict=True)), F.lit(intercept))
+    count = F.col("count")
+    weighted, totals = measure(
+        examples.groupBy(*_FEATURES, F.col("returned").cast("int").alias("label")).count(),
+        clients=sum_or_zero(count),
+        returned=sum_or_zero(count * F.col("label")),
+        purchase_rate=sum_or_zero(count * F.col("purchase_rate")),
+    )
+    returned, lost = totals["returned"], totals["clients"] - totals["returned"]
+    if min(returned, lost) >= _MIN_EXAMPLES_PER_FEATURE * len(_FEATURES):
+        points = weighted.withColumn("features", array_to_vector(F.array(*_FEATURES)))
+        model = LogisticRegression(weightCol="count", regParam=0.02).fit(points)
+        intercept, slopes = model.intercept, dict(zip(_FEATURES, model.coefficients.tolist(), strict=True))
+    else:
+        mean_rate = totals["purchase_rate"] / max(totals["clients"], 1)
+        intercept, slopes = math.log((returned + 1) / (lost + 1)) - mean_rate, {"purchase_rate": 1.0}
+    terms = [F.col(name) * round(slope, _COEFFICIENT_DECIMALS) for name, slope in slopes.items()]
+    return sum(terms, F.lit(round(intercept, _COEFFICIENT_DECIMALS)))
 
 
 def run_predict_returning_clients(spark: SparkSession, data_dir: str, as_of: date = date(2020, 3, 12)) -> DataFrame:

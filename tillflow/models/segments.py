@@ -34,8 +34,10 @@ def client_features(purchases: DataFrame) -> DataFrame:
 
 def segment_clients(purchases: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """Every client with its features and its k-means ``segment``, numbered from 0."""
-    clients, size = measure(client_features(purchases), rows=F.count("*"))
-    if not size["rows"]:
+    extent = sum(F.max(name) - F.min(name) for name in FEATURES)
+    clients, features = measure(client_features(purchases), extent=extent)
+    if not features["extent"]:
+        # K-means needs two different points.
         return clients.withColumn("segment", F.lit(0))
     points = clients.withColumn("features", array_to_vector(F.array(*FEATURES)))
     k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.002, predictionCol="segment")

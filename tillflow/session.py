@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Lookup tables are measured before they are broadcast, so the limit can be generous.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -17,8 +14,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Stream state never expires, so a long-running stream should keep it off the heap.
-LONG_RUNNING_STREAM_SETTINGS = {
+# These apply only where neither the cluster nor the caller has chosen a value.
+DEFAULT_SETTINGS = {
+    # Lookup tables are measured before they are broadcast, so the limit can be generous.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Stream state never expires, so it is kept off the heap and saved as changes only.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,11 +27,10 @@ LONG_RUNNING_STREAM_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` win over spark-submit's, and those over the recommended ones."""
-    conf = SparkConf().setIfMissing("spark.app.name", "tillflow")
-    for name, value in RECOMMENDED_SETTINGS.items():
-        conf.setIfMissing(name, value)
-    conf.setAll(list((settings or {}).items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session, on the master that spark-submit names unless ``master`` is given."""
+    builder = SparkSession.builder.appName("tillflow").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -72,9 +72,14 @@ def _tree_reader(spark: SparkSession, file_pattern: str | None) -> DataFrameRead
 def _read_fields(
     spark: SparkSession, root: str, schema: StructType, file_pattern: str | None, multiline: bool
 ) -> DataFrame:
-    if multiline:
-        return _tree_reader(spark, file_pattern).csv(root, schemas.as_text(schema), **csv_options(multiline))
-    return _split_lines(read_lines(spark, root, file_pattern), schema)
+    if not multiline:
+        return _split_lines(read_lines(spark, root, file_pattern), schema)
+    # The reader keeps the text of records with too few fields, which tells a blank line from a blank name.
+    # It counts the fields only if all of them are used.
+    reader = _tree_reader(spark, file_pattern).schema(schemas.as_text(schema).add("_text", "string"))
+    fields = reader.csv(root, columnNameOfCorruptRecord="_text", **csv_options(multiline))
+    is_blank_line = is_blank("_text") & is_blank(F.concat_ws("", *schema.names))
+    return fields.where(~is_blank_line.eqNullSafe(True)).drop("_text")
 
 
 def _split_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -46,7 +46,7 @@ class PurchaseGenerator:
     """Turns row ids into purchases. The same id and seed always give the same purchase.
 
     ``products`` and ``categories`` are one-column tables of words, for instance from ``read_lines``.
-    A purchase takes one word of each, uniformly and independently.
+    A purchase takes one word of each, uniformly and independently, or null from a table without words.
     """
 
     def __init__(self, products: DataFrame, categories: DataFrame, traffic: Traffic):
@@ -70,7 +70,7 @@ class PurchaseGenerator:
         for words in self._vocabularies:
             (number,) = words.keys
             choice = draws.below(number, words.summary["rows"]) + 1
-            rows = words.join(rows.withColumn(number, choice), skewed=not rows.isStreaming)
+            rows = words.join(rows.withColumn(number, choice), "left", skewed=not rows.isStreaming)
         price = draws.gaussian("price", traffic.price_mean, traffic.price_deviation)
         return rows.select(
             "product_name",

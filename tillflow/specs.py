@@ -16,7 +16,11 @@ def spec_names(package: str) -> list[str]:
 
 
 def spec_sql(package: str, name: str) -> str:
-    """A job's query, preceded by the definitions that all of them share."""
+    """A job's specification as a complete query."""
+    return with_definitions((files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_definitions(query: str) -> str:
+    """A query preceded by the shared definitions of addresses, networks, times and CSV fields."""
     definitions = (files("tillflow") / "spec_definitions.sql").read_text(encoding="utf-8")
-    query = (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
     return f"{definitions}SELECT * FROM (\n{query})"

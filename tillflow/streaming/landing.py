@@ -46,7 +46,7 @@ def land_lines(
     return Landing(start(writer.options(path=root, maxRecordsPerFile=lines_per_file), workspace, "landed", every), root)
 
 
-def land_folder(spark: SparkSession, inbox: str, output_dir: str, every: str | None = None) -> None:
+def land_inbox(spark: SparkSession, inbox: str, output_dir: str, every: str | None = None) -> None:
     """Land the lines of the text files that receivers move into an inbox folder."""
     land_lines(stream_lines(spark, inbox), Workspace(spark, output_dir), every).drain()
 
