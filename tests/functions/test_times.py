@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,12 +34,15 @@ def test_event_time_is_the_leftmost_match_with_its_offset_ignored(spark):
     assert evaluate(spark, expected, times.event_time("text")) == expected
 
 
-def test_utc_time_needs_a_real_offset_right_after_the_time(spark):
+def test_an_instant_needs_a_real_offset_right_after_the_time(spark):
     offsets = {"Z": 0, "+00:00": 0, "+05:45": 345, "-00:30": -30, "-09:30": -570, "+18:00": 1080}
     expected = {f"2020-03-08T02:30:00.000{text}": None for text in ("", "+18:01", "+03:60", "+0300", "1Z", " Z")}
     for text, minutes in offsets.items():
-        expected[f"2020-03-08T02:30:00.000{text}"] = datetime(2020, 3, 8, 2, 30) - timedelta(minutes=minutes)
-    assert evaluate(spark, expected, times.utc_time("text")) == expected
+        zone = timezone(timedelta(minutes=minutes))
+        expected[f"2020-03-08T02:30:00.000{text}"] = datetime(2020, 3, 8, 2, 30, tzinfo=zone)
+    assert evaluate(spark, expected, times.zoned_time("text")) == expected
+    expected["2020-03-08T02:30:00.000,2020-03-08T02:30:00.000Z"] = None
+    assert evaluate(spark, expected, times.event_instant("text")) == expected
 
 
 def test_slots_round_down_on_both_sides_of_1970(spark):
@@ -55,6 +58,6 @@ def test_millis_and_day_path_in_a_daylight_saving_gap(spark):
 
 def test_every_listed_zone_can_be_converted_to(spark):
     zones = times.zone_names(spark)
-    local = F.convert_timezone(F.lit("UTC"), F.col("text"), F.lit("2020-03-06").cast("timestamp_ntz"))
+    local = times.local_hour(F.timestamp_seconds(F.lit(0)), "text")
     assert {"UTC", "Asia/Kathmandu", "EST"} <= set(zones)
     assert None not in evaluate(spark, zones, local).values()

@@ -10,10 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
-from tillflow.operators.sequences import with_previous, with_run_number, with_running, with_session
+from tillflow.operators.sequences import (
+    with_previous,
+    with_run_number,
+    with_running_sums,
+    with_session,
+    with_time_before,
+)
 
 SCHEMA = "key string, place int, label string, amount long"
-SLICE_WIDTHS = [1, 7, 1000]
+SLICE_WIDTHS = [1, 7, 1000, None]
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +38,10 @@ def frame(spark, sequences):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def at(minute):
+    return datetime(2020, 3, 6) + timedelta(minutes=minute)
+
+
 def slices(width):
     return F.floor(F.col("place") / width) if width else None
 
@@ -47,15 +57,14 @@ def test_previous_rows(spark, sequences, width):
     assert_same_rows(result.select("key", "place", F.col("previous.place").alias("before")), expected)
 
 
-@pytest.mark.parametrize("width", [*SLICE_WIDTHS, None])
-@pytest.mark.parametrize(("aggregate", "merge"), [(F.sum, None), (F.max, max)])
-def test_running_aggregates(spark, sequences, width, aggregate, merge):
-    values = {"so_far": F.col("amount")}
-    result = with_running(frame(spark, sequences), ["key"], ["place"], values, slices(width), aggregate)
+@pytest.mark.parametrize("width", SLICE_WIDTHS)
+def test_running_sums(spark, sequences, width):
+    amounts = {"so_far": F.col("amount")}
+    result = with_running_sums(frame(spark, sequences), ["key"], ["place"], amounts, slices(width))
     expected = [
         (*row, so_far)
         for sequence in sequences
-        for row, so_far in zip(sequence, accumulate((row[3] for row in sequence), merge), strict=True)
+        for row, so_far in zip(sequence, accumulate(row[3] for row in sequence), strict=True)
     ]
     assert_same_rows(result, expected)
 
@@ -88,10 +97,17 @@ def test_sums_of_runs_in_a_single_sequence(spark, labels, amounts, expected):
     assert rows_of(sums) == expected
 
 
-def test_a_long_span_holds_a_session_open_past_the_spans_inside_it(spark):
-    def at(minute):
-        return datetime(2020, 3, 6) + timedelta(minutes=minute)
+def test_times_before_are_found_across_slices_but_not_beyond_reach(spark, sequences):
+    expected = [
+        (key, at(place), max((at(row[1]) for row in sequence if 0 < place - row[1] <= 2), default=None))
+        for sequence in sequences
+        for key, place, _, _ in sequence
+    ]
+    moments = spark.createDataFrame([row[:2] for row in expected], "key string, time timestamp_ntz")
+    assert_same_rows(with_time_before(moments, ["key"], "time", timedelta(minutes=2)), expected)
 
+
+def test_a_long_span_holds_a_session_open_past_the_spans_inside_it(spark):
     expected = [(0, 100, 1, 0), (5, 6, 1, 0), (90, 95, 1, 0), (130, 130, 1, 0), (161, 170, 2, 161)]
     spans = spark.createDataFrame(
         [("client", at(first), at(last)) for first, last, _, _ in expected],

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions import ipv4
-from tillflow.operators.joins import row_spread
-from tillflow.operators.sequences import with_running
+from tillflow.operators.sequences import with_running_sums
+from tillflow.operators.skew import row_spread
 from tillflow.plans.purchase_views import with_address
 from tillflow.sinks.delimited import export_delimited, read_delimited, to_lines
 from tillflow.sources.files import read_lines
@@ -43,7 +43,8 @@ def cluster_by_category(purchases: DataFrame) -> DataFrame:
 def product_positions(clustered: DataFrame) -> DataFrame:
     """Where each product's rows start and end within its category of a clustered table, counted from 1."""
     counts = clustered.groupBy(*_CLUSTER_ORDER).agg(F.count("*").alias("purchases"))
-    ends = with_running(counts, ["product_category"], ["product_name"], {"last_position": F.col("purchases")})
+    amounts = {"last_position": F.col("purchases")}
+    ends = with_running_sums(counts, ["product_category"], ["product_name"], amounts)
     first_position = (F.col("last_position") - F.col("purchases") + 1).alias("first_position")
     return ends.select(*_CLUSTER_ORDER, "purchases", first_position, "last_position")
 

@@ -35,11 +35,23 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
-    """Replace the tables ``accepted_purchases`` and ``quarantined_lines``, and return the latter."""
-    judged = judge_lines(lines)
-    is_good = F.col("reason").isNull()
-    workspace.replace_table("accepted_purchases", judged.where(is_good).select("line_id", *schemas.PURCHASE.names))
-    return workspace.replace_table("quarantined_lines", judged.where(~is_good).select("line_id", "raw_line", "reason"))
+    """Replace the tables ``accepted_purchases`` and ``quarantined_lines``, and return the latter.
+
+    The two are the folders of one partitioned write, so every line is read and judged only once.
+    """
+    judged, is_good = judge_lines(lines), F.col("reason").isNull()
+    root = workspace.path("judged_lines")
+    judged.select(
+        "line_id",
+        *[F.when(is_good, F.col(name)).alias(name) for name in schemas.PURCHASE.names],
+        F.when(~is_good, F.col("raw_line")).alias("raw_line"),
+        "reason",
+        is_good.alias("accepted"),
+    ).write.parquet(root, mode="overwrite", partitionBy="accepted")
+    accepted = judged.select("line_id", *schemas.PURCHASE.names).schema
+    workspace.declare_table("accepted_purchases", f"{root}/accepted=true", accepted)
+    rejected = judged.select("line_id", "raw_line", "reason").schema
+    return workspace.declare_table("quarantined_lines", f"{root}/accepted=false", rejected)
 
 
 def run_quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

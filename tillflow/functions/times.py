@@ -17,6 +17,9 @@ from tillflow.functions.text import ColumnOrName, column, empty_to_null, matches
 # An ISO 8601 local time with milliseconds, and the zone offsets that may follow it.
 TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}"
 OFFSET_PATTERN = r"Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
+_ZONED_TIME_PATTERN = f"{TIME_PATTERN}(?:{OFFSET_PATTERN})"
+
+_MICROSECOND = timedelta(microseconds=1)
 
 # IANA zone names that Java resolves but leaves out of its list of zones.
 _UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
@@ -42,35 +45,33 @@ def event_date(text: ColumnOrName) -> Column:
     return event_time(text).cast("date")
 
 
-def is_zoned_time(text: ColumnOrName) -> Column:
-    """Whether the text has the form of a time with a zone offset, and holds nothing else."""
-    return matches(text, f"{TIME_PATTERN}(?:{OFFSET_PATTERN})")
+def zoned_time(text: ColumnOrName) -> Column:
+    """The instant that the text states, if it is a real time with a zone offset and nothing else."""
+    return F.when(matches(text, _ZONED_TIME_PATTERN), column(text).try_cast("timestamp_ltz"))
 
 
-def utc_time(text: ColumnOrName) -> Column:
-    """The text's event time moved to UTC by the offset right after it; null without an offset."""
-    offset = empty_to_null(F.regexp_extract(text, f"{TIME_PATTERN}({OFFSET_PATTERN})?", 1))
-    # "+05:30" reads as 530 and "Z" as 0. Each hour in that number counts 40 minutes too many.
-    digits = F.translate(offset, "Z:", "0").cast("int")
-    minutes = digits - F.call_function("div", digits, F.lit(100)) * 40
-    return event_time(text) - interval(timedelta(minutes=1)) * minutes
+def event_instant(text: ColumnOrName) -> Column:
+    """The instant of the text's event time under the offset right after it; null without an offset."""
+    zoned = F.regexp_extract(text, f"({_ZONED_TIME_PATTERN})|{TIME_PATTERN}", 1)
+    return empty_to_null(zoned).try_cast("timestamp_ltz")
 
 
-def interval(duration: timedelta) -> Column:
-    """A duration as an interval literal."""
-    return F.expr(f"INTERVAL {duration // timedelta(microseconds=1)} MICROSECONDS")
+def local_hour(instant: ColumnOrName, zone: ColumnOrName) -> Column:
+    """The hour that the clocks of a zone show at an instant, daylight saving included."""
+    local_seconds = F.unix_seconds(F.from_utc_timestamp(instant, column(zone)))
+    return F.pmod(F.floor(local_seconds / 3600), 24).cast("int")
 
 
-def whole_units(span: Column, unit: timedelta) -> Column:
-    """How many times ``unit`` fits into an interval, rounded down, also for negative intervals."""
-    size = unit // timedelta(microseconds=1)
-    micros = F.call_function("div", span, interval(timedelta(microseconds=1)))
-    return F.call_function("div", micros - F.pmod(micros, size), F.lit(size))
+def interval(duration: timedelta) -> Column:
+    """A duration as an interval literal."""
+    return F.expr(f"INTERVAL {duration // _MICROSECOND} MICROSECONDS")
 
 
 def time_slot(time: ColumnOrName, width: timedelta) -> Column:
-    """The number of the slot that holds the time, when the time since 1970 is cut into equal slots."""
-    return whole_units(column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), width)
+    """The number of the slot that holds the time, when all time is cut into equal slots from 1970."""
+    since_1970 = column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    micros, size = F.call_function("div", since_1970, interval(_MICROSECOND)), F.lit(width // _MICROSECOND)
+    return F.call_function("div", micros - F.pmod(micros, size), size)
 
 
 def epoch_millis(time: ColumnOrName) -> Column:

@@ -12,7 +12,7 @@ from tillflow.models.imputation import TRAIN_UNTIL
 from tillflow.operators.evaluation import materialize, measure
 from tillflow.operators.joins import Lookup
 from tillflow.operators.ranking import top_k, top_k_per_group
-from tillflow.operators.sequences import with_running
+from tillflow.operators.sequences import with_position
 from tillflow.plans.journeys import product_steps, strong_steps
 from tillflow.plans.purchase_views import dated, of_clients, of_products
 from tillflow.sources.tables import Tables
@@ -28,7 +28,7 @@ def recommend_next_products(purchases: DataFrame, train_until: date, k: int = 10
     step, which breaks ties and fills the lists of products with few successors.
     """
     training = dated(of_products(of_clients(purchases))).where(F.col("purchase_date") < train_until)
-    steps = materialize(product_steps(training))
+    steps = materialize(product_steps(purchases, train_until))
     best_sellers = top_k(_popularity(training), [F.desc("share"), "product_name"], k + 1)
     hints = best_sellers.agg(F.collect_list(F.struct("product_name", "share"))).scalar()
     scores = (
@@ -54,29 +54,29 @@ def recommend_for_clients(
     follows none of a client's own scores by popularity alone, so for a client with ``n`` products, only the
     ``n + k`` most popular can be among the best.
     """
-    bought = materialize(of_products(of_clients(purchases)).select("client_ip", "product_name").distinct())
-    sizes = Lookup(bought.groupBy("client_ip").agg(F.count("*").alias("products")), ["client_ip"])
-    by_popularity = [F.desc("share"), "product_name"]
-    ranked = Lookup(with_running(_popularity(bought), [], by_popularity, {"place": F.lit(1)}), ["place"])
+    pairs = materialize(of_products(of_clients(purchases)).select("client_ip", "product_name").distinct())
+    # A product's place by popularity also serves as its compact id in the large shuffle.
+    catalogue = with_position(_popularity(pairs), [], [F.desc("share"), "product_name"], "place")
+    products = Lookup(catalogue, ["place"])
+    places = Lookup(products.table.drop("share"), ["product_name"])
+    sizes = Lookup(pairs.groupBy("client_ip").agg(F.count("*").alias("products")), ["client_ip"])
 
     links = strong_steps(product_steps(purchases), 2, min_percent).withColumnRenamed("target", "product_name")
-    successors = Lookup(ranked.table, ["product_name"]).join(links)
-    successors = successors.select(
-        "source", "product_name", "share", (F.col("weight") / (F.col("leaving") + _STEP_SMOOTHING)).alias("pull")
-    )
-    history = sizes.join(bought).withColumnRenamed("product_name", "source")
-    following = Lookup(successors, ["source"]).join(history).withColumn("pull", F.col("pull") / F.col("products"))
-    places = sizes.table.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("products") + k)))
-
-    score = F.max("share") * (1 - history_weight) + sum_or_zero("pull") * history_weight
+    pull = F.col("weight") / (F.col("leaving") + _STEP_SMOOTHING)
+    successors = places.join(links).select(F.col("source").alias("product_name"), "place", pull.alias("pull"))
+    following = Lookup(successors, ["product_name"]).join(sizes.join(pairs))
+    popular = sizes.table.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("products") + k)))
+    bought = places.join(pairs).withColumn("bought", F.lit(True))
     candidates = (
-        following.unionByName(ranked.join(places), allowMissingColumns=True)
-        .unionByName(bought.withColumn("is_bought", F.lit(True)), allowMissingColumns=True)
-        .groupBy("client_ip", F.col("product_name").alias("suggested_product"))
-        .agg(score.alias("score"), F.count("is_bought").alias("is_bought"))
-        .where(F.col("is_bought") == 0)
+        following.unionByName(popular, allowMissingColumns=True)
+        .unionByName(bought, allowMissingColumns=True)
+        .groupBy("client_ip", "place")
+        .agg(sum_or_zero(F.col("pull") / F.col("products")).alias("pull"), F.bool_or("bought").alias("bought"))
+        .where(F.col("bought").isNull())
     )
-    best = top_k_per_group(candidates, ["client_ip"], [F.desc("score"), "suggested_product"], k, "suggestion_rank")
+    score = F.col("share") * (1 - history_weight) + F.col("pull") * history_weight
+    scored = products.join(candidates).withColumns({"score": score, "suggested_product": F.col("product_name")})
+    best = top_k_per_group(scored, ["client_ip"], [F.desc("score"), "suggested_product"], k, "suggestion_rank")
     return best.select("client_ip", "suggestion_rank", "suggested_product", "score")
 
 

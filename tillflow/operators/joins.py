@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillflow.operators.evaluation import measure
+from tillflow.operators.skew import parts_per_key, row_spread
+
+# Spark's own default of 10 MB is a guess from compressed file sizes; this one bounds measured memory.
+DEFAULT_BROADCAST_LIMIT = 128 * 1024**2
 
-_HASH_SLOTS = 4096
 _ROW_OVERHEAD_BYTES = 24
 _SALT = "_salt"
 
@@ -35,17 +37,14 @@ def join_on(
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    """The most bytes to broadcast: ``spark.sql.autoBroadcastJoinThreshold``, if the session sets it."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    if setting is None:
+        return DEFAULT_BROADCAST_LIMIT
+    amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def row_spread(rows: DataFrame) -> Column:
-    """A hash that scatters rows, even identical ones, and that a retried task computes the same way."""
-    return F.xxhash64(F.spark_partition_id(), *rows.columns)
-
-
 class Lookup:
     """A table that many rows are joined to by ``keys``.
 
@@ -58,9 +57,9 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **aggregates: Column):
         self.keys = list(keys)
-        self.table, self.summary = measure(
-            table, rows=F.count("*"), bytes=_total_bytes(table.schema), **aggregates
-        )
+        fields = [_bytes_of(f"`{field.name}`", field.dataType) for field in table.schema]
+        size = F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {' + '.join(fields)}), 0)")
+        self.table, self.summary = measure(table, rows=F.count("*"), bytes=size, **aggregates)
         self.is_broadcast: bool = self.summary["bytes"] <= broadcast_limit(table.sparkSession)
 
     def join(
@@ -68,37 +67,26 @@ class Lookup:
     ) -> DataFrame:
         """``rows`` joined to the table; ``how`` is inner, left, left_semi or left_anti.
 
-        Pass ``skewed=False`` if the rows per key have a known bound; it saves the pass that finds hot keys.
+        Pass ``skewed=False`` if the rows per key have a known bound; it saves the search for hot keys.
         """
+        for key in self.keys:
+            # Equal values of different types hash differently, and would disagree about their salts.
+            if rows.schema[key].dataType.simpleString() != self.table.schema[key].dataType.simpleString():
+                raise TypeError(f"the key {key} must have the same type in the rows and in the lookup table")
         if self.is_broadcast:
             return join_on(rows, F.broadcast(self.table), self.keys, how, condition)
-        salts = self._salts_per_key(rows) if skewed else None
+        salts = parts_per_key(rows, self.keys) if skewed else None
         if salts is None:
             return join_on(rows, self.table.hint("merge"), self.keys, how, condition)
-        salted_rows = rows.withColumn(_SALT, F.pmod(row_spread(rows), salts).cast("int"))
+        salted = rows.withColumn(_SALT, F.pmod(row_spread(rows), salts).cast("int"))
         copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return join_on(salted_rows, copies.hint("merge"), [*self.keys, _SALT], how, condition).drop(_SALT)
+        return join_on(salted, copies.hint("merge"), [*self.keys, _SALT], how, condition).drop(_SALT)
 
-    def _salts_per_key(self, rows: DataFrame) -> Column | None:
-        """Into how many parts each key's rows are split; None if no key is hot.
 
-        Keys are counted in a fixed number of hash slots, so the count has a bounded result and shuffles
-        next to nothing. A slot is split until its parts are a quarter of an average task.
-        """
-        slot = F.pmod(F.hash(*self.keys), F.lit(_HASH_SLOTS))
-        sizes = dict(rows.groupBy(slot).count().collect())
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        part_size = math.ceil(sum(sizes.values()) / (4 * tasks))
-        if all(size <= part_size for size in sizes.values()):
-            return None
-        parts = ",".join(str(math.ceil(sizes.get(number, 1) / part_size)) for number in range(_HASH_SLOTS))
-        return F.get(F.expr(f"array({parts})"), slot)
-
-
-def _total_bytes(schema: StructType) -> Column:
-    """An aggregate for the memory that rows of ``schema`` take up in a hash table."""
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(schema))
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for the memory that a value takes up in a row."""
+    if isinstance(data_type, StructType):
+        return " + ".join(["16", *[_bytes_of(f"{value}.`{it.name}`", it.dataType) for it in data_type]])
+    if isinstance(data_type, (StringType, BinaryType, ArrayType, MapType)):
+        return f"12 + coalesce(octet_length(string({value})), 0)"
+    return "8"

@@ -9,29 +9,37 @@ Results don't depend on it; it only decides how the work is divided.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import ColumnOrName
-from tillflow.functions.times import interval
+from tillflow.functions.times import interval, time_slot
 from tillflow.operators.evaluation import materialize
+from tillflow.operators.joins import Lookup
 
 _SLICE = "_slice"
 _CARRIED = "_carried"
 _IS_FIRST = "_is_first"
 _IS_LAST = "_is_last"
+_LOOKBACKS_PER_SLICE = 12
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column) -> DataFrame:
-    """Add the struct ``previous`` with the ``order`` columns of the row before; null for a key's first row.
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column | None
+) -> DataFrame:
+    """Add the struct ``previous`` with the ``order`` columns of the row before; null in a key's first row.
 
-    ``keys`` and ``order`` together must identify a row.
+    Keys that are known to fit into a task need no ``slices``. With slices, ``keys`` and ``order`` together
+    must identify a row.
     """
-    previous = F.lag(F.struct(*order))
-    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    previous, in_key = F.lag(F.struct(*order)), Window.partitionBy(*keys).orderBy(*order)
+    if slices is None:
+        return rows.withColumn("previous", previous.over(in_key))
+
+    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     sliced = rows.withColumn(_SLICE, slices).withColumns(
         {
             "previous": previous.over(in_slice),
@@ -39,40 +47,51 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sl
             _IS_LAST: F.lead(F.lit(False), default=True).over(in_slice),
         }
     )
-    first_rows = (
-        sliced.where(F.col(_IS_FIRST) | F.col(_IS_LAST))
-        .withColumn("previous", previous.over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(_IS_FIRST)
-    )
+    ends = sliced.where(F.col(_IS_FIRST) | F.col(_IS_LAST))
+    first_rows = ends.withColumn("previous", previous.over(in_key)).where(_IS_FIRST)
     return sliced.where(~F.col(_IS_FIRST)).unionByName(first_rows).drop(_SLICE, _IS_FIRST, _IS_LAST)
 
 
-def with_running(
+def with_time_before(rows: DataFrame, keys: Sequence[str], time: str, within: timedelta) -> DataFrame:
+    """Add ``time_before``, the key's latest earlier time if it is at most ``within`` earlier.
+
+    ``keys`` and ``time`` together must identify a row. As the look back is limited, one window suffices:
+    the few rows near the end of a slice are copied into the next.
+    """
+    width, reach = within * _LOOKBACKS_PER_SLICE, interval(within)
+    own_slice = time_slot(time, width)
+    copies = rows.withColumn(_SLICE, F.explode(F.sequence(own_slice, time_slot(F.col(time) + reach, width))))
+    before = F.col("time_before")
+    return (
+        copies.withColumn("time_before", F.lag(time).over(Window.partitionBy(_SLICE, *keys).orderBy(time)))
+        .where(F.col(_SLICE) == own_slice)
+        .withColumn("time_before", F.when(F.col(time) <= before + reach, before))
+    )
+
+
+def with_running_sums(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    values: dict[str, Column],
+    amounts: dict[str, Column],
     slices: Column | None = None,
-    aggregate: Callable[[str], Column] = F.sum,
 ) -> DataFrame:
-    """Add the running ``aggregate`` of each of ``values`` up to and including the row, under its name.
+    """Add the sum of each of ``amounts`` over the key's rows up to and including this one, under its name.
 
-    ``aggregate`` must be able to merge its own results, as sum, min and max do. Without ``slices`` the
-    rows are cut into ranges of equal size. With them, ``rows`` is read twice.
+    By default the slices are ranges of about equal size. With given ``slices``, ``rows`` is read twice.
     """
     if slices is None:
         rows = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
     else:
         rows = rows.withColumn(_SLICE, slices)
-    rows = rows.withColumns({**values, _CARRIED: F.lit(False)})
+    rows = rows.withColumns({**amounts, _CARRIED: F.lit(False)})
 
-    # Each slice gets one extra first row that carries in the aggregate of all earlier slices.
+    # Each slice gets one extra first row that carries in the sums of all earlier slices.
     earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*keys, _SLICE)
-        .agg(*[aggregate(name).alias(name) for name in values])
-        .withColumns({name: aggregate(name).over(earlier_slices) for name in values})
-        .withColumn(_CARRIED, F.lit(True))
+        .agg(*[F.sum(name).alias(name) for name in amounts])
+        .withColumns({_CARRIED: F.lit(True), **{name: F.sum(name).over(earlier_slices) for name in amounts}})
     )
     so_far = (
         Window.partitionBy(*keys, _SLICE)
@@ -81,24 +100,46 @@ def with_running(
     )
     return (
         rows.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: aggregate(name).over(so_far) for name in values})
+        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
         .where(~F.col(_CARRIED))
         .drop(_SLICE, _CARRIED)
     )
 
 
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Add the column ``name``, which numbers each key's rows from 1."""
+    return with_running_sums(rows, keys, order, {name: F.lit(1)})
+
+
 def with_run_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str, slices: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str, slices: Column | None
 ) -> DataFrame:
     """Add ``run_number``, which counts each key's stretches of adjacent rows with one ``label`` from 1.
 
-    Rows are ordered by ``order`` and then ``label``, which with ``keys`` must identify a row. Null labels
-    equal each other, and a label that returns later starts a new run.
+    Rows are ordered by ``order`` and then ``label``. Null labels equal each other, and a label that returns
+    later starts a new run. Keys that are known to fit into a task need no ``slices``.
     """
-    starts_run = F.col("previous").isNull() | ~F.col(f"previous.{label}").eqNullSafe(F.col(label))
-    neighbours = with_previous(rows, keys, [*order, label], slices)
-    flagged = materialize(neighbours.withColumn("run_number", starts_run.cast("long")).drop("previous"))
-    return with_running(flagged, keys, [*order, label], {"run_number": F.col("run_number")}, slices)
+    # Wrapping the label tells a null label from the lack of a previous row.
+    wrapped, run_number = F.struct(label), F.col("run_number")
+    if slices is None:
+        in_key = Window.partitionBy(*keys).orderBy(*order, label)
+        starts = rows.withColumn("run_number", ~wrapped.eqNullSafe(F.lag(wrapped).over(in_key)))
+        return starts.withColumn("run_number", F.count_if(run_number).over(in_key))
+
+    sliced_keys = [_SLICE, *keys]
+    numbered = materialize(with_run_number(rows.withColumn(_SLICE, slices), sliced_keys, order, label, None))
+    summaries = numbered.groupBy(*sliced_keys).agg(
+        F.max(run_number).alias("runs"),
+        F.min_by(wrapped, run_number).alias("first"),
+        F.max_by(wrapped, run_number).alias("last"),
+    )
+    in_order = Window.partitionBy(*keys).orderBy(_SLICE)
+    continued = F.col("first").eqNullSafe(F.lag("last").over(in_order)).cast("int")
+    offsets = summaries.withColumn("new_runs", F.col("runs") - continued).select(
+        *sliced_keys, (F.sum("new_runs").over(in_order) - F.col("runs")).alias("_offset")
+    )
+    shifted = Lookup(offsets, sliced_keys).join(numbered, skewed=False)
+    return shifted.withColumn("run_number", run_number + F.col("_offset")).drop(_SLICE, "_offset")
 
 
 def with_session(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:

@@ -17,7 +17,7 @@ from tillflow.functions.money import sum_or_zero
 from tillflow.operators.cidr_join import BlockIndex
 from tillflow.operators.evaluation import materialize
 from tillflow.operators.prefixes import ranges_to_networks
-from tillflow.operators.sequences import with_previous, with_running
+from tillflow.operators.sequences import with_previous, with_running_sums
 from tillflow.plans.geo_views import country_entries
 from tillflow.plans.purchase_views import address_totals
 from tillflow.sources.tables import Tables
@@ -165,7 +165,7 @@ def _boundaries(entries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def _with_depth(boundaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``depth``, the number of blocks that contain the boundary's address."""
-    return with_running(boundaries, keys, ["address"], {"depth": F.col("step")}, _slices())
+    return with_running_sums(boundaries, keys, ["address"], {"depth": F.col("step")}, _slices())
 
 
 def _ranges_between(boundaries: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:

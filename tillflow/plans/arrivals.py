@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from tillflow.operators.evaluation import with_parsed
 from tillflow.operators.quantiles import Distribution
 from tillflow.sources.tables import Tables
 
-_MILLISECOND = timedelta(milliseconds=1)
+_HOUR_MS = 3_600_000
 
 
 def extract_event_time(lines: DataFrame) -> DataFrame:
@@ -32,13 +30,10 @@ def arrival_lag_by_day(lines: DataFrame) -> DataFrame:
 
     Only lines whose time has a zone offset name an instant, so only they count. The percentiles are exact.
     """
-    lag = times.whole_units(F.col("received_at") - F.col("utc_time"), _MILLISECOND)
-    lags = (
-        with_parsed(lines, purchase_date=times.event_date("raw_line"), utc_time=times.utc_time("raw_line"))
-        .where(F.col("utc_time").isNotNull())
-        .select("purchase_date", "received_at", lag.alias("lag_ms"))
-    )
-    is_slow = F.col("lag_ms") > timedelta(hours=1) // _MILLISECOND
+    parsed = with_parsed(lines, purchase_date=times.event_date("raw_line"), sent=times.event_instant("raw_line"))
+    lag = times.epoch_millis("received_at") - F.unix_millis("sent")
+    lags = parsed.where(F.col("sent").isNotNull()).select("purchase_date", "received_at", lag.alias("lag_ms"))
+    is_slow = F.col("lag_ms") > _HOUR_MS
     extra = [F.count_if(is_slow).alias("slow"), F.max("received_at").alias("received_at")]
     distribution = Distribution(lags, ["purchase_date"], "lag_ms", extra)
     days = distribution.buckets.groupBy("purchase_date").agg(

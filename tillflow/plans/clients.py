@@ -1,6 +1,7 @@
 """Each client's buying over time: visits, runs in one category, and returns on later days.
 
-A gateway address may hold a third of all purchases, so no job here sorts a client's purchases in one task.
+A gateway address may hold a third of all purchases. Its history is summed per time slot or cut into time
+slices before anything sorts it.
 """
 
 from __future__ import annotations
@@ -10,17 +11,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import merged_totals, sales_totals
+from tillflow.functions.money import finite_price, merged_totals, sales_totals
 from tillflow.functions.text import empty_to_null
 from tillflow.functions.times import time_slot
 from tillflow.operators.sequences import with_run_number, with_session
+from tillflow.operators.skew import split_hot
 from tillflow.plans.purchase_views import dated, of_clients, timed
 from tillflow.sources.tables import Tables
 
 # The longest pause within one shopping visit.
 VISIT_GAP = timedelta(minutes=30)
 
-# How much of one client's history a task sorts at a time. It affects speed only.
+# How much of a hot client's history a task sorts at a time. It affects speed only.
 HISTORY_SLICE = timedelta(minutes=10)
 
 
@@ -48,12 +50,17 @@ def sum_consecutive_runs(purchases: DataFrame, slice_width: timedelta = HISTORY_
 
     Purchases at the same time are ordered by category. Pauses don't end a run.
     """
-    moments = timed(of_clients(purchases)).groupBy("client_ip", "event_time", "product_category")
-    slices = time_slot("event_time", slice_width)
-    runs = with_run_number(moments.agg(*sales_totals()), ["client_ip"], ["event_time"], "product_category", slices)
-    count, money = merged_totals()
-    span = time_span("event_time", "event_time")
-    return runs.groupBy("client_ip", "run_number", "product_category").agg(count, *span, money)
+
+    def runs(sales: DataFrame, slices: Column | None) -> DataFrame:
+        numbered = with_run_number(sales, ["client_ip"], ["event_time"], "product_category", slices)
+        count, money = merged_totals()
+        span = time_span("event_time", "event_time")
+        return numbered.groupBy("client_ip", "run_number", "product_category").agg(count, *span, money)
+
+    ordinary, hot = split_hot(of_clients(purchases), ["client_ip"])
+    single_sales = timed(ordinary).withColumns({"purchases": F.lit(1), "money_spent": finite_price()})
+    moments = timed(hot).groupBy("client_ip", "event_time", "product_category").agg(*sales_totals())
+    return runs(single_sales, None).union(runs(moments, time_slot("event_time", slice_width)))
 
 
 def client_retention(purchases: DataFrame) -> DataFrame:

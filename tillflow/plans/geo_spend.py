@@ -12,7 +12,7 @@ from tillflow import schemas
 from tillflow.functions import ipv4
 from tillflow.functions.levels import level_name
 from tillflow.functions.money import exact_price, finite_price, is_finite, merged_totals, sum_or_zero
-from tillflow.functions.times import is_zoned_time, utc_time, zone_names
+from tillflow.functions.times import local_hour, zone_names, zoned_time
 from tillflow.operators.cidr_join import BlockIndex
 from tillflow.operators.evaluation import with_parsed
 from tillflow.operators.ranking import top_k_per_group
@@ -142,13 +142,12 @@ def local_hour_profile(purchases: DataFrame, blocks: DataFrame, locations: DataF
     known_zones = F.split(F.lit(" ".join(zone_names(purchases.sparkSession))), " ")
     zone = F.col("time_zone")
     zoned = locations.withColumn("time_zone", F.when(F.array_contains(known_zones, zone), zone))
-    instants = with_parsed(purchases.where(is_zoned_time("tstmp")), utc_time=utc_time("tstmp"))
-    sales = addressed(instants.where(F.col("utc_time").isNotNull())).select("address", "utc_time")
-    local_hour = F.hour(F.convert_timezone(F.lit("UTC"), zone, "utc_time"))
+    instants = with_parsed(purchases, instant=zoned_time("tstmp")).where(F.col("instant").isNotNull())
+    sales = addressed(instants).select("address", "instant")
     hours = (
         country_index(blocks, zoned, "time_zone")
         .match_rows(sales)
-        .groupBy("country_name", local_hour.alias("local_hour"))
+        .groupBy("country_name", local_hour("instant", zone).alias("local_hour"))
         .agg(F.sum("block_rows").alias("purchases"))
     )
     country_total = F.sum("purchases").over(Window.partitionBy("country_name"))

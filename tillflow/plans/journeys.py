@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,24 +12,33 @@ from tillflow.operators.evaluation import materialize
 from tillflow.operators.graph import connected_components, pagerank, with_weight_leaving
 from tillflow.operators.joins import Lookup
 from tillflow.operators.sequences import with_previous
+from tillflow.operators.skew import split_hot
 from tillflow.plans.clients import HISTORY_SLICE, VISIT_GAP
 from tillflow.plans.purchase_views import of_clients, of_products, timed
 from tillflow.sources.tables import Tables
 
 
 def product_steps(
-    purchases: DataFrame, gap: timedelta = VISIT_GAP, slice_width: timedelta = HISTORY_SLICE
+    purchases: DataFrame,
+    until: date | None = None,
+    gap: timedelta = VISIT_GAP,
+    slice_width: timedelta = HISTORY_SLICE,
 ) -> DataFrame:
     """Edges from ``source`` to ``target`` product, with their number of steps as ``weight``.
 
     A step is two adjacent purchases of one client, of different products and at most ``gap`` apart.
-    Purchases at the same time are ordered by name.
+    Purchases at the same time are ordered by name. Those dated ``until`` or later are left out.
     """
     order = ["event_time", "product_name"]
-    moments = timed(of_products(of_clients(purchases))).select("client_ip", *order).distinct()
+    is_early = F.lit(True) if until is None else F.col("event_time").cast("date") < until
+    ordinary, hot = (
+        timed(of_products(part)).where(is_early).select("client_ip", *order)
+        for part in split_hot(of_clients(purchases), ["client_ip"])
+    )
     source, target = F.col("previous.product_name"), F.col("product_name")
     return (
-        with_previous(moments, ["client_ip"], order, time_slot("event_time", slice_width))
+        with_previous(ordinary, ["client_ip"], order, None)
+        .union(with_previous(hot.distinct(), ["client_ip"], order, time_slot("event_time", slice_width)))
         .where((source != target) & (F.col("event_time") <= F.col("previous.event_time") + interval(gap)))
         .groupBy(source.alias("source"), target.alias("target"))
         .agg(F.count("*").alias("weight"))

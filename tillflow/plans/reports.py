@@ -14,7 +14,7 @@ from tillflow.operators.cidr_join import BlockIndex
 from tillflow.operators.evaluation import materialize
 from tillflow.operators.joins import Lookup
 from tillflow.operators.ranking import top_k, top_k_per_group
-from tillflow.operators.sequences import with_running
+from tillflow.operators.sequences import with_position
 from tillflow.plans.geo_views import block_entries, country_index, placed_blocks
 from tillflow.plans.purchase_views import addressed, client_totals
 from tillflow.sources.tables import Tables
@@ -100,8 +100,8 @@ def all_reports(
 
 def rank_products_in_category(purchases: DataFrame) -> DataFrame:
     """Every product of every category with its ``product_rank``, for looking below the top ten."""
-    rank = {"product_rank": F.lit(1)}
-    return with_running(count_by_product(purchases), ["product_category"], best_selling_first("product_name"), rank)
+    order = best_selling_first("product_name")
+    return with_position(count_by_product(purchases), ["product_category"], order, "product_rank")
 
 
 def purchases_with_product_count(purchases: DataFrame) -> DataFrame:

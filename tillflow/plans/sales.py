@@ -11,7 +11,7 @@ from tillflow.functions.text import is_filled
 from tillflow.operators.joins import join_on
 from tillflow.operators.quantiles import Distribution
 from tillflow.operators.ranking import top_k_per_group
-from tillflow.operators.sequences import with_running
+from tillflow.operators.sequences import with_running_sums
 from tillflow.plans.purchase_views import dated, of_products, with_date
 from tillflow.plans.reports import best_selling_first
 from tillflow.sources.tables import Tables
@@ -110,7 +110,7 @@ def product_revenue_classes(purchases: DataFrame, a_percent: int = 80, b_percent
     sales = of_products(purchases).where(is_finite() & (F.col("product_price") >= _SMALLEST_REVENUE_PRICE))
     revenues = sales.groupBy("product_name").agg(F.sum(exact_price()).alias("revenue"))
     running = {"revenue_rank": F.lit(1), "cumulative": F.col("revenue")}
-    ranked = with_running(revenues, [], [F.desc("revenue"), "product_name"], running)
+    ranked = with_running_sums(revenues, [], [F.desc("revenue"), "product_name"], running)
 
     def starts_below(percent: int) -> Column:
         return (F.col("cumulative") - F.col("revenue")) * 100 < F.col("total") * percent

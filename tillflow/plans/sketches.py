@@ -11,7 +11,7 @@ from tillflow.functions.levels import CATEGORY_DAY_LEVELS, level_name
 from tillflow.functions.money import is_finite
 from tillflow.functions.text import is_filled
 from tillflow.operators.joins import Lookup
-from tillflow.operators.sequences import with_running
+from tillflow.operators.sequences import with_position
 from tillflow.plans.purchase_views import dated, of_clients, of_products
 from tillflow.sources.tables import Tables
 from tillflow.workspace import Workspace
@@ -86,7 +86,7 @@ def approx_category_overlap(purchases: DataFrame, log_size: int = 13) -> DataFra
     """
     bought = of_clients(purchases).where(is_filled("product_category"))
     sketches = bought.groupBy("product_category").agg(F.theta_sketch_agg("client_ip", log_size).alias("sketch"))
-    numbered = with_running(sketches, [], ["product_category"], {"number": F.lit(1)})
+    numbered = with_position(sketches, [], ["product_category"], "number")
     side = F.struct("product_category", "sketch", F.theta_sketch_estimate("sketch").alias("clients"))
     categories = Lookup(numbered.select("number", side.alias("side")), ["number"])
 

@@ -16,8 +16,6 @@ STARTUP_SETTINGS = {
 
 # These apply only where neither the cluster nor the caller has chosen a value.
 DEFAULT_SETTINGS = {
-    # Lookup tables are measured before they are broadcast, so the limit can be generous.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Stream state never expires, so it is kept off the heap and saved as changes only.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,7 +13,7 @@ from tillflow.functions.draws import Draws
 from tillflow.functions.text import is_filled
 from tillflow.functions.times import interval
 from tillflow.operators.joins import Lookup
-from tillflow.operators.sequences import with_running
+from tillflow.operators.sequences import with_position
 from tillflow.sources.tables import Tables
 
 _SECONDS_PER_DAY = 86_400
@@ -100,7 +100,7 @@ def _numbered(words: DataFrame, name: str) -> Lookup:
     """The distinct non-empty words, looked up by their number from 1 in ascending order."""
     number = f"{name}_number"
     distinct = words.toDF(name).where(is_filled(name)).distinct()
-    return Lookup(with_running(distinct, [], [name], {number: F.lit(1)}), [number])
+    return Lookup(with_position(distinct, [], [name], number), [number])
 
 
 def run_generate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

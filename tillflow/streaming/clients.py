@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import merged_totals, sales_totals
-from tillflow.functions.times import epoch_millis, event_time, interval, time_slot
+from tillflow.functions.times import epoch_millis, event_time, time_slot
 from tillflow.operators.evaluation import materialize, with_parsed
 from tillflow.operators.joins import Lookup
-from tillflow.operators.sequences import with_previous, with_session
+from tillflow.operators.sequences import with_session, with_time_before
 from tillflow.plans.clients import VISIT_GAP, time_span, visit_pieces
 from tillflow.plans.purchase_views import of_clients, of_products, timed
 from tillflow.sinks.keyed_table import KeyedTable
@@ -99,9 +99,8 @@ def stream_repeat_purchases(
                     F.bool_or("is_new").alias("is_new"),
                 )
             )
-        before = F.col("previous.event_time")
-        latest = F.greatest("previous_time", F.when(before >= F.col("event_time") - interval(within), before))
-        neighbours = with_previous(seen, buyer, ["event_time"], slot)
+        latest = F.greatest("previous_time", "time_before")
+        neighbours = with_time_before(seen, buyer, "event_time", within)
         changed = neighbours.where(F.col("is_new") | ~latest.eqNullSafe(F.col("previous_time")))
         moments.upsert(batch, changed.withColumn("previous_time", latest))
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillflow import filesystem
 
@@ -55,3 +56,12 @@ class Workspace:
         table = self.table_name(name)
         rows.write.saveAsTable(table, format=file_format, mode="overwrite", path=self.path(name))
         return self.spark.table(table)
+
+    def declare_table(self, name: str, path: str, schema: StructType) -> DataFrame:
+        """Make the Parquet files that now lie at ``path`` the table ``name``, and return a scan of it."""
+        table = self.table_name(name)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet LOCATION {{path}}", path=path
+        )
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table)
