@@ -33,6 +33,7 @@ ODD_TIMES = [
     *(" 2020-03-06T12:00:00.000Z", "2020-03-06T12:00:00.000123+03:00", "2020-03-06T12:00:00.000"),
     *("2020-03-06T12:00:00.000+18:00", "2020-03-06T12:00:00.000+18:01", "2020-03-06T12:00:00.000-03:60"),
     *("2020-02-29T00:00:00.000-00:30", "1969-12-31T23:58:59.999Z", "2036-02-07T06:28:16.000+05:45"),
+    *("0000-01-01T12:00:00.000Z", "0001-01-01T12:00:00.000", "1582-10-10T12:00:00.000", "9999-12-31T23:59:59.999"),
     # New York's clocks skip the first time and pass the second twice.
     *("2020-03-08T02:30:00.000-05:00", "2020-11-01T01:30:00.000-04:00"),
 ]
@@ -89,7 +90,7 @@ DAMAGED_PURCHASE_LINES = [
 BLOCK_LINES = [
     *["network,geoname_id,registered_country_geoname_id", "", "  "] * 2,
     "10.0.0.0/8,1,3,,0,1,00501,-0.5,180,1000",
-    *["10.1.0.0/16,2,,,TRUE,False,Q1 1,1e1,n/a,5,extra", "10.1.0.0/16,4,,,yes,2"] * 2,
+    *["10.1.0.0/16,2,,,TRUE,False,Q1 1,1e1,n/a,NaN,extra", "10.1.0.0/16,4,,,yes,2"] * 2,
     *("10.1.0.0/20,5", "10.1.0.0/20,n/a", "0.0.0.0/0", "10.1.2.0/26, 4", "10.1.2.64/26,3.0"),
     *("192.168.0.0/17,+21", "172.16.0.0/12,99999999999999999999", ",1", " ,1", '"10.9.0.0/16","1"', "bad,1"),
 ]

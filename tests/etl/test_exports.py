@@ -23,8 +23,9 @@ def test_anonymizing_to_any_length_is_idempotent(spark, length, network):
 
 
 def test_rendered_lines_parse_back_to_the_purchases(spark, awkward_dir):
-    records = [next(csv.reader(io.StringIO(it, newline=""))) for (it,) in rows_of(run_purchase_to_csv(spark, awkward_dir))]
-    parsed = [(name, category, float(price) if price else None, time, ip) for name, category, price, time, ip in records]
+    lines = rows_of(run_purchase_to_csv(spark, awkward_dir))
+    records = [next(csv.reader(io.StringIO(line, newline=""))) for (line,) in lines]
+    parsed = [(name, category, float(price) if price else None, *rest) for name, category, price, *rest in records]
     expected = [
         (name or "", category or "", price, time or "", ip or "")
         for name, category, price, time, ip in awkward_tables.purchases()

@@ -17,7 +17,7 @@ MALFORMED_ADDRESSES = [
     *("", "1.2.3", "1.2.3.4.5", "1..3.4", "a.b.c.d", "256.18.1.0", "1.2.3.260", "1.2.3.0004", "-1.2.3.4"),
     *(" 1.2.3.4", "1.2.3.4 ", "1.2.3.4\n", "1.2.3.4:80", "1.2.3.\N{ARABIC-INDIC DIGIT FOUR}", "::1"),
 ]
-MALFORMED_NETWORKS = ["1.2.3.4/", "1.2.3.4/33", "1.2.3.4/008", "1.2.3.4/-1", "1.2.3.4/8/8", "1.2.3.4/8\n", "256.18.1.0/0"]
+MALFORMED_NETWORKS = ["256.18.1.0/0", *(f"1.2.3.4/{length}" for length in ("", "33", "008", "-1", "8/8", "8\n"))]
 
 
 @pytest.fixture(scope="module")

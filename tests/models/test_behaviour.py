@@ -55,7 +55,8 @@ def test_rows_from_the_cutoff_on_do_not_reach_the_model(spark, model, altered, l
 
 def test_a_new_variant_takes_the_category_and_price_of_its_family(spark):
     rows = [purchase("desk lamp", "light", 40.0), purchase("Desk Lamp X200", None, None), purchase("rug", "", 0.0)]
-    purchases = table(spark, "purchases", rows + [purchase("cup", "kitchen", price) for price in (2.0, 2.0, 2.0, 200.0)])
+    rows += [purchase("cup", "kitchen", price) for price in (2.0, 2.0, 2.0, 200.0)]
+    purchases = table(spark, "purchases", rows)
     assert_same_rows(
         predict_missing_category(purchases, CUTOFF).where("uncategorized > 0"),
         [("Desk Lamp X200", 1, "light"), ("rug", 1, "kitchen")],
@@ -103,7 +104,8 @@ def test_client_lists_hit_later_purchases_at_least_as_often_as_best_sellers(spar
     future = set(rows_of(later.select("client_ip", "product_name")))
 
     def hits(**options):
-        return len(future & set(rows_of(recommend_for_clients(earlier, **options).select("client_ip", "suggested_product"))))
+        suggested = recommend_for_clients(earlier, **options).select("client_ip", "suggested_product")
+        return len(future & set(rows_of(suggested)))
 
     assert hits() >= hits(history_weight=0) > 0
 
@@ -129,7 +131,8 @@ def test_planted_bots_score_highest_and_for_the_right_reason(spark):
     twins = [purchase(ip=ip, price=20.0) for ip in ("10.7.0.1", "10.8.0.1")]
     blocks = [block("10.7.0.0/16", 1, proxy=True), block("10.7.0.0/24", 1, proxy=True), block("10.0.0.0/8", 1)]
 
-    result = score_suspicious_clients(table(spark, "purchases", people + bots + twins), table(spark, "geo_blocks", blocks))
+    purchases = table(spark, "purchases", people + bots + twins)
+    result = score_suspicious_clients(purchases, table(spark, "geo_blocks", blocks))
     ranked = result.orderBy(F.desc("suspicion")).collect()
     assert len(ranked) == 206
     assert {row.client_ip: row.main_signal for row in ranked[:4]} == {

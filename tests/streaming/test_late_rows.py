@@ -16,7 +16,8 @@ CLIENT = "10.0.0.1"
 
 
 def at(minute):
-    return datetime(2020, 3, 6, 12) + timedelta(minutes=minute)
+    """Minute 15 is midnight."""
+    return datetime(2020, 3, 6, 23, 45) + timedelta(minutes=minute)
 
 
 def bought_at(*minutes):

@@ -1,4 +1,4 @@
-"""Entry point for ``python -m tillflow`` and for spark-submit."""
+"""Entry point for ``python -m tillflow``."""
 
 from tillflow.cli import main
 

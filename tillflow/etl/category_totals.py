@@ -36,7 +36,7 @@ class CategoryTotals:
         One pass sums all days into a folder per day, so that each batch then reads only its own sums.
         """
         sums = _summarize(with_date(purchases), "purchase_date")
-        path = self._workspace.path("category_totals_pending")
+        path = self._workspace.replaceable_path("category_totals_pending")
         sums.hint("rebalance", "purchase_date").write.parquet(path, "overwrite", "purchase_date")
         pending = self._workspace.spark.read.schema(sums.schema).parquet(path)
         for day in days_of(pending):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
 from tillflow.etl.geo_releases import load_release
+from tillflow.operators.ranking import top_k
 from tillflow.plans.reports import TOP_COUNTRIES, highest_spending_first, top_spending_countries
 from tillflow.sources.files import parse_purchase_lines, stream_lines
 from tillflow.streaming.landing import land_lines, read_landed
@@ -27,7 +28,7 @@ def raw_lines_to_top_countries(
     finally:
         landing.query.stop()
     report = top_spending_countries(purchases, blocks, locations, k)
-    return workspace.replace_table(TOP_COUNTRIES, report).orderBy(*highest_spending_first())
+    return top_k(workspace.replace_table(TOP_COUNTRIES, report), highest_spending_first(), k)
 
 
 def inbox_to_top_countries(

@@ -40,7 +40,7 @@ def quarantine_bad_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
     The two are the folders of one partitioned write, so every line is read and judged only once.
     """
     judged, is_good = judge_lines(lines), F.col("reason").isNull()
-    root = workspace.path("judged_lines")
+    root = workspace.replaceable_path("judged_lines")
     judged.select(
         "line_id",
         *[F.when(is_good, F.col(name)).alias(name) for name in schemas.PURCHASE.names],

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+# What Spark leaves in an output folder: data files, partition folders, and its own hidden files.
+_OUTPUT_ENTRY = re.compile(r"part-|\w+=|[._]")
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,7 +28,20 @@ def qualify(spark: SparkSession, path: str) -> str:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order."""
     filesystem, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
+    matches = filesystem.globStatus(location)
+    if not matches:
+        return []
+    # Joining in the JVM takes one call, where iterating would take several per path.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    return sorted(_java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to have an output written over anything but an earlier output, such as a mistyped folder."""
+    filesystem, location = _locate(spark, path)
+    names = [entry.rpartition("/")[2] for entry in glob(spark, f"{path}/*")]
+    if filesystem.isFile(location) or not all(map(_OUTPUT_ENTRY.match, names)):
+        raise FileExistsError(f"{path} is not the output of an earlier run, so it is not replaced")
 
 
 def touch(spark: SparkSession, path: str) -> None:

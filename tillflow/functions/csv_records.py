@@ -47,14 +47,16 @@ def is_record_of(line: ColumnOrName, field_count: int) -> Column:
 
 
 def parse_field(text: ColumnOrName, data_type: DataType) -> Column:
-    """The field as a value of ``data_type``; null if it doesn't fit."""
+    """The field as a value of ``data_type``; null if it doesn't fit. Only doubles, like prices, may be NaN."""
     text = column(text)
     match data_type:
         case StringType():
             return text
         case LongType():
             return F.when(matches(text, _INTEGER_PATTERN), text.try_cast(data_type))
-        case DoubleType() | FloatType():
+        case FloatType():
+            return F.when(matches(text, _DECIMAL_PATTERN), text.try_cast(data_type))
+        case DoubleType():
             return F.when(matches(text, f"{_DECIMAL_PATTERN}|NaN"), text.try_cast(data_type))
         case BooleanType():
             return F.when(matches(text, "(?i)1|true"), True).when(matches(text, "(?i)0|false"), False)

@@ -18,6 +18,7 @@ from tillflow.functions.text import ColumnOrName, column, empty_to_null, matches
 TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}"
 OFFSET_PATTERN = r"Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
 _ZONED_TIME_PATTERN = f"{TIME_PATTERN}(?:{OFFSET_PATTERN})"
+_NOT_YEAR_ZERO = "(?!0000)"
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -30,14 +31,12 @@ def time_text(text: ColumnOrName) -> Column:
     return F.regexp_substr(text, F.lit(TIME_PATTERN))
 
 
-def parse_time(time: ColumnOrName) -> Column:
-    """The time that a ``time_text`` value states; null if it is impossible, like month 13 or hour 24."""
-    return column(time).try_cast("timestamp_ntz")
-
-
 def event_time(text: ColumnOrName) -> Column:
-    """The text's event time; null if it is absent or impossible. Later matches are not tried."""
-    return parse_time(time_text(text))
+    """The text's event time; null if it is absent or impossible, like year 0, month 13 or hour 24.
+
+    Later matches are not tried.
+    """
+    return _leftmost_time(text).try_cast("timestamp_ntz")
 
 
 def event_date(text: ColumnOrName) -> Column:
@@ -47,13 +46,12 @@ def event_date(text: ColumnOrName) -> Column:
 
 def zoned_time(text: ColumnOrName) -> Column:
     """The instant that the text states, if it is a real time with a zone offset and nothing else."""
-    return F.when(matches(text, _ZONED_TIME_PATTERN), column(text).try_cast("timestamp_ltz"))
+    return F.when(matches(text, _NOT_YEAR_ZERO + _ZONED_TIME_PATTERN), column(text).try_cast("timestamp_ltz"))
 
 
 def event_instant(text: ColumnOrName) -> Column:
     """The instant of the text's event time under the offset right after it; null without an offset."""
-    zoned = F.regexp_extract(text, f"({_ZONED_TIME_PATTERN})|{TIME_PATTERN}", 1)
-    return empty_to_null(zoned).try_cast("timestamp_ltz")
+    return _leftmost_time(text, followed_by=OFFSET_PATTERN).try_cast("timestamp_ltz")
 
 
 def local_hour(instant: ColumnOrName, zone: ColumnOrName) -> Column:
@@ -89,3 +87,9 @@ def zone_names(spark: SparkSession) -> list[str]:
     java = spark._jvm.java
     listed = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
     return sorted(name for name in (*listed, *_UNLISTED_ZONES) if not name.startswith("SystemV/"))
+
+
+def _leftmost_time(text: ColumnOrName, followed_by: str = "") -> Column:
+    """The 23 characters of the leftmost time and what must follow them; null if either is lacking."""
+    pattern = f"(?={TIME_PATTERN})({_NOT_YEAR_ZERO}.{{23}}(?:{followed_by}))?"
+    return empty_to_null(F.regexp_extract(text, pattern, 1))

@@ -30,9 +30,10 @@ _NORMAL_QUARTILE_RANGE = 1.349
 def client_behaviour(purchases: DataFrame) -> DataFrame:
     """Each client's volume, pace, hours of activity, variety and prices, from one pass."""
     hour = time_slot(event_time("tstmp"), timedelta(hours=1))
+    aspects = ("hour", "product_category")
     parts = (
         with_parsed(of_clients(purchases), hour=hour)
-        .groupingSets([["client_ip", "hour"], ["client_ip", "product_category"]], "client_ip", "hour", "product_category")
+        .groupingSets([["client_ip", aspect] for aspect in aspects], "client_ip", *aspects)
         .agg(
             (F.grouping("hour") == 0).alias("is_hour"),
             F.count("*").alias("rows"),

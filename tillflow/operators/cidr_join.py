@@ -11,16 +11,18 @@ A block is filed under the cells that it touches, and an address looks only into
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions import ipv4
 from tillflow.operators.joins import Lookup
 
-_COARSE_CELL_LENGTH = 14
-_FINE_CELL_LENGTH = 26
+# How many low address bits a cell of each grid spans, and the narrowest block on the coarse grid.
+_COARSE_BITS = 18
+_FINE_BITS = 6
 _LONGEST_COARSE_PREFIX = 20
+
 _CELL = "_cell"
+_LAST_ADDRESS = "first_address + shiftleft(1L, 32 - network_size) - 1"
 
 
 class BlockIndex:
@@ -31,18 +33,15 @@ class BlockIndex:
     """
 
     def __init__(self, blocks: DataFrame):
-        is_wide = F.col("network_size") <= _LONGEST_COARSE_PREFIX
-        grid = F.when(is_wide, _COARSE_CELL_LENGTH).otherwise(_FINE_CELL_LENGTH)
-        first, last = F.col("first_address"), ipv4.last_address("first_address", "network_size")
-        cells = F.sequence(_cell(first, grid), _cell(last, grid))
-        self._cells = Lookup(blocks.withColumn(_CELL, F.explode(cells)), [_CELL])
+        bits = f"IF(network_size <= {_LONGEST_COARSE_PREFIX}, {_COARSE_BITS}, {_FINE_BITS})"
+        cells = f"explode(sequence({_cell('first_address', bits)}, {_cell(_LAST_ADDRESS, bits)})) AS {_CELL}"
+        self._cells = Lookup(blocks.selectExpr("*", cells), [_CELL])
 
     def match_addresses(self, addresses: DataFrame) -> DataFrame:
         """One row per input row and block containing its ``address``; for few rows per address."""
-        address = F.col("address")
-        cells = F.array(_cell(address, F.lit(_COARSE_CELL_LENGTH)), _cell(address, F.lit(_FINE_CELL_LENGTH)))
-        contained = ipv4.mask_ip(address, "network_size") == F.col("first_address")
-        probes = addresses.withColumn(_CELL, F.explode(cells))
+        cells = f"explode(array({_cell('address', _COARSE_BITS)}, {_cell('address', _FINE_BITS)})) AS {_CELL}"
+        probes = addresses.where("address IS NOT NULL").selectExpr("*", cells)
+        contained = F.expr(f"first_address <= address AND address <= {_LAST_ADDRESS}")
         return self._cells.join(probes, condition=contained, skewed=False).drop(_CELL)
 
     def match_rows(self, rows: DataFrame) -> DataFrame:
@@ -57,6 +56,6 @@ class BlockIndex:
         return Lookup(matches, ["address"]).join(rows)
 
 
-def _cell(address: Column, length: Column) -> Column:
-    """The address's first ``length`` bits behind a leading one, which keeps the two grids apart."""
-    return F.call_function("shiftright", address + ipv4.ADDRESS_COUNT, ipv4.BITS - length)
+def _cell(address: str, bits: int | str) -> str:
+    """SQL for an address without its low ``bits``, behind a leading one that keeps the two grids apart."""
+    return f"shiftright({address} + shiftleft(1L, 32), {bits})"

@@ -24,5 +24,5 @@ def days_of(rows: DataFrame) -> list[Day]:
 
 def on_days(days: Collection[Day]) -> Column:
     """Whether ``purchase_date`` is one of ``days``, in a form that prunes partitions."""
-    dated = F.col("purchase_date").isin([day for day in days if day is not None])
+    dated = F.col("purchase_date").isin([F.expr(f"DATE '{day}'") for day in days if day is not None])
     return dated | F.col("purchase_date").isNull() if None in days else dated

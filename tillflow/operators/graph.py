@@ -7,10 +7,12 @@ in one place. Its result is checkpointed, so losing an executor costs one iterat
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.money import sum_or_zero
 from tillflow.operators.evaluation import materialize, measure
 from tillflow.operators.joins import Lookup
 
@@ -25,26 +27,40 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
     A node passes its score along its edges in proportion to their ``weight``, or evenly to all nodes if
     it has none. Scores sum to 1.
+
+    Whatever doesn't flow along edges is dealt out evenly again, so a score is a sum of waves: what each
+    earlier dealing has become by now. All dealings spread alike, and only their sizes differ. The waves of
+    one unit are therefore traced by a single plan, compiled once, and weighted at the end.
     """
     edges = materialize(edges)
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
     share = (F.col("weight") / F.col("leaving") * damping).alias("share")
-    # An empty loop on every node keeps the nodes that nothing points to in each iteration's result.
-    loops = nodes.withColumns({"target": F.col("source"), "share": F.lit(0.0)})
-    shares = materialize(with_weight_leaving(edges).select("source", "target", share).union(loops))
+    shares = with_weight_leaving(edges).select(F.col("source").alias("node"), "target", share)
+    # Ranges of targets let each task finish most sums itself, while still splitting a hub's edges.
+    shares = materialize(shares.repartitionByRange("target", "node")).persist()
+
+    def wave(amounts: DataFrame) -> Lookup:
+        return Lookup(amounts.toDF("node", "amount"), ["node"], total=sum_or_zero("amount"))
 
-    received, score = _scores(nodes.withColumn("received", F.lit(0.0)))
-    for _ in range(iterations):
-        by_target = received.join(shares).groupBy(F.col("target").alias("source"))
-        received, score = _scores(by_target.agg(F.sum(F.col("share") * score).alias("received")))
-    return received.table.select(F.col("source").alias("node"), score.alias("score"))
+    try:
+        waves = [wave(edges.select(F.explode(F.array("source", "target")), F.lit(1.0)).distinct())]
+        for _ in range(iterations):
+            waves.append(wave(waves[-1].join(shares).groupBy("target").agg(F.expr("sum(share * amount)"))))
+    finally:
+        shares.unpersist()
 
+    sizes = _dealing_sizes([it.summary["total"] for it in waves])
+    weighted = [it.table.withColumn("size", F.lit(size)) for it, size in zip(waves, sizes, strict=True)]
+    return reduce(DataFrame.union, weighted).groupBy("node").agg(F.expr("sum(amount * size) AS score"))
 
-def _scores(received: DataFrame) -> tuple[Lookup, Column]:
-    """What each node received along edges, and its score: that plus an even part of the rest."""
-    lookup = Lookup(received, ["source"], passed=F.coalesce(F.sum("received"), F.lit(0.0)))
-    even_part = (1 - lookup.summary["passed"]) / max(lookup.summary["rows"], 1)
-    return lookup, F.col("received") + even_part
+
+def _dealing_sizes(wave_totals: list[float]) -> list[float]:
+    """What each iteration deals to every node to bring the scores back to a sum of 1, latest first."""
+    nodes, *surviving = wave_totals
+    sizes: list[float] = []
+    for _ in wave_totals:
+        flowing = sum(size * total for size, total in zip(sizes, surviving, strict=False))
+        sizes.insert(0, (1 - flowing) / max(nodes, 1))
+    return sizes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,30 +72,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Todor, "In-database connected component analysis", ICDE 2020).
     """
     edges = materialize(edges.select("source", "target"))
-    contractions = []
+    members = None
     for seed in itertools.count():
         leaders = Lookup(_leaders(edges, seed), ["node"])
-        contractions.append(leaders)
+        members = leaders.table.toDF("member", "at") if members is None else _follow(members, "at", leaders)
+        if not leaders.is_broadcast:
+            members = materialize(members)
         merged = _follow(_follow(edges, "source", leaders), "target", leaders)
-        edges, left = measure(merged.where(F.col("source") != F.col("target")).distinct(), edges=F.count("*"))
+        edges, left = measure(merged.where("source <> target").distinct(), edges=F.count("*"))
         if not left["edges"]:
-            break
-
-    final = contractions.pop()
-    for earlier in reversed(contractions):
-        final = Lookup(_follow(earlier.table.toDF("member", "at"), "at", final).toDF("node", "leader"), ["node"])
-    return final.table.withColumnRenamed("leader", "component")
+            return materialize(members.toDF("node", "component"))
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the ``leader`` that comes first among itself and its neighbours."""
-    ends = ("source", "target")
-    first_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ends])
-    incident = edges.select(F.explode(F.array(*ends)).alias("node"), first_end.alias("first_end"))
-    return incident.groupBy("node").agg(F.min("first_end")["name"].alias("leader"))
+    source, target = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS name)" for end in ("source", "target"))
+    incident = edges.selectExpr("explode(array(source, target)) AS node", f"least({source}, {target}) AS first")
+    return incident.groupBy("node").agg(F.expr("min(first).name AS leader"))
 
 
 def _follow(rows: DataFrame, name: str, leaders: Lookup) -> DataFrame:
     """Replace the nodes in the column ``name`` by their leaders, where they have one."""
     joined = leaders.join(rows.withColumnRenamed(name, "node"), "left")
-    return joined.withColumn(name, F.coalesce("leader", "node")).select(*rows.columns)
+    return joined.selectExpr(*[f"coalesce(leader, node) AS {it}" if it == name else it for it in rows.columns])

@@ -66,6 +66,7 @@ def with_time_before(rows: DataFrame, keys: Sequence[str], time: str, within: ti
         copies.withColumn("time_before", F.lag(time).over(Window.partitionBy(_SLICE, *keys).orderBy(time)))
         .where(F.col(_SLICE) == own_slice)
         .withColumn("time_before", F.when(F.col(time) <= before + reach, before))
+        .drop(_SLICE)
     )
 
 

@@ -20,7 +20,7 @@ def extract_event_time(lines: DataFrame) -> DataFrame:
     are null.
     """
     found = with_parsed(lines, time_text=times.time_text("raw_line"))
-    return found.withColumn("event_time", times.parse_time("time_text")).withColumns(
+    return found.withColumn("event_time", times.event_time("time_text")).withColumns(
         {"event_millis": times.epoch_millis("event_time"), "day_path": times.day_path("event_time")}
     )
 

@@ -46,9 +46,10 @@ def price_with_countries(purchases: DataFrame, blocks: DataFrame, locations: Dat
 
 def price_by_block(purchases: DataFrame, networks: DataFrame) -> DataFrame:
     """``price_with_countries`` for blocks given as ``first_address``, ``network_size`` and country."""
-    index = BlockIndex(networks.select("first_address", "network_size", "country_name"))
+    index = BlockIndex(networks.groupBy("first_address", "network_size", "country_name").count())
     prices = addressed(purchases).select("address", F.col("product_price").alias("money_spent"))
-    return index.match_rows(prices).select("country_name", "money_spent")
+    once_per_block = index.match_rows(prices).withColumn("block", F.explode(F.sequence(F.lit(1), "count")))
+    return once_per_block.select("country_name", "money_spent")
 
 
 def locate_purchases(purchases: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:

@@ -126,27 +126,32 @@ def _sum_by_country(clients: DataFrame, countries: BlockIndex) -> DataFrame:
     return countries.match_addresses(clients).groupBy("country_name").agg(*merged_totals(times="block_rows"))
 
 
-def run_top_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_top_categories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10
+) -> DataFrame:
     """Replace the table of the ten most purchased categories."""
-    report = top_categories(Tables(spark, data_dir).purchases)
+    report = top_categories(Tables(spark, data_dir).purchases, k)
     stored = Workspace(spark, output_dir).replace_table(TOP_CATEGORIES, report)
-    return stored.orderBy(*best_selling_first("product_category"))
+    return top_k(stored, best_selling_first("product_category"), k)
 
 
 def run_top_products_per_category(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10
 ) -> DataFrame:
     """Replace the table of every category's ten most bought products."""
-    report = top_products_per_category(Tables(spark, data_dir).purchases)
+    report = top_products_per_category(Tables(spark, data_dir).purchases, k)
     stored = Workspace(spark, output_dir).replace_table(TOP_PRODUCTS, report)
     return stored.orderBy("product_category", *best_selling_first("product_name"))
 
 
-def run_top_spending_countries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_top_spending_countries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10
+) -> DataFrame:
     """Replace the table of the ten countries that spent most."""
     tables = Tables(spark, data_dir)
-    report = top_spending_countries(tables.purchases, tables.blocks, tables.locations)
-    return Workspace(spark, output_dir).replace_table(TOP_COUNTRIES, report).orderBy(*highest_spending_first())
+    report = top_spending_countries(tables.purchases, tables.blocks, tables.locations, k)
+    stored = Workspace(spark, output_dir).replace_table(TOP_COUNTRIES, report)
+    return top_k(stored, highest_spending_first(), k)
 
 
 def run_count_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

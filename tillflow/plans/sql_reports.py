@@ -32,15 +32,15 @@ salted_networks AS (
     SELECT *, explode(sequence(0, IF(network_size < 16, 255, 0))) AS salt FROM networks
 ),
 clients AS (
-    SELECT client_ip,
+    SELECT mask_ip(client_ip, 32) AS address,
            sum(product_price) FILTER (WHERE abs(product_price) < double('Infinity')) AS money_spent
     FROM {purchases}
     GROUP BY client_ip
 ),
 probes AS (
     SELECT network_size,
-           mask_ip(client_ip, network_size) AS ip,
-           IF(network_size < 16, pmod(hash(client_ip), 256), 0) AS salt,
+           address & IF(network_size = 0, 0, shiftleft(-1, 32 - network_size)) AS ip,
+           IF(network_size < 16, pmod(hash(address), 256), 0) AS salt,
            money_spent
     FROM (SELECT *, (SELECT collect_set(network_size) FROM networks) AS sizes FROM clients)
     LATERAL VIEW explode(sizes) AS network_size

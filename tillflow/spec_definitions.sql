@@ -59,7 +59,7 @@ containment AS (
 -- Every text with a time in it: the first match, the time that it states, and that time in UTC.
 times AS (
     SELECT stamped, time_text,
-           CASE WHEN time_text[12:13] < '24' AND time_text[18:19] < '60'
+           CASE WHEN time_text >= '0001' AND time_text[12:13] < '24' AND time_text[18:19] < '60'
                 THEN try_cast(time_text AS TIMESTAMP) END AS event_time,
            event_time - to_minutes(CASE
                WHEN zone_offset = 'Z' THEN 0
@@ -69,7 +69,11 @@ times AS (
     FROM (
         SELECT stamped, unnest(regexp_extract(
             stamped, '(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3})(Z|[+-]\d\d:\d\d)?', ['time_text', 'zone_offset']))
-        FROM (SELECT tstmp AS stamped FROM purchases UNION SELECT raw_line FROM purchase_lines)
+        FROM (
+            SELECT tstmp AS stamped FROM purchases
+            UNION SELECT raw_line FROM purchase_lines
+            UNION SELECT fields[4] FROM line_fields WHERE delivery = 'purchases'
+        )
     )
     WHERE time_text <> ''
 ),

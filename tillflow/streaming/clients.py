@@ -6,7 +6,6 @@ task. Each micro-batch is aggregated in parallel and then merged with the state
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from tillflow.operators.joins import Lookup
 from tillflow.operators.sequences import with_session, with_time_before
 from tillflow.plans.clients import VISIT_GAP, time_span, visit_pieces
 from tillflow.plans.purchase_views import of_clients, of_products, timed
+from tillflow.sinks.day_log import DayLog
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.tables import Tables
 from tillflow.streaming.serving import LiveTable, serve
@@ -75,41 +75,30 @@ def stream_repeat_purchases(
 ) -> LiveTable:
     """Flag purchases of a product that the same client bought strictly earlier, at most ``within`` before.
 
-    The table holds every moment at which a client bought a product, since any of them may be flagged by an
-    earlier purchase that arrives later; it serves those with a ``previous_time``. A batch revisits only
-    the stored moments in the time slots next to its own.
+    Any past purchase may still be flagged by an earlier one that arrives late, so all are kept in a log by
+    day. A batch reads only the days that it touches, and of those only its own buyers' purchases in the time
+    slots next to its own. That is all that its flags, and the flags that it changes, depend on.
     """
     buyer = ["client_ip", "product_name"]
     moment = [*buyer, "event_time"]
-
-    def merge(moments: KeyedTable, batch: int, arrived: DataFrame) -> None:
-        slot = time_slot("event_time", within)
-        seen = timed(of_products(of_clients(arrived))).groupBy(*moment).agg(F.count("*").alias("purchases"))
-        seen = seen.withColumns({"previous_time": F.lit(None).cast("timestamp_ntz"), "is_new": F.lit(True)})
-        if moments.applied_batches():
-            seen = materialize(seen)
-            nearby = seen.select(*buyer, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-            stored = Lookup(nearby, [*buyer, "slot"]).join(moments.read().withColumn("slot", slot), "left_semi")
-            seen = (
-                seen.unionByName(stored, allowMissingColumns=True)
-                .groupBy(*moment)
-                .agg(
-                    F.sum("purchases").alias("purchases"),
-                    F.max("previous_time").alias("previous_time"),
-                    F.bool_or("is_new").alias("is_new"),
-                )
-            )
-        latest = F.greatest("previous_time", "time_before")
-        neighbours = with_time_before(seen, buyer, "event_time", within)
-        changed = neighbours.where(F.col("is_new") | ~latest.eqNullSafe(F.col("previous_time")))
-        moments.upsert(batch, changed.withColumn("previous_time", latest))
-
-    schema = (
-        "client_ip string, product_name string, event_time timestamp_ntz, previous_time timestamp_ntz, "
-        "purchases bigint"
-    )
-    live = serve(purchases, workspace, "purchase_moments", moment, every, merge, schema)
-    return replace(live, served="previous_time IS NOT NULL")
+    columns = "client_ip string, product_name string, event_time timestamp_ntz"
+    log = DayLog(workspace.spark, workspace.path("purchase_log"), columns)
+
+    def flag(flags: KeyedTable, batch: int, arrived: DataFrame) -> None:
+        bought = timed(of_products(of_clients(arrived)))
+        days = log.write(batch, bought.withColumn("purchase_date", F.col("event_time").cast("date")))
+        known = log.read_around(days, within)
+        if flags.applied_batches():
+            known = known.withColumn("slot", time_slot("event_time", within))
+            slots = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
+            nearby = known.where(F.col("batch") == batch).select(*buyer, slots).distinct()
+            known = Lookup(nearby, [*buyer, "slot"]).join(known, "left_semi")
+        counts = known.groupBy(*moment).agg(F.count("*").alias("purchases"))
+        repeats = with_time_before(counts, buyer, "event_time", within).where(F.col("time_before").isNotNull())
+        flags.upsert(batch, repeats.withColumnRenamed("time_before", "previous_time"))
+
+    schema = f"{columns}, previous_time timestamp_ntz, purchases bigint"
+    return serve(purchases, workspace, "repeat_purchases", moment, every, flag, schema)
 
 
 def run_stream_client_profiles(

@@ -1,8 +1,8 @@
 """Running a stream into a stored table that is always readable and takes each micro-batch exactly once.
 
-A job runs until its present input is used up, or for good if it is given an interval like
-``every="1 minute"``. Spark's checkpoint in the workspace records what has been read and the
-table records which batches it holds, so a job started again continues where it stopped.
+A job runs until its present input is used up, or for good if it is given an interval like ``every="1 minute"``.
+Spark's checkpoint in the workspace records what has been read, and the table records which batches it holds,
+so a job started again continues where it stopped.
 """
 
 from __future__ import annotations
@@ -22,15 +22,14 @@ BatchHandler = Callable[[KeyedTable, int, DataFrame], None]
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A running query and the table that it keeps current. Only rows that meet ``served`` are shown."""
+    """A running query and the table that it keeps current."""
 
     query: StreamingQuery
     table: KeyedTable
-    served: str = "true"
 
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch."""
-        return self.table.read().where(self.served)
+        return self.table.read()
 
     def drain(self) -> DataFrame:
         """Wait for the query to end, and return the table."""

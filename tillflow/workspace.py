@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillflow import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+DATABASE_SETTING = "spark.tillflow.database"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,18 +35,25 @@ class Workspace:
     """A job's output folder, and the catalog database that names the tables in it.
 
     Opening the same ``root`` again makes a job replace or resume its earlier output. Without a root,
-    the job gets a new folder on the cluster's shared storage.
+    the job gets a new folder on the cluster's shared storage. Unless the caller or the session names a
+    database, each root has its own, so that jobs with different outputs never replace each other's tables.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
         self.root = filesystem.qualify(spark, root or f"{shared_folder(spark)}/tillflow-{uuid.uuid4().hex}")
-        self.database = database or f"tillflow_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        own_database = f"tillflow_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self.database = database or spark.conf.get(DATABASE_SETTING, own_database)
 
     def path(self, name: str) -> str:
         """The folder of the output ``name``."""
         return f"{self.root}/{name}"
 
+    def replaceable_path(self, name: str) -> str:
+        """The folder of the output ``name``, checked to hold nothing but an earlier version of it."""
+        filesystem.check_replaceable(self.spark, self.path(name))
+        return self.path(name)
+
     def table_name(self, name: str) -> str:
         """The catalog name of the table ``name``; the database is created on first use."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{root}}", root=self.root)
@@ -54,7 +62,7 @@ class Workspace:
     def replace_table(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Recreate the table ``name`` from ``rows`` and return a scan of it."""
         table = self.table_name(name)
-        rows.write.saveAsTable(table, format=file_format, mode="overwrite", path=self.path(name))
+        rows.write.saveAsTable(table, format=file_format, mode="overwrite", path=self.replaceable_path(name))
         return self.spark.table(table)
 
     def declare_table(self, name: str, path: str, schema: StructType) -> DataFrame:
