@@ -86,6 +86,9 @@ DAMAGED_PURCHASE_LINES = [
         f"lamp,home,{price},2020-03-06T12:00:00.000Z,10.1.2.3"
         for price in ("5.", ".5", "+5", "-5.1E2", "1e999", "n/a", "$5", '"5,1"', "5,1", " 5", "5d", "0x10", ".")
     ),
+    'lamp,home,"1,250",2020-03-06T12:00:00.000Z,10.1.2.3',
+    "lamp,home,$5,2020-03-06T12:00:00.000Z, 10.1.2.3:80,app,2",
+    "lamp,home,5,2020-03-06T12:00:00.000Z,10.1.2.3,home,6,2020-03-06T12:00:01.000Z,10.1.2.3",
 ]
 BLOCK_LINES = [
     *["network,geoname_id,registered_country_geoname_id", "", "  "] * 2,

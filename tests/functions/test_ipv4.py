@@ -13,6 +13,7 @@ from tests.support import rows_of
 from tillflow.functions import ipv4
 from tillflow.functions.sql import register_address_functions
 
+# Made up for the tests.
 MALFORMED_ADDRESSES = [
     *("", "1.2.3", "1.2.3.4.5", "1..3.4", "a.b.c.d", "256.18.1.0", "1.2.3.260", "1.2.3.0004", "-1.2.3.4"),
     *(" 1.2.3.4", "1.2.3.4 ", "1.2.3.4\n", "1.2.3.4:80", "1.2.3.\N{ARABIC-INDIC DIGIT FOUR}", "::1"),

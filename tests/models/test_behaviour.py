@@ -143,3 +143,11 @@ def test_planted_bots_score_highest_and_for_the_right_reason(spark):
     }
     scores = {row.client_ip: (row.suspicion, row.main_signal) for row in ranked}
     assert (scores["10.7.0.1"], scores["10.8.0.1"]) == ((1.0, "proxy"), (0.0, None))
+
+
+def test_one_dear_purchase_is_not_suspicious_but_a_gateway_is(spark):
+    tables = Tables(spark, scale_dir("sf0.01"))
+    scores = score_suspicious_clients(tables.purchases, tables.blocks).collect()
+    single = [row.suspicion for row in scores if row.purchases == 1]
+    assert sum(suspicion > 3 for suspicion in single) < 0.01 * len(single)
+    assert max(scores, key=lambda row: row.suspicion) == max(scores, key=lambda row: row.purchases)

@@ -12,13 +12,7 @@ from ipaddress import IPv4Address
 import pytest
 
 from tests.support import assert_same_rows, rows_of, scale_dir
-from tillflow.sources.generator import (
-    DEMO_TRAFFIC,
-    PurchaseGenerator,
-    Traffic,
-    generator_like,
-    run_generate_purchases,
-)
+from tillflow.sources.generator import DEMO_TRAFFIC, PurchaseGenerator, Traffic, generator_like, run_generate_purchases
 from tillflow.sources.tables import Tables
 from tillflow.streaming.landing import run_generate_purchase_stream
 

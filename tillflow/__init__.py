@@ -3,5 +3,3 @@
 Transformations are plain functions from DataFrames to DataFrames. Functions named ``run_*`` wire one
 of them to a folder of Parquet tables; they are the jobs that the command line offers.
 """
-
-__version__ = "0.1.0"

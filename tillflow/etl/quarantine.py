@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions import ipv4
-from tillflow.functions.csv_records import is_record_of, split_record, typed_fields
+from tillflow.functions.csv_records import FIELD_PATTERN, is_record_of, split_record, typed_fields
 from tillflow.functions.money import finite_price
 from tillflow.functions.text import is_blank
 from tillflow.functions.times import event_time
@@ -15,6 +15,18 @@ from tillflow.operators.evaluation import with_parsed
 from tillflow.sources.tables import Tables
 from tillflow.workspace import Workspace
 
+_TWO_FIELDS = f"{FIELD_PATTERN},{FIELD_PATTERN},"
+
+# Damage whose original is beyond doubt, as a pattern and its replacement, in the order of application.
+# Extra fields are cut off only if they are plain words; anything else may be a second sale run into the line.
+REPAIRS = {
+    "semicolons": (r'\A([^;,"]*);([^;,"]*);([^;,"]*);([^;,"]*);([^;,"]*)\z', "$1,$2,$3,$4,$5"),
+    "currency_sign": (rf"\A({_TWO_FIELDS})\$", "$1"),
+    "decimal_comma": (rf'\A({_TWO_FIELDS})"(-?[0-9]+),([0-9]{{1,2}}|[0-9]{{4,}})"', "$1$2.$3"),
+    "extra_fields": (rf"\A({_TWO_FIELDS}{_TWO_FIELDS}{FIELD_PATTERN})(?:,\w*+)++\z", "$1"),
+    "padded_address": (r", *([0-9.]+)(?::[0-9]+)? *\z", ",$1"),
+}
+
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add the five purchase columns and the first ``reason`` to reject the line, null for a good one.
@@ -54,6 +66,28 @@ def quarantine_bad_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.declare_table("quarantined_lines", f"{root}/accepted=false", rejected)
 
 
+def repair_lines(rejected: DataFrame) -> DataFrame:
+    """The rejected lines that pass once known damage is undone, as purchases with their list of ``repairs``.
+
+    A price like ``"1,250"`` is left alone, since its comma may just as well separate thousands.
+    """
+    mended = rejected.select("line_id", "raw_line", F.array().cast("array<string>").alias("repairs"))
+    for name, (pattern, replacement) in REPAIRS.items():
+        changed = F.col("mended") != F.col("raw_line")
+        mended = with_parsed(mended, mended=F.regexp_replace("raw_line", pattern, replacement)).select(
+            "line_id",
+            F.col("mended").alias("raw_line"),
+            F.when(changed, F.array_append("repairs", name)).otherwise(F.col("repairs")).alias("repairs"),
+        )
+    accepted = judge_lines(mended).where(F.col("reason").isNull())
+    return accepted.select("line_id", *schemas.PURCHASE.names, "repairs")
+
+
 def run_quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the good purchase lines as typed rows and quarantine the rest with a reason."""
     return quarantine_bad_lines(Tables(spark, data_dir).purchase_lines, Workspace(spark, output_dir))
+
+
+def run_repair_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the sales in rejected lines whose damage is of a known kind."""
+    return repair_lines(judge_lines(Tables(spark, data_dir).purchase_lines).where(F.col("reason").isNotNull()))

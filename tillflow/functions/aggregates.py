@@ -1,4 +1,4 @@
-"""Names for the levels of a cube or rollup, which tell a subtotal from a group whose key is null."""
+"""Aggregate expressions that are not about any one kind of value."""
 
 from __future__ import annotations
 
@@ -7,16 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CATEGORY_DAY_LEVELS = {
-    "category_day": ("product_category", "purchase_date"),
-    "category": ("product_category",),
-    "day": ("purchase_date",),
-    "total": (),
-}
+from tillflow.functions.columns import ColumnOrName
+
+
+def sum_or_zero(value: ColumnOrName) -> Column:
+    """The sum of the values; zero rather than null if there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
 
 
 def level_name(levels: Mapping[str, Sequence[str]]) -> Column:
-    """The aggregate ``level``: the name of the entry of ``levels`` whose columns the row is grouped by."""
+    """The ``level`` of a cube or rollup row: the entry of ``levels`` whose columns it is grouped by.
+
+    It tells a subtotal from a group whose key is null.
+    """
     columns = list(dict.fromkeys(name for kept in levels.values() for name in kept))
     left_out = sum(F.grouping(name) * (1 << place) for place, name in enumerate(columns))
     names = [None] * (1 << len(columns))

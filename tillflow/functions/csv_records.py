@@ -10,12 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, LongType, StringType, StructType
 
-from tillflow.functions.text import ColumnOrName, column, matches
+from tillflow.functions.columns import ColumnOrName, column
+from tillflow.functions.text import matches
 from tillflow.schemas import as_text
 
 _INTEGER_PATTERN = r"[+-]?[0-9]+"
 _DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _QUOTED_FIELD_PATTERN = r'"(?:[^"]++|"")*+"'
+FIELD_PATTERN = f'(?:{_QUOTED_FIELD_PATTERN}|[^",]*+)'
 
 # Spark's CSV parser fails on records with more fields than this.
 _PARSER_FIELD_LIMIT = 20480
@@ -42,8 +44,7 @@ def split_record(line: ColumnOrName, schema: StructType) -> Column:
 
 def is_record_of(line: ColumnOrName, field_count: int) -> Column:
     """Whether the line is exactly ``field_count`` well-formed fields."""
-    field = f'(?:{_QUOTED_FIELD_PATTERN}|[^",]*+)'
-    return matches(line, ",".join([field] * field_count))
+    return matches(line, ",".join([FIELD_PATTERN] * field_count))
 
 
 def parse_field(text: ColumnOrName, data_type: DataType) -> Column:

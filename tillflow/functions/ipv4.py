@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillflow.functions.text import ColumnOrName, column, matches
+from tillflow.functions.columns import ColumnOrName, column
+from tillflow.functions.text import matches
 
 BITS = 32
 ADDRESS_COUNT = 1 << BITS

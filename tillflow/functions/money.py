@@ -7,7 +7,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillflow.functions.text import ColumnOrName, column
+from tillflow.functions.columns import ColumnOrName, column
 
 
 def is_finite(price: ColumnOrName = "product_price") -> Column:
@@ -39,8 +39,3 @@ def merged_totals(times: ColumnOrName | None = None) -> list[Column]:
     """Aggregates that add up rows of ``sales_totals``, each counted ``times`` times."""
     weight = 1 if times is None else column(times)
     return [F.sum(F.col(name) * weight).alias(name) for name in ("purchases", "money_spent")]
-
-
-def sum_or_zero(value: ColumnOrName) -> Column:
-    """The sum of the values; zero rather than null if there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))

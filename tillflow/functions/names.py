@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillflow.functions.text import ColumnOrName
+from tillflow.functions.columns import ColumnOrName
 
 
 def normal_name(name: ColumnOrName) -> Column:

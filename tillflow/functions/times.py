@@ -12,7 +12,8 @@ from datetime import timedelta
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.text import ColumnOrName, column, empty_to_null, matches
+from tillflow.functions.columns import ColumnOrName, column
+from tillflow.functions.text import empty_to_null, matches
 
 # An ISO 8601 local time with milliseconds, and the zone offsets that may follow it.
 TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}"

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import sum_or_zero
+from tillflow.functions.aggregates import sum_or_zero
 from tillflow.functions.text import is_filled
 from tillflow.operators.evaluation import measure
 from tillflow.plans.purchase_views import timed

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import sum_or_zero
+from tillflow.functions.aggregates import sum_or_zero
 from tillflow.models.imputation import TRAIN_UNTIL
 from tillflow.operators.evaluation import materialize, measure
 from tillflow.operators.joins import Lookup

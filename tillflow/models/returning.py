@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import sum_or_zero
+from tillflow.functions.aggregates import sum_or_zero
 from tillflow.operators.evaluation import materialize, measure
 from tillflow.plans.purchase_views import dated, of_clients
 from tillflow.sources.tables import Tables

@@ -40,7 +40,7 @@ def segment_clients(purchases: DataFrame, segments: int = 8, seed: int = 0) -> D
         # K-means needs two different points.
         return clients.withColumn("segment", F.lit(0))
     points = clients.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.002, predictionCol="segment")
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
     return k_means.fit(points).transform(points).drop("features")
 
 

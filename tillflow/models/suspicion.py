@@ -11,7 +11,7 @@ from tillflow.functions.money import positive_price
 from tillflow.functions.text import is_filled
 from tillflow.functions.times import event_time, time_slot
 from tillflow.operators.cidr_join import BlockIndex
-from tillflow.operators.evaluation import materialize, with_parsed
+from tillflow.operators.evaluation import measure, with_parsed
 from tillflow.plans.geo_views import block_entries
 from tillflow.plans.purchase_views import addressed, of_clients
 from tillflow.sources.tables import Tables
@@ -20,6 +20,12 @@ from tillflow.sources.tables import Tables
 _ORDINARY_SPREADS = 1.0
 _PROXY_EVIDENCE = 1.0
 
+# Shares are taken as if each client had made this many more, ordinary purchases.
+_BENEFIT_OF_THE_DOUBT = 3
+
+# Beyond this many prices, more of them don't make a small shift of their mean any more suspicious.
+_CONVINCING_PRICES = 25
+
 # The least spread of a signal, for those on which most clients agree exactly.
 _MIN_SPREAD = 0.2
 
@@ -50,6 +56,7 @@ def client_behaviour(purchases: DataFrame) -> DataFrame:
         F.count("hour").alias("active_hours"),
         F.max(F.when(F.col("hour").isNotNull(), F.col("rows")).otherwise(0)).alias("busiest_hour"),
         F.count_if(is_filled("product_category")).alias("categories"),
+        F.max(F.when(is_filled("product_category"), F.col("rows")).otherwise(0)).alias("in_main_category"),
         (total("rows") - total("priced")).alias("unpriced"),
         F.exp(F.try_divide(total("log_prices"), total("priced"))).alias("typical_price"),
     )
@@ -62,11 +69,12 @@ def score_suspicious_clients(purchases: DataFrame, blocks: DataFrame) -> DataFra
     shift the yardstick. The suspicion is the Euclidean length of what exceeds the ordinary; lying in a block
     of anonymous proxies adds a fixed amount. Scores above 3 deserve a look.
     """
-    clients = materialize(client_behaviour(purchases))
+    clients, usual = measure(client_behaviour(purchases), log_price=F.avg(F.log("typical_price")))
     proxies = BlockIndex(block_entries(blocks.where("is_anonymous_proxy")))
     proxied = proxies.match_addresses(addressed(clients)).select("client_ip", F.lit(True).alias("via_proxy"))
 
-    evidence = {**_deviations(clients), "proxy": F.col("via_proxy").cast("int") * _PROXY_EVIDENCE}
+    evidence = _deviations(clients, _signals(usual["log_price"] or 0.0))
+    evidence["proxy"] = F.col("via_proxy").cast("int") * _PROXY_EVIDENCE
     strongest = F.greatest(*[F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in evidence])
     return (
         clients.join(proxied.distinct(), "client_ip", "left")
@@ -78,18 +86,26 @@ def score_suspicious_clients(purchases: DataFrame, blocks: DataFrame) -> DataFra
     )
 
 
-def _deviations(clients: DataFrame) -> dict[str, Column]:
-    """For each signal, how far a client is beyond the ordinary; 0 if it isn't or the signal is unknown."""
-    signals = {
-        "volume": F.log1p("purchases"),
+def _signals(usual_log_price: float) -> dict[str, Column]:
+    """Measures of a client's behaviour in which high values are suspicious."""
+    purchases, in_main_category = F.col("purchases"), F.col("in_main_category")
+    # One dear purchase is chance; the same mean over many is a pattern.
+    certainty = F.sqrt(F.least(purchases - F.col("unpriced"), F.lit(_CONVINCING_PRICES)))
+    price_shift = (F.log("typical_price") - usual_log_price) * certainty
+    return {
+        "volume": F.log1p(purchases),
         "pace": F.log1p("busiest_hour"),
         "endurance": F.log1p("active_hours"),
         "variety": F.log1p("categories"),
-        "monotony": F.log1p("purchases") - F.log1p("categories"),
-        "missing_prices": F.col("unpriced") / (F.col("purchases") + 3),
-        "high_prices": F.log("typical_price"),
-        "low_prices": -F.log("typical_price"),
+        "monotony": F.log((in_main_category + 1) / (purchases - in_main_category + _BENEFIT_OF_THE_DOUBT)),
+        "missing_prices": F.col("unpriced") / (purchases + _BENEFIT_OF_THE_DOUBT),
+        "high_prices": price_shift,
+        "low_prices": -price_shift,
     }
+
+
+def _deviations(clients: DataFrame, signals: dict[str, Column]) -> dict[str, Column]:
+    """For each signal, how far a client is beyond the ordinary; 0 if it isn't or the signal is unknown."""
     quartiles = clients.withColumns(signals).approxQuantile(list(signals), [0.25, 0.5, 0.75], 0.0001)
     deviations = {}
     for (name, signal), found in zip(signals.items(), quartiles, strict=True):

@@ -30,4 +30,4 @@ def with_parsed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     parse every row twice. It does not look through a generator, so the columns come from a one-row one.
     """
     parsed = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(parsed)))
+    return rows.drop(*columns).select("*", F.inline(F.array(parsed)))

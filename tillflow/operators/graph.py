@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import sum_or_zero
+from tillflow.functions.aggregates import sum_or_zero
 from tillflow.operators.evaluation import materialize, measure
 from tillflow.operators.joins import Lookup
 

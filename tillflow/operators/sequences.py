@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.text import ColumnOrName
+from tillflow.functions.columns import ColumnOrName
 from tillflow.functions.times import interval, time_slot
 from tillflow.operators.evaluation import materialize
 from tillflow.operators.joins import Lookup

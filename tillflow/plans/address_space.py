@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import ipv4
-from tillflow.functions.money import sum_or_zero
+from tillflow.functions.aggregates import sum_or_zero
 from tillflow.operators.cidr_join import BlockIndex
 from tillflow.operators.evaluation import materialize
 from tillflow.operators.prefixes import ranges_to_networks

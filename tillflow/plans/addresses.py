@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions import ipv4
-from tillflow.functions.money import sum_or_zero
+from tillflow.functions.aggregates import sum_or_zero
 from tillflow.operators.evaluation import measure
 from tillflow.operators.prefixes import prefix_totals
 from tillflow.plans.geo_views import valid_blocks, with_network

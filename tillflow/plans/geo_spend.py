@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions import ipv4
-from tillflow.functions.levels import level_name
-from tillflow.functions.money import exact_price, finite_price, is_finite, merged_totals, sum_or_zero
+from tillflow.functions.aggregates import level_name, sum_or_zero
+from tillflow.functions.money import exact_price, finite_price, is_finite, merged_totals
 from tillflow.functions.times import local_hour, zone_names, zoned_time
 from tillflow.operators.cidr_join import BlockIndex
 from tillflow.operators.evaluation import with_parsed

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import ipv4
-from tillflow.functions.text import ColumnOrName, is_filled
+from tillflow.functions.columns import ColumnOrName
+from tillflow.functions.text import is_filled
 from tillflow.operators.cidr_join import BlockIndex
 from tillflow.operators.evaluation import with_parsed
 
@@ -27,11 +28,7 @@ def placed_blocks(blocks: DataFrame, locations: DataFrame, keep_unnamed: bool =
 
 def with_network(blocks: DataFrame, strict: bool = False) -> DataFrame:
     """All blocks with the ``address`` and ``network_size`` of their ``network``."""
-    return with_parsed(
-        blocks,
-        address=ipv4.cidr_address("network", strict),
-        network_size=ipv4.cidr_prefix_length("network", strict),
-    )
+    return with_parsed(blocks, cidr=ipv4.parse_cidr("network", strict)).selectExpr("* EXCEPT (cidr)", "cidr.*")
 
 
 def valid_blocks(blocks: DataFrame) -> DataFrame:

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import sales_totals, sum_or_zero
+from tillflow import schemas
+from tillflow.functions.aggregates import sum_or_zero
+from tillflow.functions.money import merged_totals
 from tillflow.functions.text import is_filled
 from tillflow.operators.cidr_join import BlockIndex
+from tillflow.operators.evaluation import materialize
 from tillflow.operators.joins import Lookup
 from tillflow.operators.ranking import top_k_per_group
 from tillflow.plans.geo_views import block_entries, named_places, placed_blocks, usable_blocks, valid_blocks
-from tillflow.plans.purchase_views import addressed, client_totals, with_address
+from tillflow.plans.purchase_views import addressed, all_client_totals, client_totals
+from tillflow.sources.files import parse_release_lines
 from tillflow.sources.tables import Tables
 from tillflow.workspace import Workspace
 
@@ -52,17 +56,50 @@ def price_by_block(purchases: DataFrame, networks: DataFrame) -> DataFrame:
     return once_per_block.select("country_name", "money_spent")
 
 
-def locate_purchases(purchases: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
-    """Every purchase exactly once, with the place of the narrowest block of a named country around it.
+def most_specific_places(clients: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
+    """For each ``client_ip`` with its ``address``, the place of the narrowest block of a named country around it.
 
-    Ties go to the smallest ``geoname_id``. The place is null for purchases that no such block contains.
+    Ties go to the smallest ``geoname_id``. Clients that no such block contains give no row.
     """
     places = usable_blocks(placed_blocks(blocks, locations)).select("first_address", *_PLACE_COLUMNS)
     preference = [F.desc("network_size"), F.asc("geoname_id")]
     one_per_network = top_k_per_group(places, ["first_address", "network_size"], preference, 1).drop("rank")
-    candidates = BlockIndex(one_per_network).match_addresses(addressed(purchases.select("client_ip").distinct()))
-    winners = top_k_per_group(candidates, ["client_ip"], preference, 1).select("client_ip", *_PLACE_COLUMNS)
-    return Lookup(winners, ["client_ip"]).join(purchases, "left")
+    candidates = BlockIndex(one_per_network).match_addresses(clients)
+    return top_k_per_group(candidates, ["client_ip"], preference, 1).select("client_ip", *_PLACE_COLUMNS)
+
+
+def locate_purchases(purchases: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every purchase exactly once, with its client's most specific place, which is null if it has none."""
+    places = most_specific_places(addressed(purchases.select("client_ip").distinct()), blocks, locations)
+    return Lookup(places, ["client_ip"]).join(purchases, "left")
+
+
+def spend_by_primary_country(purchases: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
+    """Purchases and spend by the country of their most specific place, with null for the unlocated ones.
+
+    Unlike the country report, this counts every purchase exactly once, so it adds up to the shop's total.
+    """
+    clients = materialize(all_client_totals(purchases))
+    located = clients.join(most_specific_places(clients, blocks, locations), "client_ip", "left")
+    return located.groupBy("country_name").agg(*merged_totals())
+
+
+def geo_release_moves(
+    purchases: DataFrame, old_blocks: DataFrame, new_blocks: DataFrame, locations: DataFrame
+) -> DataFrame:
+    """The clients, purchases and spend that a new address list moves from one primary country to another.
+
+    A null country stands for unlocated. Moves that cancel out in the country totals still show here.
+    """
+    moved = clients = materialize(client_totals(purchases))
+    for name, blocks in (("old_country", old_blocks), ("new_country", new_blocks)):
+        places = most_specific_places(clients, blocks, locations)
+        moved = moved.join(places.select("client_ip", F.col("country_name").alias(name)), "client_ip", "left")
+    return (
+        moved.where(~F.col("old_country").eqNullSafe(F.col("new_country")))
+        .groupBy("old_country", "new_country")
+        .agg(F.count("*").alias("clients"), *merged_totals())
+    )
 
 
 def reconcile_located_spend(purchases: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
@@ -79,7 +116,7 @@ def reconcile_located_spend(purchases: DataFrame, blocks: DataFrame, locations:
         .groupBy("first_address", "network_size")
         .agg(F.count("country_name").alias("hits"))
     )
-    clients = with_address(purchases.groupBy("client_ip").agg(*sales_totals()))
+    clients = all_client_totals(purchases)
     with_hits = (
         clients.unionByName(BlockIndex(entries).match_addresses(clients), allowMissingColumns=True)
         .groupBy("client_ip", "address")
@@ -134,6 +171,19 @@ def run_locate_purchases(spark: SparkSession, data_dir: str, output_dir: str | N
     return Workspace(spark, output_dir).replace_table("located_purchases", located)
 
 
+def run_spend_by_primary_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the spend per country with every purchase counted exactly once."""
+    tables = Tables(spark, data_dir)
+    return spend_by_primary_country(tables.purchases, tables.blocks, tables.locations)
+
+
+def run_geo_release_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show between which countries the next release of the address list moves clients."""
+    tables = Tables(spark, data_dir)
+    next_release = parse_release_lines(tables.block_lines, schemas.GEO_BLOCK)
+    return geo_release_moves(tables.purchases, tables.blocks, next_release, tables.locations)
+
+
 def run_reconcile_located_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which purchases the country report loses and which it counts several times."""
     tables = Tables(spark, data_dir)

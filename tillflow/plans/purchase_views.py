@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillflow.functions import ipv4
 from tillflow.functions.money import merged_totals, sales_totals
@@ -29,12 +28,12 @@ def with_date(purchases: DataFrame) -> DataFrame:
 
 def dated(purchases: DataFrame) -> DataFrame:
     """The purchases that have a ``purchase_date``, with it."""
-    return with_date(purchases).where(F.col("purchase_date").isNotNull())
+    return with_date(purchases).where("purchase_date IS NOT NULL")
 
 
 def timed(purchases: DataFrame) -> DataFrame:
     """The purchases that have an ``event_time``, with it."""
-    return with_parsed(purchases, event_time=event_time("tstmp")).where(F.col("event_time").isNotNull())
+    return with_parsed(purchases, event_time=event_time("tstmp")).where("event_time IS NOT NULL")
 
 
 def with_address(rows: DataFrame, strict: bool = False) -> DataFrame:
@@ -44,15 +43,20 @@ def with_address(rows: DataFrame, strict: bool = False) -> DataFrame:
 
 def addressed(rows: DataFrame) -> DataFrame:
     """The rows with a valid ``client_ip``, with its number as ``address``."""
-    return with_address(rows).where(F.col("address").isNotNull())
+    return with_address(rows).where("address IS NOT NULL")
 
 
-def client_totals(purchases: DataFrame, *by: str) -> DataFrame:
-    """``purchases`` and ``money_spent`` per valid ``client_ip`` and ``by``, with the ``address``.
+def all_client_totals(purchases: DataFrame, *by: str) -> DataFrame:
+    """``purchases`` and ``money_spent`` per ``client_ip``, null included, and ``by``, with the ``address``.
 
     Summing first shrinks a busy gateway to one row inside each task, and parses every address only once.
     """
-    return addressed(purchases.groupBy("client_ip", *by).agg(*sales_totals()))
+    return with_address(purchases.groupBy("client_ip", *by).agg(*sales_totals()))
+
+
+def client_totals(purchases: DataFrame, *by: str) -> DataFrame:
+    """The ``all_client_totals`` of the valid addresses."""
+    return all_client_totals(purchases, *by).where("address IS NOT NULL")
 
 
 def address_totals(purchases: DataFrame) -> DataFrame:

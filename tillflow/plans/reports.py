@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.money import merged_totals, sales_totals, sum_or_zero
+from tillflow.functions.aggregates import sum_or_zero
+from tillflow.functions.money import merged_totals, sales_totals
 from tillflow.operators.cidr_join import BlockIndex
 from tillflow.operators.evaluation import materialize
 from tillflow.operators.joins import Lookup
@@ -20,6 +21,7 @@ from tillflow.plans.purchase_views import addressed, client_totals
 from tillflow.sources.tables import Tables
 from tillflow.workspace import Workspace
 
+# The names of the reports, and of the tables and folders that hold them.
 TOP_CATEGORIES = "top_purchased_categories"
 TOP_PRODUCTS = "top_purchased_products_per_category"
 TOP_COUNTRIES = "top_spending_countries"

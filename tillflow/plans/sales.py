@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.levels import CATEGORY_DAY_LEVELS, level_name
+from tillflow.functions.aggregates import level_name
 from tillflow.functions.money import exact_price, is_finite, merged_totals, sales_totals
 from tillflow.functions.text import is_filled
 from tillflow.operators.joins import join_on
@@ -16,6 +16,13 @@ from tillflow.plans.purchase_views import dated, of_products, with_date
 from tillflow.plans.reports import best_selling_first
 from tillflow.sources.tables import Tables
 
+CATEGORY_DAY_LEVELS = {
+    "category_day": ("product_category", "purchase_date"),
+    "category": ("product_category",),
+    "day": ("purchase_date",),
+    "total": (),
+}
+
 _QUARTILES = {"p25_price": 0.25, "median_price": 0.5, "p75_price": 0.75}
 _SMALLEST_REVENUE_PRICE = 0.01
 

@@ -7,12 +7,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.levels import CATEGORY_DAY_LEVELS, level_name
+from tillflow.functions.aggregates import level_name
 from tillflow.functions.money import is_finite
 from tillflow.functions.text import is_filled
 from tillflow.operators.joins import Lookup
 from tillflow.operators.sequences import with_position
 from tillflow.plans.purchase_views import dated, of_clients, of_products
+from tillflow.plans.sales import CATEGORY_DAY_LEVELS
 from tillflow.sources.tables import Tables
 from tillflow.workspace import Workspace
 

@@ -16,6 +16,7 @@ from tillflow.sources.tables import Tables
 from tillflow.streaming.serving import start
 from tillflow.workspace import Workspace
 
+# A landed file is closed after this many lines.
 LINES_PER_FILE = 10_000
 
 
