@@ -9,7 +9,7 @@ from ipaddress import IPv4Address, summarize_address_range
 import pytest
 
 from tests.support import assert_same_rows, plan_of
-from tillflow.operators.cidr_join import BlockIndex
+from tillflow.operators.cidr_join import BlockIndex, NarrowestBlockIndex
 from tillflow.operators.prefixes import prefix_totals, ranges_to_networks
 
 BLOCK_SCHEMA = "first_address long, network_size int"
@@ -19,25 +19,41 @@ def span(length):
     return 1 << (32 - length)
 
 
-@pytest.mark.parametrize("match", [BlockIndex.match_addresses, BlockIndex.match_rows])
-def test_addresses_at_and_next_to_the_edges_of_blocks_of_every_length(spark, match, either_join_path):
+def blocks_and_their_edges():
+    """Nested blocks of every length, and the addresses on both sides of their ends."""
     anchors = [0, 2**31, 2**32 - 1, *random.Random(0).sample(range(2**32), 3)]
     blocks = [(anchor // span(length) * span(length), length) for anchor in anchors for length in range(33)]
     edges = [edge for first, length in blocks for edge in (first, first + span(length))]
-    addresses = [address for edge in edges for address in (edge - 1, edge) if 0 <= address < 2**32]
+    return blocks, [None, *(address for edge in edges for address in (edge - 1, edge) if 0 <= address < 2**32)]
+
+
+def around(address, blocks):
+    return [(first, length) for first, length in blocks if address is not None and 0 <= address - first < span(length)]
+
 
+@pytest.mark.parametrize("match", [BlockIndex.match_addresses, BlockIndex.match_rows])
+def test_all_blocks_around_an_address_are_found(spark, match, either_join_path):
+    blocks, addresses = blocks_and_their_edges()
     index = BlockIndex(spark.createDataFrame(blocks, BLOCK_SCHEMA))
-    result = match(index, spark.createDataFrame([(address,) for address in [None, *addresses]], "address long"))
+    result = match(index, spark.createDataFrame(zip(addresses), "address long"))
+    assert_same_rows(result, [(address, *block) for address in addresses for block in around(address, blocks)])
+
+
+def test_the_narrowest_block_around_an_address_is_attached(spark, either_join_path):
+    blocks, addresses = blocks_and_their_edges()
+    blocks = {(first, length) for first, length in blocks if length > 3}
+    index = NarrowestBlockIndex(spark.createDataFrame(blocks, BLOCK_SCHEMA))
+    result = index.attach(spark.createDataFrame(zip(addresses), "address long"), "block")
     assert_same_rows(
-        result,
-        [(it, first, length) for it in addresses for first, length in blocks if first <= it < first + span(length)],
+        result.select("address", "block.first_address", "block.network_size"),
+        [(address, *max(around(address, blocks), default=(None, None))) for address in addresses],
     )
 
 
 def test_rows_are_not_shuffled_when_the_index_is_small(spark):
-    index = BlockIndex(spark.createDataFrame([(0, 0), (256, 24)], BLOCK_SCHEMA))
-    plan = plan_of(index.match_rows(spark.range(10**6).toDF("address")))
-    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    blocks, rows = spark.createDataFrame([(0, 0), (256, 24)], BLOCK_SCHEMA), spark.range(10**6).toDF("address")
+    for result in (BlockIndex(blocks).match_rows(rows), NarrowestBlockIndex(blocks).attach(rows, "block")):
+        assert "BroadcastHashJoin" in plan_of(result) and "hashpartitioning" not in plan_of(result)
 
 
 @pytest.mark.parametrize("lengths", [range(33), [24], []])

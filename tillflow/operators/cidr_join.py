@@ -7,38 +7,37 @@ A block is filed under the cells that it touches, and an address looks only into
 - an address yields two join keys, however many prefix lengths are in use;
 - a cell lists at most 141 distinct networks, so few candidates fail the final comparison;
 - a cell spans at most 2^18 addresses, so not even ``0.0.0.0/0`` gathers the addresses in one task.
+
+Blocks come with the columns ``first_address``, without host bits, and ``network_size``. Their other columns
+are passed on to the matches. The rows to be matched have the column ``address``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.joins import Lookup
 
-# How many low address bits a cell of each grid spans, and the narrowest block on the coarse grid.
-_COARSE_BITS = 18
-_FINE_BITS = 6
+# A cell is 64 times as wide as the narrowest block of its grid: a /32 on the fine one, a /20 on the coarse.
 _LONGEST_COARSE_PREFIX = 20
+_SLOT_BITS = 6
+_FINE_BITS = _SLOT_BITS
+_COARSE_BITS = _SLOT_BITS + 32 - _LONGEST_COARSE_PREFIX
 
 _CELL = "_cell"
+_BITS_OF_GRID = f"IF(network_size <= {_LONGEST_COARSE_PREFIX}, {_COARSE_BITS}, {_FINE_BITS})"
 _LAST_ADDRESS = "first_address + shiftleft(1L, 32 - network_size) - 1"
 
 
 class BlockIndex:
-    """Blocks prepared for any number of containment joins.
-
-    ``blocks`` has the columns ``first_address``, without host bits, and ``network_size``. Any other
-    columns are passed on to the matches.
-    """
+    """Blocks prepared for finding all of them that contain an address."""
 
     def __init__(self, blocks: DataFrame):
-        bits = f"IF(network_size <= {_LONGEST_COARSE_PREFIX}, {_COARSE_BITS}, {_FINE_BITS})"
-        cells = f"explode(sequence({_cell('first_address', bits)}, {_cell(_LAST_ADDRESS, bits)})) AS {_CELL}"
-        self._cells = Lookup(blocks.selectExpr("*", cells), [_CELL])
+        self._cells = Lookup(_filed_under_cells(blocks), [_CELL])
 
     def match_addresses(self, addresses: DataFrame) -> DataFrame:
-        """One row per input row and block containing its ``address``; for few rows per address."""
+        """One row per input row and block that contains its address; for input with few rows per address."""
         cells = f"explode(array({_cell('address', _COARSE_BITS)}, {_cell('address', _FINE_BITS)})) AS {_CELL}"
         probes = addresses.where("address IS NOT NULL").selectExpr("*", cells)
         contained = F.expr(f"first_address <= address AND address <= {_LAST_ADDRESS}")
@@ -52,10 +51,57 @@ class BlockIndex:
         """
         if self._cells.is_broadcast:
             return self.match_addresses(rows)
-        matches = self.match_addresses(rows.select("address").distinct())
-        return Lookup(matches, ["address"]).join(rows)
+        return Lookup(self.match_addresses(rows.select("address").distinct()), ["address"]).join(rows)
+
+
+class NarrowestBlockIndex:
+    """Blocks, at most one per network, prepared for finding the narrowest one that contains an address.
+
+    A cell has 64 slots, each the size of its grid's narrowest block. Every block keeps a bit for each slot
+    that it covers and no narrower block does, so that an address matches at most one block per grid.
+    """
+
+    def __init__(self, blocks: DataFrame):
+        first, last = _slot("first_address", _BITS_OF_GRID), _slot(_LAST_ADDRESS, _BITS_OF_GRID)
+        covering = _filed_under_cells(blocks).select(
+            _CELL,
+            F.struct(*blocks.columns).alias("_block"),
+            F.expr(f"shiftleft(-1L, {first}) & shiftrightunsigned(-1L, 63 - {last}) AS _slots"),
+        )
+        narrower = Window.partitionBy(_CELL).orderBy(F.desc("_block.network_size"))
+        taken = F.bit_or("_slots").over(narrower.rowsBetween(Window.unboundedPreceding, -1))
+        owning = covering.withColumn("taken", taken).withColumn("_slots", F.expr("_slots & ~coalesce(taken, 0)"))
+        self._cells = Lookup(owning.where("_slots <> 0").drop("taken"), [_CELL])
+
+    def attach(self, rows: DataFrame, name: str) -> DataFrame:
+        """Every row exactly once, with its block as the struct ``name``, which is null if it has none.
+
+        Rows are not shuffled if the index can be broadcast, and only once otherwise.
+        """
+        if self._cells.is_broadcast:
+            return self._look_up(rows, name)
+        return Lookup(self._look_up(rows.select("address").distinct(), name), ["address"]).join(rows, "left")
+
+    def _look_up(self, rows: DataFrame, name: str) -> DataFrame:
+        rows = rows.withColumn(name, F.lit(None))
+        for bits in (_FINE_BITS, _COARSE_BITS):
+            probes = rows.withColumn(_CELL, F.expr(_cell("address", bits)))
+            owned = F.expr(f"getbit(_slots, {_slot('address', bits)}) = 1")
+            found = self._cells.join(probes, "left", owned, skewed=False)
+            rows = found.withColumn(name, F.coalesce(name, "_block")).drop(_CELL, "_block", "_slots")
+        return rows
+
+
+def _filed_under_cells(blocks: DataFrame) -> DataFrame:
+    first, last = _cell("first_address", _BITS_OF_GRID), _cell(_LAST_ADDRESS, _BITS_OF_GRID)
+    return blocks.selectExpr("*", f"explode(sequence({first}, {last})) AS {_CELL}")
 
 
 def _cell(address: str, bits: int | str) -> str:
     """SQL for an address without its low ``bits``, behind a leading one that keeps the two grids apart."""
     return f"shiftright({address} + shiftleft(1L, 32), {bits})"
+
+
+def _slot(address: str, bits: int | str) -> str:
+    """SQL for which sixty-fourth of its cell an address lies in."""
+    return f"int(shiftright({address}, {bits} - {_SLOT_BITS}) & 63)"

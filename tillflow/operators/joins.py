@@ -87,6 +87,9 @@ def _bytes_of(value: str, data_type: DataType) -> str:
     """SQL for the memory that a value takes up in a row."""
     if isinstance(data_type, StructType):
         return " + ".join(["16", *[_bytes_of(f"{value}.`{it.name}`", it.dataType) for it in data_type]])
-    if isinstance(data_type, (StringType, BinaryType, ArrayType, MapType)):
+    if isinstance(data_type, ArrayType):
+        element = _bytes_of("element", data_type.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, element) -> total + {element}), 8)"
+    if isinstance(data_type, (StringType, BinaryType, MapType)):
         return f"12 + coalesce(octet_length(string({value})), 0)"
     return "8"

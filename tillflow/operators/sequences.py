@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import ColumnOrName
@@ -35,20 +35,25 @@ def with_previous(
     Keys that are known to fit into a task need no ``slices``. With slices, ``keys`` and ``order`` together
     must identify a row.
     """
-    previous, in_key = F.lag(F.struct(*order)), Window.partitionBy(*keys).orderBy(*order)
+
+    def previous(window: WindowSpec) -> Column:
+        # Lagging a whole struct would build it before the shuffle and so send its columns twice.
+        return F.when(~_is_first(window), F.struct(*[F.lag(name).over(window).alias(name) for name in order]))
+
+    in_key = Window.partitionBy(*keys).orderBy(*order)
     if slices is None:
-        return rows.withColumn("previous", previous.over(in_key))
+        return rows.withColumn("previous", previous(in_key))
 
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     sliced = rows.withColumn(_SLICE, slices).withColumns(
         {
-            "previous": previous.over(in_slice),
-            _IS_FIRST: F.lag(F.lit(False), default=True).over(in_slice),
+            "previous": previous(in_slice),
+            _IS_FIRST: _is_first(in_slice),
             _IS_LAST: F.lead(F.lit(False), default=True).over(in_slice),
         }
     )
     ends = sliced.where(F.col(_IS_FIRST) | F.col(_IS_LAST))
-    first_rows = ends.withColumn("previous", previous.over(in_key)).where(_IS_FIRST)
+    first_rows = ends.withColumn("previous", previous(in_key)).where(_IS_FIRST)
     return sliced.where(~F.col(_IS_FIRST)).unionByName(first_rows).drop(_SLICE, _IS_FIRST, _IS_LAST)
 
 
@@ -120,22 +125,21 @@ def with_run_number(
     Rows are ordered by ``order`` and then ``label``. Null labels equal each other, and a label that returns
     later starts a new run. Keys that are known to fit into a task need no ``slices``.
     """
-    # Wrapping the label tells a null label from the lack of a previous row.
-    wrapped, run_number = F.struct(label), F.col("run_number")
+    run_number = F.col("run_number")
     if slices is None:
         in_key = Window.partitionBy(*keys).orderBy(*order, label)
-        starts = rows.withColumn("run_number", ~wrapped.eqNullSafe(F.lag(wrapped).over(in_key)))
+        starts = rows.withColumn("run_number", ~_continues(label, label, in_key))
         return starts.withColumn("run_number", F.count_if(run_number).over(in_key))
 
     sliced_keys = [_SLICE, *keys]
     numbered = materialize(with_run_number(rows.withColumn(_SLICE, slices), sliced_keys, order, label, None))
     summaries = numbered.groupBy(*sliced_keys).agg(
         F.max(run_number).alias("runs"),
-        F.min_by(wrapped, run_number).alias("first"),
-        F.max_by(wrapped, run_number).alias("last"),
+        F.min_by(label, run_number).alias("first_label"),
+        F.max_by(label, run_number).alias("last_label"),
     )
     in_order = Window.partitionBy(*keys).orderBy(_SLICE)
-    continued = F.col("first").eqNullSafe(F.lag("last").over(in_order)).cast("int")
+    continued = _continues("first_label", "last_label", in_order).cast("int")
     offsets = summaries.withColumn("new_runs", F.col("runs") - continued).select(
         *sliced_keys, (F.sum("new_runs").over(in_order) - F.col("runs")).alias("_offset")
     )
@@ -158,3 +162,12 @@ def with_session(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataF
             "session_start": F.max("session_start").over(in_order),
         }
     )
+
+
+def _is_first(window: WindowSpec) -> Column:
+    return F.lag(F.lit(False), default=True).over(window)
+
+
+def _continues(name: str, previous_name: str, window: WindowSpec) -> Column:
+    """Whether there is a row before, and its ``previous_name`` equals this row's ``name``, null included."""
+    return ~_is_first(window) & F.col(name).eqNullSafe(F.lag(previous_name).over(window))

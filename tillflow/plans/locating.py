@@ -9,12 +9,11 @@ from tillflow import schemas
 from tillflow.functions.aggregates import sum_or_zero
 from tillflow.functions.money import merged_totals
 from tillflow.functions.text import is_filled
-from tillflow.operators.cidr_join import BlockIndex
+from tillflow.operators.cidr_join import BlockIndex, NarrowestBlockIndex
 from tillflow.operators.evaluation import materialize
-from tillflow.operators.joins import Lookup
 from tillflow.operators.ranking import top_k_per_group
 from tillflow.plans.geo_views import block_entries, named_places, placed_blocks, usable_blocks, valid_blocks
-from tillflow.plans.purchase_views import addressed, all_client_totals, client_totals
+from tillflow.plans.purchase_views import addressed, all_client_totals, client_totals, with_address
 from tillflow.sources.files import parse_release_lines
 from tillflow.sources.tables import Tables
 from tillflow.workspace import Workspace
@@ -56,32 +55,29 @@ def price_by_block(purchases: DataFrame, networks: DataFrame) -> DataFrame:
     return once_per_block.select("country_name", "money_spent")
 
 
-def most_specific_places(clients: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
-    """For each ``client_ip`` with its ``address``, the place of the narrowest block of a named country around it.
+def primary_place_index(blocks: DataFrame, locations: DataFrame) -> NarrowestBlockIndex:
+    """An index of each address's primary place: that of the narrowest block of a named country around it.
 
-    Ties go to the smallest ``geoname_id``. Clients that no such block contains give no row.
+    Ties go to the smallest ``geoname_id``.
     """
     places = usable_blocks(placed_blocks(blocks, locations)).select("first_address", *_PLACE_COLUMNS)
-    preference = [F.desc("network_size"), F.asc("geoname_id")]
-    one_per_network = top_k_per_group(places, ["first_address", "network_size"], preference, 1).drop("rank")
-    candidates = BlockIndex(one_per_network).match_addresses(clients)
-    return top_k_per_group(candidates, ["client_ip"], preference, 1).select("client_ip", *_PLACE_COLUMNS)
+    one_per_network = top_k_per_group(places, ["first_address", "network_size"], ["geoname_id"], 1)
+    return NarrowestBlockIndex(one_per_network.drop("rank"))
 
 
 def locate_purchases(purchases: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
-    """Every purchase exactly once, with its client's most specific place, which is null if it has none."""
-    places = most_specific_places(addressed(purchases.select("client_ip").distinct()), blocks, locations)
-    return Lookup(places, ["client_ip"]).join(purchases, "left")
+    """Every purchase exactly once, with its primary place, which is null if it has none."""
+    located = primary_place_index(blocks, locations).attach(with_address(purchases), "place")
+    return located.select(*purchases.columns, *[f"place.{name}" for name in _PLACE_COLUMNS])
 
 
 def spend_by_primary_country(purchases: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
-    """Purchases and spend by the country of their most specific place, with null for the unlocated ones.
+    """Purchases and spend by the country of their primary place, with null for the unlocated ones.
 
     Unlike the country report, this counts every purchase exactly once, so it adds up to the shop's total.
     """
-    clients = materialize(all_client_totals(purchases))
-    located = clients.join(most_specific_places(clients, blocks, locations), "client_ip", "left")
-    return located.groupBy("country_name").agg(*merged_totals())
+    located = primary_place_index(blocks, locations).attach(materialize(all_client_totals(purchases)), "place")
+    return located.groupBy("place.country_name").agg(*merged_totals())
 
 
 def geo_release_moves(
@@ -91,12 +87,12 @@ def geo_release_moves(
 
     A null country stands for unlocated. Moves that cancel out in the country totals still show here.
     """
-    moved = clients = materialize(client_totals(purchases))
+    clients = client_totals(purchases)
     for name, blocks in (("old_country", old_blocks), ("new_country", new_blocks)):
-        places = most_specific_places(clients, blocks, locations)
-        moved = moved.join(places.select("client_ip", F.col("country_name").alias(name)), "client_ip", "left")
+        located = primary_place_index(blocks, locations).attach(materialize(clients), name)
+        clients = located.withColumn(name, F.col(f"{name}.country_name"))
     return (
-        moved.where(~F.col("old_country").eqNullSafe(F.col("new_country")))
+        clients.where(~F.col("old_country").eqNullSafe(F.col("new_country")))
         .groupBy("old_country", "new_country")
         .agg(F.count("*").alias("clients"), *merged_totals())
     )
