@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.support import assert_same_rows
-from tillflow.workspace import SHARED_FOLDER_SETTING, Workspace, shared_folder
+from tillflow.workspace import DATABASE_SETTING, SHARED_FOLDER_SETTING, Workspace, shared_folder
 
 
 def session_on(master, settings):
@@ -42,3 +42,15 @@ def test_replacing_a_table_drops_its_old_rows_and_columns(spark, workspace):
     stored = reopened.replace_table("numbers", spark.range(2).toDF("number"), "orc")
     assert all(file.endswith(".orc") for file in stored.inputFiles())
     assert_same_rows(spark.sql(f"SELECT number FROM {workspace.database}.numbers"), [(0,), (1,)])
+
+
+def test_a_shared_database_follows_the_latest_folder_and_owns_no_files(spark, tmp_path, configure):
+    configure(DATABASE_SETTING, "shared_by_two")
+    folders = [tmp_path / "one" / "numbers", tmp_path / "two" / "numbers"]
+    for size, folder in enumerate(folders, start=1):
+        spark.range(size).write.parquet(str(folder))
+        schema = spark.read.parquet(str(folder)).schema
+        Workspace(spark, str(folder.parent)).declare_table("numbers", str(folder), schema)
+        assert spark.table("shared_by_two.numbers").count() == size
+    spark.sql("DROP DATABASE shared_by_two CASCADE")
+    assert all(list(folder.glob("part-*")) for folder in folders)

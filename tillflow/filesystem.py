@@ -7,7 +7,7 @@ import re
 from pyspark.sql import SparkSession
 
 # What Spark leaves in an output folder: data files, partition folders, and its own hidden files.
-_OUTPUT_ENTRY = re.compile(r"part-|\w+=|[._]")
+_OUTPUT_ENTRY = re.compile(r"part-|\w+=|_|\.spark-staging|\..*\.crc$")
 
 
 def _java_class(spark: SparkSession, name: str):

@@ -21,6 +21,7 @@ from tillflow.operators.ranking import top_k, top_k_per_group
 from tillflow.plans.purchase_views import of_products, with_date
 from tillflow.sources.tables import Tables
 
+# Unless told otherwise, the jobs learn from the days before this one.
 TRAIN_UNTIL = date(2020, 3, 13)
 
 # Log prices are counted in steps of half a percent, which bounds the state of a median.

@@ -57,11 +57,11 @@ class Distribution:
         fraction = F.try_divide(F.col("_value") / 2 - F.col("low") / 2, F.col("high") / 2 - F.col("low") / 2)
         part = F.coalesce(F.when(too_large, F.floor(fraction * _SPLIT_FACTOR)), F.col("_value"))
         while True:
-            lookup = Lookup(ranges, [*self._keys, "_bucket"])
+            lookup = Lookup(ranges, [*self._keys, "_bucket"], to_split=F.count_if(too_large))
             inside = lookup.join(self._values, condition=F.col("_value").between(F.col("low"), F.col("high")))
             parts = inside.groupBy(*self._keys, *_SEARCH_COLUMNS, part.alias("_part"))
             ranges = self._holding_position(parts.agg(*_bucket_summary()))
-            if lookup.table.where(too_large).isEmpty():
+            if not lookup.summary["to_split"]:
                 break
         found = [F.max(F.when(F.col("_target") == name, F.col("low"))).alias(name) for name in positions]
         return ranges.groupBy(*self._keys, "group_size").agg(*found)

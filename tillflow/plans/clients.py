@@ -38,7 +38,10 @@ def time_span(first: str = "first_time", last: str = "last_time") -> list[Column
 
 
 def client_sessions(purchases: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """One row per shopping visit. A pause of more than ``gap`` ends a visit; nothing else does."""
+    """One row per shopping visit. A pause of more than ``gap`` ends a visit; nothing else does.
+
+    However much a client buys, it brings only one row per time slot and category to the task that chains them.
+    """
     pieces = with_session(visit_pieces(purchases, gap, "product_category"), ["client_ip"], gap)
     count, money = merged_totals()
     categories = F.count_distinct(empty_to_null("product_category")).alias("categories")

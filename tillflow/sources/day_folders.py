@@ -12,6 +12,7 @@ from tillflow import filesystem, schemas
 from tillflow.functions.csv_records import csv_options
 from tillflow.functions.times import event_date
 from tillflow.operators.days import Day, days_of
+from tillflow.workspace import drop_external_table
 
 UNDATED_FOLDER = "undated"
 
@@ -50,12 +51,8 @@ class DayFolderTable:
         return self
 
     def drop(self) -> None:
-        """Remove the table from the catalog. Refuses a table of that name whose files would go with it."""
-        if not self.spark.catalog.tableExists(self.name):
-            return
-        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise ValueError(f"{self.name} exists and is not an external table")
-        self.spark.sql(f"DROP TABLE {self.name}")
+        """Remove the table from the catalog, leaving its files."""
+        drop_external_table(self.spark, self.name)
 
     def register(self, days: Sequence[Day]) -> None:
         """Bind each day to its folder. Days that are registered already stay as they are."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillflow import filesystem
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.workspace import Workspace
 
@@ -40,7 +41,7 @@ class LiveTable:
 def start(writer: DataStreamWriter, workspace: Workspace, name: str, every: str | None) -> StreamingQuery:
     """Start the job ``name``: a micro-batch ``every`` interval, or until the present input is used up."""
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", workspace.path(f"checkpoints/{name}")).start()
+    return triggered.option("checkpointLocation", _checkpoint(workspace, name)).start()
 
 
 def serve(
@@ -55,6 +56,8 @@ def serve(
 ) -> LiveTable:
     """Hand each micro-batch of ``updates`` to ``apply``, which by default upserts it into the table ``name``."""
     table = KeyedTable(workspace.spark, workspace.path(name), schema or updates.schema, keys)
+    if table.applied_batches() and not filesystem.glob(workspace.spark, _checkpoint(workspace, name)):
+        raise FileNotFoundError(f"{table.path} has lost its checkpoint, so new batches would pass for replays")
 
     def handle(rows: DataFrame, batch: int) -> None:
         if table.has_applied(batch):
@@ -65,3 +68,7 @@ def serve(
 
     writer = updates.writeStream.outputMode(output_mode).foreachBatch(handle)
     return LiveTable(start(writer, workspace, name, every), table)
+
+
+def _checkpoint(workspace: Workspace, name: str) -> str:
+    return workspace.path(f"checkpoints/{name}")

@@ -31,6 +31,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def drop_external_table(spark: SparkSession, table: str) -> None:
+    """Remove a table from the catalog, if it is there. Refuses a table whose files would go with it."""
+    if not spark.catalog.tableExists(table):
+        return
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} exists and is not an external table")
+    spark.sql(f"DROP TABLE {table}")
+
+
 class Workspace:
     """A job's output folder, and the catalog database that names the tables in it.
 
@@ -56,20 +65,20 @@ class Workspace:
 
     def table_name(self, name: str) -> str:
         """The catalog name of the table ``name``; the database is created on first use."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{root}}", root=self.root)
+        # The database has a folder of its own, so that dropping it can't take the outputs along.
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{path}}", path=self.path("_database"))
         return f"{self.database}.{name}"
 
     def replace_table(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Recreate the table ``name`` from ``rows`` and return a scan of it."""
-        table = self.table_name(name)
-        rows.write.saveAsTable(table, format=file_format, mode="overwrite", path=self.replaceable_path(name))
+        table, path = self.table_name(name), self.replaceable_path(name)
+        drop_external_table(self.spark, table)
+        rows.write.saveAsTable(table, format=file_format, mode="overwrite", path=path)
         return self.spark.table(table)
 
     def declare_table(self, name: str, path: str, schema: StructType) -> DataFrame:
         """Make the Parquet files that now lie at ``path`` the table ``name``, and return a scan of it."""
         table = self.table_name(name)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet LOCATION {{path}}", path=path
-        )
-        self.spark.catalog.refreshTable(table)
+        drop_external_table(self.spark, table)
+        self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {{path}}", path=path)
         return self.spark.table(table)
