@@ -114,3 +114,10 @@ def test_strict_validation_fails_on_malformed_text_but_not_on_null(spark, parse,
     assert len(parse(table(spark, name, [row(None)]), strict=True).collect()) == 1
     with pytest.raises(SparkRuntimeException, match="malformed IPv4"):
         parse(table(spark, name, [row("256.18.1.0")]), strict=True).count()
+
+
+def test_null_place_ids_never_join_and_narrower_id_types_do(spark):
+    blocks = spark.createDataFrame([("1.0.0.0/8", None), ("1.0.0.0/8", 1)], "network string, geoname_id int")
+    locations = table(spark, "geo_locations", [location(None, "Nowhere"), location(1, "Arden")])
+    purchases = table(spark, "purchases", [purchase(ip="1.2.3.4")])
+    assert rows_of(reports.top_spending_countries(purchases, blocks, locations)) == [("Arden", 10.0)]

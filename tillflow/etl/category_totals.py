@@ -43,7 +43,7 @@ class CategoryTotals:
             self._merge(day_batch(day), pending.where(on_days([day])).drop("purchase_date"))
 
     def _merge(self, batch: BatchId, sums: DataFrame) -> None:
-        # A day's sales touch most of the catalogue, so a new snapshot is cheaper than a list of changes.
+        # The totals are only as large as the catalogue and must be read anyway, so they are written whole.
         merged = (
             self.table.read()
             .unionByName(sums)

@@ -16,7 +16,7 @@ from tillflow.functions.times import local_hour, zone_names, zoned_time
 from tillflow.operators.cidr_join import BlockIndex
 from tillflow.operators.evaluation import with_parsed
 from tillflow.operators.ranking import top_k_per_group
-from tillflow.plans.geo_views import block_entries, country_index, named_places
+from tillflow.plans.geo_views import block_entries, country_index, join_places, named_places
 from tillflow.plans.purchase_views import addressed, client_totals, dated
 from tillflow.plans.reports import best_selling_first
 from tillflow.sources.files import parse_release_lines
@@ -57,15 +57,13 @@ def proxy_and_foreign_spend(purchases: DataFrame, blocks: DataFrame, locations:
     These come through anonymous proxies, satellite providers, or blocks registered in another country.
     The three parts may overlap.
     """
-    registries = named_places(locations).select(
-        F.col("geoname_id").alias("registered_country_geoname_id"), F.col("country_name").alias("registered_in")
-    )
+    registries = named_places(locations).select("geoname_id", F.col("country_name").alias("registered_in"))
     doubts = {
         "proxy": F.col("is_anonymous_proxy"),
         "satellite": F.col("is_satellite_provider"),
         "foreign": F.col("registered_in") != F.col("country_name"),
     }
-    registered = blocks.join(registries, "registered_country_geoname_id", "left")
+    registered = join_places(blocks, registries, "registered_country_geoname_id", "left")
     index = country_index(registered, locations, *[flag.alias(name) for name, flag in doubts.items()])
     money = F.col("money_spent") * F.col("block_rows")
     return (

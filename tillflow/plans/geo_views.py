@@ -14,6 +14,7 @@ from tillflow.functions.columns import ColumnOrName
 from tillflow.functions.text import is_filled
 from tillflow.operators.cidr_join import BlockIndex
 from tillflow.operators.evaluation import with_parsed
+from tillflow.operators.joins import Lookup
 
 
 def named_places(locations: DataFrame) -> DataFrame:
@@ -21,9 +22,16 @@ def named_places(locations: DataFrame) -> DataFrame:
     return locations.where(is_filled("country_name"))
 
 
+def join_places(blocks: DataFrame, places: DataFrame, id_column: str = "geoname_id", how: str = "inner") -> DataFrame:
+    """The blocks with the place that their ``id_column`` names. One place may have most of the blocks."""
+    place_id = F.col(id_column).cast("long")
+    known = places.where("geoname_id IS NOT NULL").withColumnRenamed("geoname_id", id_column)
+    return Lookup(known.withColumn(id_column, place_id), [id_column]).join(blocks.withColumn(id_column, place_id), how)
+
+
 def placed_blocks(blocks: DataFrame, locations: DataFrame, keep_unnamed: bool = False) -> DataFrame:
     """The blocks with the columns of their place, which must name a country unless ``keep_unnamed``."""
-    return blocks.join(locations if keep_unnamed else named_places(locations), "geoname_id")
+    return join_places(blocks, locations if keep_unnamed else named_places(locations))
 
 
 def with_network(blocks: DataFrame, strict: bool = False) -> DataFrame:
@@ -33,7 +41,7 @@ def with_network(blocks: DataFrame, strict: bool = False) -> DataFrame:
 
 def valid_blocks(blocks: DataFrame) -> DataFrame:
     """The blocks with a well-formed ``network``, with its ``address`` and ``network_size``."""
-    return with_network(blocks).where(F.col("network_size").isNotNull())
+    return with_network(blocks).where("network_size IS NOT NULL")
 
 
 def usable_blocks(blocks: DataFrame) -> DataFrame:

@@ -12,7 +12,14 @@ from tillflow.functions.text import is_filled
 from tillflow.operators.cidr_join import BlockIndex, NarrowestBlockIndex
 from tillflow.operators.evaluation import materialize
 from tillflow.operators.ranking import top_k_per_group
-from tillflow.plans.geo_views import block_entries, named_places, placed_blocks, usable_blocks, valid_blocks
+from tillflow.plans.geo_views import (
+    block_entries,
+    join_places,
+    named_places,
+    placed_blocks,
+    usable_blocks,
+    valid_blocks,
+)
 from tillflow.plans.purchase_views import addressed, all_client_totals, client_totals, with_address
 from tillflow.sources.files import parse_release_lines
 from tillflow.sources.tables import Tables
@@ -106,12 +113,8 @@ def reconcile_located_spend(purchases: DataFrame, blocks: DataFrame, locations:
     is what the report makes of its price.
     """
     countries = named_places(locations).select("geoname_id", "country_name")
-    entries = (
-        usable_blocks(blocks.where(F.col("geoname_id").isNotNull()))
-        .join(countries, "geoname_id", "left")
-        .groupBy("first_address", "network_size")
-        .agg(F.count("country_name").alias("hits"))
-    )
+    placed = join_places(blocks.where("geoname_id IS NOT NULL"), countries, how="left")
+    entries = usable_blocks(placed).groupBy("first_address", "network_size").agg(F.count("country_name").alias("hits"))
     clients = all_client_totals(purchases)
     with_hits = (
         clients.unionByName(BlockIndex(entries).match_addresses(clients), allowMissingColumns=True)
