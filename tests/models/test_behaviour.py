@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, block, purchase, rows_of, scale_dir, table
+from tests.support import assert_matches_sql, assert_same_rows, block, purchase, rows_of, scale_dir, table
 from tillflow.functions.times import event_date
 from tillflow.models.demand import forecast_hourly_demand
 from tillflow.models.imputation import predict_missing_category, predict_missing_price
@@ -18,6 +18,7 @@ from tillflow.models.returning import predict_returning_clients
 from tillflow.models.segments import segment_clients
 from tillflow.models.suspicion import score_suspicious_clients
 from tillflow.sources.tables import Tables
+from tillflow.specs import with_definitions
 
 CUTOFF = date(2020, 3, 12)
 
@@ -90,6 +91,30 @@ def test_client_lists_are_full_and_hold_nothing_bought(spark, data_dir, sales):
         assert len(lists[client]) == len(fresh) == min(10, len(catalogue) - len(own))
 
 
+def test_client_lists_equal_scoring_every_product_for_every_client(spark):
+    query = """
+        WITH
+        bought AS (SELECT DISTINCT client_ip, product_name FROM sales WHERE client_ip <> '' AND product_name <> ''),
+        shares AS (SELECT product_name, count(*) / sum(count(*)) OVER () AS share FROM bought GROUP BY product_name),
+        links AS (
+            SELECT source, target, count(*) AS weight, sum(count(*)) OVER (PARTITION BY source) AS leaving
+            FROM steps GROUP BY source, target QUALIFY weight >= 2 AND weight * 50 >= leaving
+        ),
+        pulls AS (
+            SELECT client_ip, target AS product_name, sum(weight / (leaving + 20)) AS pull
+            FROM bought JOIN links ON source = bought.product_name GROUP BY client_ip, target
+        )
+        SELECT client_ip, 0.9 * share + 0.1 * coalesce(pull, 0) / products AS score
+        FROM (SELECT * FROM (SELECT client_ip, count(*) AS products FROM bought GROUP BY ALL), shares)
+        ANTI JOIN bought USING (client_ip, product_name)
+        LEFT JOIN pulls USING (client_ip, product_name)
+        QUALIFY row_number() OVER (PARTITION BY client_ip ORDER BY score DESC) <= 10
+    """
+    data_dir = scale_dir("sf0.001")
+    scores = recommend_for_clients(Tables(spark, data_dir).purchases).select("client_ip", "score")
+    assert_matches_sql(scores, data_dir, with_definitions(query))
+
+
 def test_what_follows_a_clients_own_product_beats_a_best_seller(spark, either_join_path):
     rows = [purchase(name, time=at(minute), ip=f"camper {it}") for it in range(10) for minute, name in enumerate("TP")]
     rows += [purchase(name, ip=f"buyer of {name} {it}") for name in "ABCDEFGH" for it in range(12)]

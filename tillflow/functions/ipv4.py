@@ -18,7 +18,7 @@ from tillflow.functions.text import matches
 BITS = 32
 ADDRESS_COUNT = 1 << BITS
 
-_OCTET_PATTERN = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_OCTET_PATTERN = r"(?:[01]?[0-9][0-9]?|2[0-4][0-9]|25[0-5])"
 ADDRESS_PATTERN = r"\.".join([_OCTET_PATTERN] * 4)
 LENGTH_PATTERN = r"/(?:3[0-2]|[0-2]?[0-9])"
 NETWORK_PATTERN = ADDRESS_PATTERN + LENGTH_PATTERN

@@ -13,13 +13,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import ColumnOrName, column
-from tillflow.functions.text import empty_to_null, matches
 
 # An ISO 8601 local time with milliseconds, and the zone offsets that may follow it.
 TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}"
 OFFSET_PATTERN = r"Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
 _ZONED_TIME_PATTERN = f"{TIME_PATTERN}(?:{OFFSET_PATTERN})"
-_NOT_YEAR_ZERO = "(?!0000)"
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -37,7 +35,7 @@ def event_time(text: ColumnOrName) -> Column:
 
     Later matches are not tried.
     """
-    return _leftmost_time(text).try_cast("timestamp_ntz")
+    return _parse(F.regexp_extract(text, TIME_PATTERN, 0), "timestamp_ntz")
 
 
 def event_date(text: ColumnOrName) -> Column:
@@ -47,12 +45,12 @@ def event_date(text: ColumnOrName) -> Column:
 
 def zoned_time(text: ColumnOrName) -> Column:
     """The instant that the text states, if it is a real time with a zone offset and nothing else."""
-    return F.when(matches(text, _NOT_YEAR_ZERO + _ZONED_TIME_PATTERN), column(text).try_cast("timestamp_ltz"))
+    return _parse(F.regexp_extract(text, rf"\A{_ZONED_TIME_PATTERN}\z", 0), "timestamp_ltz")
 
 
 def event_instant(text: ColumnOrName) -> Column:
     """The instant of the text's event time under the offset right after it; null without an offset."""
-    return _leftmost_time(text, followed_by=OFFSET_PATTERN).try_cast("timestamp_ltz")
+    return _parse(F.regexp_extract(text, f"({_ZONED_TIME_PATTERN})|{TIME_PATTERN}", 1), "timestamp_ltz")
 
 
 def local_hour(instant: ColumnOrName, zone: ColumnOrName) -> Column:
@@ -90,7 +88,7 @@ def zone_names(spark: SparkSession) -> list[str]:
     return sorted(name for name in (*listed, *_UNLISTED_ZONES) if not name.startswith("SystemV/"))
 
 
-def _leftmost_time(text: ColumnOrName, followed_by: str = "") -> Column:
-    """The 23 characters of the leftmost time and what must follow them; null if either is lacking."""
-    pattern = f"(?={TIME_PATTERN})({_NOT_YEAR_ZERO}.{{23}}(?:{followed_by}))?"
-    return empty_to_null(F.regexp_extract(text, pattern, 1))
+def _parse(match: Column, data_type: str) -> Column:
+    # An empty match and the year 0000, which Spark would accept, both sort below the first real year.
+    first_year = F.lit("0001")
+    return F.nullif(F.greatest(match, first_year), first_year).try_cast(data_type)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import level_name
-from tillflow.functions.money import exact_price, is_finite, merged_totals, sales_totals
+from tillflow.functions.money import exact_price, finite_price, is_finite, merged_totals
 from tillflow.functions.text import is_filled
 from tillflow.operators.joins import join_on
 from tillflow.operators.quantiles import Distribution
@@ -61,28 +61,32 @@ def trending_products(purchases: DataFrame, k: int = 10, days_before: int = 3) -
 def category_day_cube(purchases: DataFrame) -> DataFrame:
     """Sales, distinct products and distinct clients by category, by day, by both and overall; all exact.
 
-    The purchases are first reduced to the products and the clients of each category and day. Only those
-    are copied to the four levels, where a cube with two distinct counts would copy every row twelve times.
+    A cube with two distinct counts would copy every purchase twelve times. Here the purchases are reduced to
+    the products and the clients of each category and day, and only those are copied to the three wider levels.
     """
-    keys = CATEGORY_DAY_LEVELS["category_day"]
-    member = ("product_name", "client_ip", "is_client")
+    keys, *wider_levels = CATEGORY_DAY_LEVELS.values()
+    member = ("product_name", "client_ip")
+    is_product = F.grouping("product_name") == 0
     members = (
         with_date(purchases)
-        .groupingSets([[*keys, "product_name"], [*keys, "client_ip"]], *keys, "product_name", "client_ip")
-        .agg((F.grouping("client_ip") == 0).alias("is_client"), *sales_totals())
-    )
-    by_level = members.groupingSets([[*kept, *member] for kept in CATEGORY_DAY_LEVELS.values()], *keys, *member)
-    is_product = ~F.col("is_client")
-    return (
-        by_level.agg(level_name(CATEGORY_DAY_LEVELS), *merged_totals())
-        .groupBy("level", *keys)
+        .groupingSets([[*keys, name] for name in member], *keys, *member)
         .agg(
-            F.sum(F.when(is_product, F.col("purchases"))).alias("purchases"),
-            F.count_if(is_filled("product_name")).alias("products"),
-            F.count_if(is_filled("client_ip")).alias("clients"),
-            F.sum(F.when(is_product, F.col("money_spent"))).alias("money_spent"),
+            F.when(is_product, F.count("*")).alias("purchases"),
+            F.when(is_product, F.sum(finite_price())).alias("money_spent"),
         )
+        .withColumns({"products": is_filled("product_name"), "clients": is_filled("client_ip")})
+    )
+    counted = ("products", "clients")
+    by_level = members.groupingSets([keys, *[[*kept, *member] for kept in wider_levels]], *keys, *member).agg(
+        level_name(CATEGORY_DAY_LEVELS), *merged_totals(), *[F.count_if(name).alias(name) for name in counted]
     )
+    # At the finest level the members are counted already; at the others, each row is one member.
+    distinct = [
+        F.sum(F.when(F.col("level") == "category_day", F.col(name)).otherwise(F.least(name, F.lit(1)))).alias(name)
+        for name in counted
+    ]
+    count, money = merged_totals()
+    return by_level.groupBy("level", *keys).agg(count, *distinct, money)
 
 
 def category_price_stats(purchases: DataFrame) -> DataFrame:
