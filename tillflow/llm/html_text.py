@@ -1,0 +1,245 @@
+"""The main text of web pages, by the distribution of text over blocks of lines.
+
+Stripped of its markup, a page is a list of lines. The article is where text crowds together: the sum of
+line lengths over a sliding window surges as it begins and dives to zero where only markup follows (Chen,
+"General web page text extraction based on the line-block distribution function", 2010).
+
+Pages often come without line breaks, so the lines are made from the markup: one per block of text, and a
+blank one per tag where the layout changes.
+"""
+
+from __future__ import annotations
+
+import html
+import itertools
+import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from enum import IntEnum
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tillflow.llm.batches import with_computed
+
+# HTML elements, by the part that they play in the layout.
+_RAW_TEXT = frozenset("iframe noembed noframes script style textarea title".split())
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_LAYOUT = frozenset("article aside body center div footer form header main nav section".split())
+_PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_ITEMS = frozenset("dd dt li td th tr".split())
+_OTHER_BLOCKS = frozenset(
+    "address br caption details dialog dl fieldset figcaption figure hgroup hr menu ol summary table ul".split()
+)
+_BLOCKS = _LAYOUT | _PROSE | _ITEMS | _OTHER_BLOCKS
+_FURNITURE = frozenset(
+    "aside audio button canvas dialog fieldset footer label menu nav noscript object select svg template video".split()
+)
+
+# Words in a class, id or role that name something other than the article.
+_FURNITURE_WORDS = frozenset(
+    """
+    ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr login
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
+    reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
+    """.split()
+)
+# Classes that begin like this describe an element's state or topic, not its kind.
+_MODIFIER_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
+
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
+      | <(?P<slash>/?) (?P<name>[A-Za-z][^\s/>]*+) (?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+) >?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_RAW_TEXT_ENDS = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for name in _RAW_TEXT}
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits are out of range already, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+
+def extract_main_text(
+    pages: DataFrame, html_col: str = "html", window: int = 3, surge: int = 120, min_share: float = 0.2
+) -> DataFrame:
+    """Add ``text``: the blocks of each page's article in page order, one per line.
+
+    Character references are decoded and white space inside a block becomes one space. Scripts, styles,
+    hidden elements and whatever the markup names as a menu, header, footer, sidebar, notice, advert, form or
+    comment are stripped with the tags. If the page marks an article or a main part, only lines in there count.
+
+    A stretch between two dives is kept if some ``window`` lines of it hold ``surge`` characters and it has
+    ``min_share`` of the text of the largest stretch. The largest is always kept, so a short article is too.
+
+    A null page, or one without main text, gives an empty text. Broken markup is read as far as it goes.
+    """
+
+    def extract(batch: pa.Array) -> list[list[str]]:
+        return [[main_text(page or "", window, surge, min_share) for page in batch.to_pylist()]]
+
+    return with_computed(pages, html_col, extract, "text string")
+
+
+def main_text(page: str, window: int, surge: int, min_share: float) -> str:
+    """The main text of one page."""
+    lines = _PageLines(page).main_lines()
+    stretches = dense_stretches([len(line) for line in lines], window, surge, min_share)
+    return "\n".join(line for stretch in stretches for line in lines[stretch] if line)
+
+
+def dense_stretches(lengths: Sequence[int], window: int, surge: int, min_share: float) -> list[slice]:
+    """The runs of lines that lead from the foot of a surge to the next dive."""
+    sums = [sum(lengths[start : start + window]) for start in range(len(lengths))]
+    dives = [-1, *[line for line, total in enumerate(sums) if total == 0], len(sums)]
+    stretches = [slice(dive + 1, end) for dive, end in itertools.pairwise(dives) if end > dive + 1]
+    sizes = [sum(lengths[stretch]) for stretch in stretches]
+    largest = max(sizes, default=0)
+    return [
+        stretch
+        for stretch, size in zip(stretches, sizes, strict=True)
+        if size == largest or (max(sums[stretch]) >= surge and size >= min_share * largest)
+    ]
+
+
+class _Region(IntEnum):
+    """How plainly the markup says that a line is content."""
+
+    PAGE = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
+@dataclass(frozen=True)
+class _Context:
+    """An open element, and what it and its ancestors mean for the text inside."""
+
+    name: str = ""
+    block: str = ""
+    region: _Region = _Region.PAGE
+    furniture: bool = False
+    in_form: bool = False
+    in_link: bool = False
+
+    def enter(self, name: str, attributes: dict[str, str]) -> _Context:
+        region = _marked_region(name, attributes)
+        return _Context(
+            name=name,
+            block=name if name in _BLOCKS else self.block,
+            region=max(region, self.region),
+            furniture=region != _Region.MAIN and (self.furniture or _is_furniture(name, attributes, self.region)),
+            in_form=self.in_form or name == "form",
+            in_link=self.in_link or (name == "a" and "href" in attributes),
+        )
+
+
+class _PageLines:
+    """A page without its markup and furniture."""
+
+    def __init__(self, page: str):
+        self._lines: list[tuple[str, _Region]] = []
+        self._open = [_Context()]
+        self._open_names: Counter[str] = Counter()
+        self._pieces: list[str] = []
+        self._only_links = True
+        self._tags_since_text: list[bool] = []
+        for text, tag in _tokens(page):
+            self._add_text(text)
+            if tag and tag["slash"]:
+                self._end(tag["name"].lower())
+            elif tag:
+                self._start(tag["name"].lower(), tag["attributes"])
+        self._end_line()
+
+    def main_lines(self) -> list[str]:
+        """All lines, with those outside the most plainly marked region blanked."""
+        best = max((region for text, region in self._lines if text), default=_Region.PAGE)
+        return [text if region == best else "" for text, region in self._lines]
+
+    def _add_text(self, text: str) -> None:
+        context = self._open[-1]
+        if text and not (context.furniture or context.in_form):
+            self._pieces.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)))
+            self._only_links &= context.in_link or not any(map(str.isalnum, self._pieces[-1]))
+
+    def _start(self, name: str, attribute_text: str) -> None:
+        if name in _BLOCKS and name != "br" and self._open[-1].block == "p":
+            self._end("p")
+        if (name in _ITEMS and self._open[-1].block == name) or (name == "a" and self._open[-1].in_link):
+            self._end(name)
+        if name in ("article", "h1", "main") and self._open[-1].in_form:
+            self._unwrap_form()
+        context = self._open[-1].enter(name, _attributes(attribute_text))
+        self._cross(context, self._open[-1])
+        if name not in _VOID and not (attribute_text.endswith("/") and name != "a"):
+            self._open.append(context)
+            self._open_names[name] += 1
+
+    def _end(self, name: str) -> None:
+        if name in _BLOCKS:
+            self._end_line()
+        remaining = self._open_names[name] - 1
+        while 0 <= remaining < self._open_names[name]:
+            self._cross(self._open[-1], self._open[-2])
+            self._open_names[self._open.pop().name] -= 1
+
+    def _unwrap_form(self) -> None:
+        """A form around the article is the frame of the page, not something to fill in."""
+        for depth in itertools.takewhile(lambda at: self._open[at].in_form, reversed(range(len(self._open)))):
+            self._open[depth] = replace(self._open[depth], in_form=False)
+
+    def _cross(self, element: _Context, parent: _Context) -> None:
+        """Pass the start or end of an element. Furniture leaves no gap, so an advert doesn't split an article."""
+        if element.name in _BLOCKS:
+            self._end_line()
+            if not (element.furniture or element.in_form):
+                is_layout = element.name in _LAYOUT and element.region == _Region.PAGE
+                self._tags_since_text.append(is_layout or element.region != parent.region)
+
+    def _end_line(self) -> None:
+        context, text = self._open[-1], " ".join("".join(self._pieces).split())
+        is_menu_item = self._only_links and context.block not in _PROSE
+        self._pieces, self._only_links = [], True
+        if not text or (is_menu_item and context.region != _Region.PAGE):
+            return
+        if any(self._tags_since_text):
+            self._lines += [("", context.region)] * len(self._tags_since_text)
+        self._lines.append(("" if is_menu_item else text, context.region))
+        self._tags_since_text = []
+
+
+def _tokens(page: str) -> Iterator[tuple[str, re.Match | None]]:
+    """Each run of text with the tag that ends it, if any. Comments, scripts and the like are skipped."""
+    position = 0
+    while markup := _MARKUP.search(page, position):
+        text, name, position = page[position : markup.start()], (markup["name"] or "").lower(), markup.end()
+        if name in _RAW_TEXT and not markup["slash"] and not markup["attributes"].endswith("/"):
+            position = _RAW_TEXT_ENDS[name].search(page, position).end()
+        yield text, markup if name and name not in _RAW_TEXT else None
+    yield page[position:], None
+
+
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(text)}
+
+
+def _marked_region(name: str, attributes: dict[str, str]) -> _Region:
+    if name == "article" or attributes.get("itemprop") == "articleBody":
+        return _Region.ARTICLE
+    return _Region.MAIN if "main" in (name, attributes.get("role")) else _Region.PAGE
+
+
+def _is_furniture(name: str, attributes: dict[str, str], region: _Region) -> bool:
+    if name in _FURNITURE or (name == "header" and region == _Region.PAGE):
+        return True
+    if not attributes or name in ("html", "body"):
+        return False
+    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+        return True
+    # The id of a heading repeats its words, which may be any.
+    keys = ("class", "role") if name in _PROSE else ("class", "id", "role")
+    labels = [label for key in keys for label in attributes.get(key, "").split()]
+    kinds = " ".join(label for label in labels if not label.startswith(_MODIFIER_PREFIXES))
+    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", kinds)}
+    return not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and region == _Region.PAGE)
