@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,25 +64,49 @@ def _dealing_sizes(wave_totals: list[float]) -> list[float]:
     return sizes
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, remainder: int = 100_000) -> DataFrame:
     """Every ``node`` with its ``component``, which is one of the nodes connected to it.
 
-    Edges have no direction. The graph is contracted until no edge is left: each node merges into the
-    neighbour that comes first in a fresh pseudo-random order. That removes a constant share of the nodes
-    each time, so even a long chain takes only logarithmically many iterations (Boegeholz, Brand and
-    Todor, "In-database connected component analysis", ICDE 2020).
+    Edges have no direction. The graph is contracted step by step: each node merges into the neighbour that
+    comes first in a fresh pseudo-random order. That removes a constant share of the nodes each time, so even
+    a long chain takes only logarithmically many iterations (Boegeholz, Brand and Todor, "In-database
+    connected component analysis", ICDE 2020). Once no more than ``remainder`` edges are left between the
+    merged nodes, one task joins them up, which saves the many nearly empty iterations at the end.
     """
     edges = materialize(edges.select("source", "target"))
     members = None
     for seed in itertools.count():
         leaders = Lookup(_leaders(edges, seed), ["node"])
-        members = leaders.table.toDF("member", "at") if members is None else _follow(members, "at", leaders)
-        if not leaders.is_broadcast:
-            members = materialize(members)
-        merged = _follow(_follow(edges, "source", leaders), "target", leaders)
+        members = materialize(_follow(members, "at", leaders)) if seed else leaders.table.toDF("member", "at")
+        half_merged = _follow(edges, "source", leaders)
+        merged = _follow(half_merged if leaders.is_broadcast else materialize(half_merged), "target", leaders)
         edges, left = measure(merged.where("source <> target").distinct(), edges=F.count("*"))
-        if not left["edges"]:
-            return materialize(members.toDF("node", "component"))
+        if left["edges"] <= remainder:
+            break
+    if left["edges"]:
+        members = materialize(_follow(members, "at", Lookup(_roots(edges), ["node"])))
+    return members.toDF("node", "component")
+
+
+def _roots(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of a graph that fits into a task with its component's smallest node as ``leader``."""
+
+    def join_up(batches):
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = node = parents[parents[node]]
+            return node
+
+        for batch in batches:
+            for ends in zip(batch["source"], batch["target"], strict=True):
+                low, high = sorted(map(root, ends))
+                parents[high] = low
+        yield pd.DataFrame([(node, root(node)) for node in parents], columns=["node", "leader"])
+
+    node_type = edges.schema["source"].dataType.simpleString()
+    return edges.coalesce(1).mapInPandas(join_up, f"node {node_type}, leader {node_type}")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -41,4 +41,5 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
 
 def row_spread(rows: DataFrame) -> Column:
     """A hash that scatters rows, even identical ones, and that a retried task computes the same way."""
-    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
