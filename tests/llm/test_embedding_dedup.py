@@ -1,0 +1,76 @@
+"""The range join against the cosines of all pairs."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pytest
+
+from tests.llm.support import assert_carries_other_columns, generated, ordered, smallest_reachable
+from tests.support import scale_dir
+from tillflow.llm.embedding_dedup import Cells, link_embeddings
+from tillflow.llm.queries import run_embedding_near_duplicates
+
+
+def embeddings(spark, vectors, ids=None):
+    rows = zip(range(len(vectors)) if ids is None else ids, vectors, strict=True)
+    return spark.createDataFrame(list(rows), "vec_id long, embedding array<double>")
+
+
+def brute_force(vectors, threshold=0.9):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= threshold
+    labels = smallest_reachable(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
+    return [(linked[number].sum() - 1, label, number == label) for number, label in labels.items()]
+
+
+def outcome(result):
+    return [(row["n_links"], row["component_id"], row["kept"]) for row in ordered(result)]
+
+
+@pytest.mark.parametrize(("dimensions", "threshold", "broadcast_bytes"), [(3, 0.995, "10m"), (24, 0.9, "-1")])
+def test_many_cells_with_copies_and_a_crowded_cluster(spark, configure, dimensions, threshold, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    rng = np.random.default_rng(dimensions)
+    spread = rng.normal(size=(400, dimensions))
+    near = spread[rng.integers(30, size=200)] + rng.normal(scale=0.33, size=(200, dimensions))
+    crowd = spread[0] + rng.normal(scale=0.01, size=(250, dimensions))
+    vectors = rng.permutation(np.concatenate((spread, near, crowd, spread[[1] * 60], spread[2:9] * 3)))
+    result = link_embeddings(embeddings(spark, vectors.tolist()), threshold, cell_size=30)
+    assert outcome(result) == brute_force(vectors, threshold)
+
+
+def test_vectors_far_from_every_border_stay_at_home():
+    vectors = np.repeat(np.eye(8), 20, axis=0) + np.random.default_rng(0).normal(scale=0.02, size=(160, 8))
+    homes, visits = Cells(np.eye(8)).route(vectors, radius=math.sqrt(0.2))
+    assert homes.tolist() == np.repeat(np.arange(8), 20).tolist() and not visits.any()
+
+
+def test_unusable_vectors_ties_and_extreme_scales(spark):
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.nan, 1.0], [math.inf, 1.0]]
+    # The first two have a cosine of exactly 9/10; the third falls just short with both.
+    tied = [[3.0, 1.0, 0.0, 0.0], [3.0, 0.0, 1.0, 0.0], [3.0, 0.0, 0.0, 1.0000001]]
+    scaled = [[1e300, 1e300], [1e-300, 1e-300], [-1.0, -1.0], [1.0]]
+    assert outcome(link_embeddings(embeddings(spark, unusable + tied + scaled), cell_size=2)) == [
+        *[(0, number, True) for number in range(8)],
+        *[(1, 8, True), (1, 8, False), (0, 10, True)],
+        *[(1, 11, True), (1, 11, False), (0, 13, True), (0, 14, True)],
+    ]
+
+
+def test_repeated_rows_and_null_ids(spark):
+    rows = embeddings(spark, [[1.0, 0.0], [1.0, 0.0], [1.0, 0.1], [0.0, 1.0]], [5, 5, None, None])
+    found = sorted((row.embedding, row.n_links, row.component_id, row.kept) for row in link_embeddings(rows).collect())
+    assert [row[1:] for row in found] == [(0, None, True), (2, 5, True), (2, 5, True), (2, 5, False)]
+
+
+def test_empty_table_and_other_columns(spark, without_broadcasts):
+    assert link_embeddings(embeddings(spark, [])).collect() == []
+    rows = embeddings(spark, [[1.0, 2.0]] * 40)
+    assert_carries_other_columns(link_embeddings, rows, ["n_links", "component_id", "kept"])
+
+
+def test_generated_embeddings(spark):
+    vectors = np.array([row["embedding"] for row in generated("embeddings")])
+    assert outcome(run_embedding_near_duplicates(spark, scale_dir("sf0.01"), 0.4)) == brute_force(vectors, 0.4)

@@ -63,3 +63,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def code_points(text: str) -> np.ndarray:
     """The code points of a text."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def unite(labels: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+    """Link items pairwise. ``labels`` starts as 0, 1, 2, ... and holds each item's smallest connected item."""
+    while len(first):
+        first, second = labels[first], labels[second]
+        apart = first != second
+        first, second = first[apart], second[apart]
+        np.minimum.at(labels, np.maximum(first, second), np.minimum(first, second))
+        while len(first) and not np.array_equal(grandparents := labels[labels], labels):
+            labels[:] = grandparents

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import bpe, quality
+from tillflow.llm.embedding_dedup import link_embeddings
 from tillflow.llm.html_text import extract_main_text
+from tillflow.llm.minhash import group_near_duplicates
 from tillflow.llm.mixing import plan_mix
+from tillflow.llm.substrings import remove_repeated_substrings
 from tillflow.llm.token_counts import count_tokens
 from tillflow.llm.vocabularies import tokenizer_file
 
@@ -25,6 +28,22 @@ def _texts(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns)
 
 
+def _n_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+
+
+def run_embedding_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Every vector's number of close neighbours, its group of near duplicates, and whether it stands for it."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return link_embeddings(vectors, threshold).select("vec_id", "n_links", "component_id", "kept")
+
+
+def run_minhash_near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 2) -> DataFrame:
+    """Every document's number of shingles, its group of near duplicates, and whether it stands for it."""
+    grouped = group_near_duplicates(_texts(spark, data_dir), shingle_words)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def run_html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     pages = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
@@ -63,5 +82,15 @@ def run_token_counts(
 ) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it has more than ``limit`` tokens."""
     counted = count_tokens(_texts(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
-    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    return counted.select("doc_id", _n_bytes(), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def run_substring_dedup(spark: SparkSession, data_dir: str, length: int = 100) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what remains."""
+    return remove_repeated_substrings(_texts(spark, data_dir), length).select(
+        "doc_id",
+        _n_bytes(),
+        (_n_bytes() - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
