@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import bpe, quality
+from tillflow.llm import bpe, language, pii, quality
 from tillflow.llm.embedding_dedup import link_embeddings
 from tillflow.llm.html_text import extract_main_text
 from tillflow.llm.minhash import group_near_duplicates
@@ -38,12 +38,37 @@ def run_embedding_near_duplicates(spark: SparkSession, data_dir: str, threshold:
     return link_embeddings(vectors, threshold).select("vec_id", "n_links", "component_id", "kept")
 
 
+def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and digest of the personal data that is certain by its form, and all its spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    return pii.redact_personal_data(_texts(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.CERTAIN_KINDS],
+        F.sha2(listed(of_kinds(*pii.CERTAIN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
 def run_minhash_near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 2) -> DataFrame:
     """Every document's number of shingles, its group of near duplicates, and whether it stands for it."""
     grouped = group_near_duplicates(_texts(spark, data_dir), shingle_words)
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that never saw the ``held_out`` quarter of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = _texts(spark, data_dir, "lang").withColumn("held_out", held_out)
+    model = language.fit_language_model(docs.where("NOT held_out"))
+    return language.identify_languages(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def run_html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     pages = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
