@@ -1,0 +1,96 @@
+"""Main text of made-up pages, with and without markup that names their parts."""
+
+from __future__ import annotations
+
+import html
+import random
+import re
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tests.llm.support import assert_carries_other_columns, column, documents, generated, ordered, prose
+from tests.support import plan_of, scale_dir
+from tillflow.llm.html_text import dense_stretches, extract_main_text, main_text
+from tillflow.llm.queries import run_html_extraction
+
+FIRST, SECOND, OTHER = (prose(random.Random(seed), 50) for seed in range(3))
+MENU = '<ul><li><a href="/">Home</a> |<li><a href="/news">News</a><li><a href="/about">About us</a></ul>'
+BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><ul><li>one<li>two</ul><p>{SECOND}"
+ARTICLE = "\n".join(["Title", FIRST, "Yes.", "one", "two", SECOND])
+
+
+def extract(page):
+    return main_text(page, window=3, surge=120, min_share=0.2)
+
+
+def pages(spark, texts):
+    return documents(spark, texts).toDF("page_id", "html")
+
+
+def test_text_is_kept_from_a_surge_to_the_next_dive():
+    lengths = [30, 0, 0, 0, 5, 400, 0, 0, 8, 0, 0, 0, 50, 0, 0, 0, 0, 150]
+    kept = [length for stretch in dense_stretches(lengths, 3, 120, 0.2) for length in lengths[stretch] if length]
+    assert kept == [5, 400, 8, 150]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>Daily News</div><div>{MENU}</div><div>Buy now!</div><div>{BODY}</div><div>(c) Someone</div>",
+        f"<div><p>We use cookies.</p></div><table><tr><td>{MENU}<td>{BODY}</table><div>Imprint</div>",
+        f"<header><h1>Site</h1></header><main>{BODY}</main><aside><p>{OTHER}</aside><footer>{OTHER}</footer>",
+        f'<div>{OTHER}</div><article>{BODY}<section id="comments"><article><p>{OTHER}</article></section></article>',
+        f'<article>{BODY.replace("<p>Yes", f"<div class=adSlot>{OTHER}</div>{MENU}<p>Yes")}</article>',
+        f"<article>{BODY.replace('<h1>Title</h1>', '<header><h1>Title</h1></header>')}</article><article>More</article>",
+        f'<body class="sidebar"><form><div class="has-sidebar">{BODY}</div><div id="side_menu">{OTHER}</div></form>',
+        f'{BODY}<form><p>{OTHER}</p></form><p hidden>{OTHER}<p style="display: none">{OTHER}',
+        f"<title>{OTHER}</title><SCRIPT>a='</p>'<1</SCRIPT><style>p{{}}</style><!-- <p>{OTHER} -->{BODY}<script>x",
+    ],
+)
+def test_the_article_is_found_in_any_layout(page):
+    assert extract(page) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ("<p>a&amp;b &lt;i&gt; &#233;&#xE9;&nbsp;&amp;amp;</p>", "a&b <i> éé &amp;"),
+        ("<p> in<b>line</b>\n\t <a href='x>y'>link</a> </p><p></p><p>1 < 2<br>3", "inline link\n1 < 2\n3"),
+        ("<p>&#" + "9" * 5000 + ";", "�"),
+        ("plain text", "plain text"),
+        (f"<nav>{MENU}</nav>", ""),
+        ("<p>cut off <a href=", "cut off"),
+    ],
+    ids=range(6),
+)
+def test_blocks_are_decoded_and_trimmed(page, expected):
+    assert extract(page) == expected
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.sampled_from("< > </ <p> </p> <a href=x> <form> <h1> </div> <li> <!-- ' = & x <br/>".split())))
+def test_broken_markup_never_fails(fragments):
+    assert all(line and line == line.strip() for line in extract(" ".join(fragments)).splitlines())
+
+
+def test_null_empty_repeated_and_very_long_pages(spark):
+    texts = [None, "", BODY, BODY, f"<p>{FIRST}</p>" * 10_000, "<div>" * 50_000 + "deep", "<" * 200_000 + "<a " * 50_000]
+    expected = ["", "", ARTICLE, ARTICLE, "\n".join([FIRST] * 10_000), "deep", ""]
+    assert column(extract_main_text(pages(spark, texts)), "text") == expected
+
+
+def test_empty_table_and_other_columns(spark):
+    assert extract_main_text(pages(spark, [])).collect() == []
+    assert_carries_other_columns(extract_main_text, pages(spark, [BODY]), ["text"])
+
+
+def test_generated_pages(spark):
+    result = run_html_extraction(spark, scale_dir("sf0.01"))
+    for row, page in zip(ordered(result), generated("pages"), strict=True):
+        article = page["html"].partition("<article>")[2].partition("</article>")[0].replace("<b>", "")
+        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
+        text = "\n".join(filter(None, blocks))
+        assert list(row.values()) == [page["page_id"], page["url"], text, len(text)]
+    assert "Exchange" not in plan_of(result)
