@@ -43,7 +43,7 @@ def test_text_is_kept_from_a_surge_to_the_next_dive():
         f"<header><h1>Site</h1></header><main>{BODY}</main><aside><p>{OTHER}</aside><footer>{OTHER}</footer>",
         f'<div>{OTHER}</div><article>{BODY}<section id="comments"><article><p>{OTHER}</article></section></article>',
         f'<article>{BODY.replace("<p>Yes", f"<div class=adSlot>{OTHER}</div>{MENU}<p>Yes")}</article>',
-        f"<article>{BODY.replace('<h1>Title</h1>', '<header><h1>Title</h1></header>')}</article><article>More</article>",
+        f"<article><header>{BODY.replace('</h1>', '</h1></header>')}</article><article>More</article>",
         f'<body class="sidebar"><form><div class="has-sidebar">{BODY}</div><div id="side_menu">{OTHER}</div></form>',
         f'{BODY}<form><p>{OTHER}</p></form><p hidden>{OTHER}<p style="display: none">{OTHER}',
         f"<title>{OTHER}</title><SCRIPT>a='</p>'<1</SCRIPT><style>p{{}}</style><!-- <p>{OTHER} -->{BODY}<script>x",
@@ -76,7 +76,8 @@ def test_broken_markup_never_fails(fragments):
 
 
 def test_null_empty_repeated_and_very_long_pages(spark):
-    texts = [None, "", BODY, BODY, f"<p>{FIRST}</p>" * 10_000, "<div>" * 50_000 + "deep", "<" * 200_000 + "<a " * 50_000]
+    long, deep, unclosed = f"<p>{FIRST}</p>" * 10_000, "<div>" * 50_000 + "deep", "<" * 200_000 + "<a " * 50_000
+    texts = [None, "", BODY, BODY, long, deep, unclosed]
     expected = ["", "", ARTICLE, ARTICLE, "\n".join([FIRST] * 10_000), "deep", ""]
     assert column(extract_main_text(pages(spark, texts)), "text") == expected
 

@@ -92,7 +92,8 @@ def test_held_out_documents_are_predicted_well_and_their_labels_are_never_read(s
     result, docs = run_language_id(spark, scale_dir("sf0.01")), generated("documents")
     rows = ordered(result)
     assert [row["held_out"] for row in rows] == [zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2 for doc in docs]
-    assert np.mean([row["lang_pred"] == doc["lang"] for row, doc in zip(rows, docs, strict=True) if row["held_out"]]) > 0.98
+    hits = [row["lang_pred"] == doc["lang"] for row, doc in zip(rows, docs, strict=True) if row["held_out"]]
+    assert np.mean(hits) > 0.98
     assert "Exchange" not in plan_of(result)
 
     held_out = F.col("doc_id").isin([row["doc_id"] for row in rows if row["held_out"]])

@@ -36,7 +36,7 @@ PLAIN_RULES = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda it: 13 <= len(digits_in(it)) <= 19 and passes_luhn(digits_in(it))),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda it: 9 <= len(digits_in(it)) <= 15),
 }
-FRAGMENTS = ["a", "@", "b.c", "_", ".", "-", " ", "\n", "+1", "0", "1.2.", "255", "256", "41111111", "11111111", "(", "😀"]
+FRAGMENTS = [" ", "\n", *"a @ b.c _ . - +1 0 1.2. 255 256 41111111 11111111 ( 😀".split()]
 
 
 def plain_spans(text):
@@ -119,7 +119,7 @@ def test_generated_documents(spark):
     for row, doc in zip(ordered(result), generated("documents"), strict=True):
         spans = plain_spans(doc["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == [sum(it[0] == kind for it in spans) for kind in PLAIN_RULES]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest() and row["spans"].startswith(listed)
         assert (row["spans"] != listed) == ('token = "' in doc["text"].lower())
     assert "Exchange" not in plan_of(result)

@@ -7,7 +7,16 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, assert_carries_other_columns, column, documents, generated, ordered, prose, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_carries_other_columns,
+    column,
+    documents,
+    generated,
+    ordered,
+    prose,
+    words_of,
+)
 from tests.support import plan_of, scale_dir
 from tillflow.llm import quality
 from tillflow.llm.quality import DEFAULT_RULES, TOO_SHORT, Estimate, Rule, cascade_order, estimate_rules, judge_quality
@@ -72,7 +81,8 @@ def test_a_rejected_document_reaches_no_later_rule(spark, monkeypatch):
 def test_empty_table_and_other_columns(spark):
     assert judge_quality(documents(spark, [])).collect() == []
     docs = documents(spark, ["a", "a"], [None, None])
-    assert_carries_other_columns(lambda rows: judge_quality(rows, report=REPORT), docs, [*REPORT, "rejected_by", "kept"])
+    results = [*REPORT, "rejected_by", "kept"]
+    assert_carries_other_columns(lambda rows: judge_quality(rows, report=REPORT), docs, results)
 
 
 def test_generated_documents_are_judged_like_their_labels_and_without_python(spark):

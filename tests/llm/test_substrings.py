@@ -91,7 +91,8 @@ def test_repeated_rows_and_null_ids(spark):
 
 def test_empty_table_and_other_columns(spark):
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
-    assert_carries_other_columns(remove_repeated_substrings, documents(spark, ODD_TEXTS), ["removed_spans", "kept_bytes"])
+    results = ["removed_spans", "kept_bytes"]
+    assert_carries_other_columns(remove_repeated_substrings, documents(spark, ODD_TEXTS), results)
 
 
 def test_generated_documents_are_right_and_shuffled_once(spark):

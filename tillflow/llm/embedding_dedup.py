@@ -61,7 +61,7 @@ def link_embeddings(
     carried = Carried(rows)
     vector = carried[vector_col].cast("array<double>")
     is_usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
-    keyed = carried.rows.withColumns({name: F.when(is_usable, F.xxhash64(F.lit(name), vector)) for name in _FINGERPRINT})
+    keyed = carried.rows.withColumns({it: F.when(is_usable, F.xxhash64(F.lit(it), vector)) for it in _FINGERPRINT})
     own_id = carried.sortable_id(id_col)
 
     with shuffles_released(rows.sparkSession):
@@ -162,7 +162,7 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
         close = np.flatnonzero(cosines[found] < threshold + _SLACK)
         for calls in np.array_split(close, len(close) // _STRIP_ROWS + 1):
             a, b = first[calls], second[calls]
-            is_link[calls] = np.einsum("ij,ij->i", vectors[a], vectors[b]) / np.sqrt(squares[a] * squares[b]) >= threshold
+            is_link[calls] = (vectors[a] * vectors[b]).sum(axis=1) / np.sqrt(squares[a] * squares[b]) >= threshold
         is_link &= (first < second) | (sides[first] != 0)
         first, second = first[is_link], second[is_link]
         np.add.at(links, first, copies[second])
@@ -178,7 +178,8 @@ def _verdicts(nodes: DataFrame, joined: DataFrame) -> DataFrame:
     members = materialize(
         Lookup(linked, ["node"])
         .join(nodes.drop("vector"), "left", skewed=False)
-        .withColumns({"n_links": F.expr("coalesce(links, 0) + copies - 1"), "component": F.coalesce("component", "node")})
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
         .where("n_links > 0")
     )
     smallest = Lookup(members.groupBy("component").agg(F.min("id").alias("smallest")), ["component"])

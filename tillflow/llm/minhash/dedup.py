@@ -99,7 +99,8 @@ def _sketches(texts: DataFrame, shingle_words: int, coordinates: int) -> DataFra
             pa.ListArray.from_arrays(offsets_of(list(map(len, signatures))), np.concatenate(signatures).view(np.int64)),
         ]
 
-    return with_computed(texts, "text", sketch, "n_shingles long, fingerprint binary, signature array<long>").drop("text")
+    results = "n_shingles long, fingerprint binary, signature array<long>"
+    return with_computed(texts, "text", sketch, results).drop("text")
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:
@@ -148,7 +149,8 @@ def _candidate_links(prefixes: DataFrame, min_matches: int, block_size: int) ->
 
 def _cluster_texts(clusters: DataFrame, prefixes: DataFrame, texts: DataFrame) -> DataFrame:
     """One text for every node of a cluster."""
-    wanted = clusters.join(prefixes.hint("merge"), "node").selectExpr("keeper.*", "component AS group", "node", "centrality")
+    described = clusters.join(prefixes.hint("merge"), "node")
+    wanted = described.selectExpr("keeper.*", "component AS group", "node", "centrality")
     weight = F.octet_length("text").cast("long") + _BYTES_PER_SLOT
     found = Lookup(wanted, _ROW_KEY).join(texts, skewed=False)
     return found.select("group", "node", "centrality", F.col("text").alias("payload"), weight.alias("weight"))

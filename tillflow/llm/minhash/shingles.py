@@ -50,7 +50,10 @@ def signature(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
 
 def match_threshold(coordinates: int, similarity: float, miss_rate: float) -> int:
     """The most equal coordinates to demand so that a pair of this similarity fails at no more than ``miss_rate``."""
-    chances = (math.comb(coordinates, k) * similarity**k * (1 - similarity) ** (coordinates - k) for k in range(coordinates))
+    chances = (
+        math.comb(coordinates, equal) * similarity**equal * (1 - similarity) ** (coordinates - equal)
+        for equal in range(coordinates)
+    )
     return sum(1 for missed in itertools.accumulate(chances) if missed <= miss_rate)
 
 

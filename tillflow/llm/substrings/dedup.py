@@ -156,7 +156,8 @@ class _Shard:
         starts, ends = self._merged(
             np.concatenate([it.starts for it in repeats]), np.concatenate([it.ends(self.length) for it in repeats])
         )
-        batches.append(self._segment_batch(starts, ends, starts << 32 | self.number, pa.nulls(len(starts), pa.binary())))
+        own_buckets = starts << 32 | self.number
+        batches.append(self._segment_batch(starts, ends, own_buckets, pa.nulls(len(starts), pa.binary())))
         return pa.Table.from_batches(batches)
 
     def without(self, spans: pa.Table) -> pa.Table:
@@ -201,8 +202,11 @@ class _Shard:
     def _rows_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, side="right") - 1
 
-    def _segment_batch(self, starts: np.ndarray, ends: np.ndarray, buckets: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
+    def _segment_batch(
+        self, starts: np.ndarray, ends: np.ndarray, buckets: np.ndarray, texts: pa.Array
+    ) -> pa.RecordBatch:
         rows = self._rows_at(starts)
-        spans = _span_batch(np.full(len(rows), self.number), rows, starts - self.offsets[rows], ends - self.offsets[rows])
+        bases = self.offsets[rows]
+        spans = _span_batch(np.full(len(rows), self.number), rows, starts - bases, ends - bases)
         more = {"id": pa.array(self.docs["id"].to_numpy()[rows]), "bucket": pa.array(buckets), "bytes": texts}
         return pa.record_batch([*spans.columns, *more.values()], [*spans.column_names, *more])

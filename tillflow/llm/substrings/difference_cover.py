@@ -78,7 +78,8 @@ class SuffixSorter:
 
         def keys(members: np.ndarray, residue: int, other: int) -> np.ndarray:
             carry, reached = divmod(residue + shift_into_cover(residue, other), PERIOD)
-            return ties[members] << 32 | self._sample_ranks[(periods[members] + carry) * len(COVER) + COVER.index(reached)]
+            samples = (periods[members] + carry) * len(COVER) + COVER.index(reached)
+            return ties[members] << 32 | self._sample_ranks[samples]
 
         places, classes = np.empty(len(suffixes), np.int64), []
         for residue in range(PERIOD):
