@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, block, purchase, rows_of, scale_dir, table
 from tillflow.functions.times import event_date
+from tillflow.models import recommendations
 from tillflow.models.demand import forecast_hourly_demand
 from tillflow.models.imputation import predict_missing_category, predict_missing_price
 from tillflow.models.recommendations import recommend_for_clients, recommend_next_products
@@ -91,48 +93,80 @@ def test_client_lists_are_full_and_hold_nothing_bought(spark, data_dir, sales):
         assert len(lists[client]) == len(fresh) == min(10, len(catalogue) - len(own))
 
 
-def test_client_lists_equal_scoring_every_product_for_every_client(spark):
+def test_client_lists_equal_scoring_every_product_for_every_client(spark, monkeypatch):
+    def by_length(pairs, *_):
+        clients = pairs.groupBy("client_ip").agg(F.count("*").alias("products"))
+        return clients.withColumns({"taste": F.length("client_ip"), "voice": F.lit(1.0)}), 0.25
+
     query = """
         WITH
-        bought AS (SELECT DISTINCT client_ip, product_name FROM sales WHERE client_ip <> '' AND product_name <> ''),
-        shares AS (SELECT product_name, count(*) / sum(count(*)) OVER () AS share FROM bought GROUP BY product_name),
-        links AS (
-            SELECT source, target, count(*) AS weight, sum(count(*)) OVER (PARTITION BY source) AS leaving
-            FROM steps GROUP BY source, target QUALIFY weight >= 2 AND weight * 50 >= leaving
+        bought AS (
+            SELECT DISTINCT client_ip, length(client_ip) AS taste, product_name
+            FROM sales WHERE client_ip <> '' AND product_name <> ''
         ),
-        pulls AS (
-            SELECT client_ip, target AS product_name, sum(weight / (leaving + 20)) AS pull
-            FROM bought JOIN links ON source = bought.product_name GROUP BY client_ip, target
+        shares AS (SELECT product_name, count(*) / sum(count(*)) OVER () AS share FROM bought GROUP BY product_name),
+        likings AS (
+            SELECT taste, product_name, count(*) / sum(count(*)) OVER (PARTITION BY taste) AS liking
+            FROM bought GROUP BY taste, product_name
         )
-        SELECT client_ip, 0.9 * share + 0.1 * coalesce(pull, 0) / products AS score
-        FROM (SELECT * FROM (SELECT client_ip, count(*) AS products FROM bought GROUP BY ALL), shares)
+        SELECT client_ip, round(0.75 * share + 0.25 * coalesce(liking, 0), 12) AS score
+        FROM (SELECT * FROM (SELECT DISTINCT client_ip, taste FROM bought), shares)
         ANTI JOIN bought USING (client_ip, product_name)
-        LEFT JOIN pulls USING (client_ip, product_name)
+        LEFT JOIN likings USING (taste, product_name)
         QUALIFY row_number() OVER (PARTITION BY client_ip ORDER BY score DESC) <= 10
     """
+    monkeypatch.setattr(recommendations, "learn_tastes", by_length)
     data_dir = scale_dir("sf0.001")
     scores = recommend_for_clients(Tables(spark, data_dir).purchases).select("client_ip", "score")
     assert_matches_sql(scores, data_dir, with_definitions(query))
 
 
-def test_what_follows_a_clients_own_product_beats_a_best_seller(spark, either_join_path):
-    rows = [purchase(name, time=at(minute), ip=f"camper {it}") for it in range(10) for minute, name in enumerate("TP")]
-    rows += [purchase(name, ip=f"buyer of {name} {it}") for name in "ABCDEFGH" for it in range(12)]
-    rows += [purchase("T", ip="new camper"), purchase("Z", ip="stranger")]
-    lists = suggestions(recommend_for_clients(table(spark, "purchases", rows), k=2))
-    assert (lists["new camper"], lists["stranger"], lists["buyer of A 0"]) == (["P", "A"], ["A", "B"], ["B", "C"])
+def test_what_like_minded_clients_buy_beats_a_best_seller(spark, either_join_path):
+    draw, ranges = random.Random(0), {"camper": ("TPSLMN", 40), "cook": ("ABCDEF", 160)}
+    rows = [
+        purchase(name, ip=f"{kind} {number}")
+        for kind, (names, count) in ranges.items()
+        for number in range(count)
+        for name in draw.sample(names, 4)
+    ]
+    lists = suggestions(recommend_for_clients(table(spark, "purchases", rows), k=2, tastes=2))
+    assert len(lists) == 200
+    assert all(set(products) < set(ranges[client.split()[0]][0]) for client, products in lists.items())
 
 
-def test_client_lists_hit_later_purchases_at_least_as_often_as_best_sellers(spark):
-    purchases = Tables(spark, scale_dir("sf0.01")).purchases.where("client_ip <> '' AND product_name <> ''")
+@pytest.mark.parametrize(("name", "least_gain"), [("app_purchases", 4), ("purchases", 1)])
+def test_client_lists_hit_later_purchases_at_least_as_often_as_best_sellers(spark, name, least_gain):
+    purchases = spark.read.parquet(f"{scale_dir('sf0.01')}/{name}.parquet")
+    purchases = purchases.where("client_ip <> '' AND product_name <> ''")
     earlier, later = purchases.where(event_date("tstmp") < CUTOFF), purchases.where(event_date("tstmp") >= CUTOFF)
-    future = set(rows_of(later.select("client_ip", "product_name")))
+    past, future = (set(rows_of(rows.select("client_ip", "product_name"))) for rows in (earlier, later))
+    sales = Counter(product for _, product in past)
+    best_sellers = sorted(sales, key=lambda product: (-sales[product], product))
+
+    def best_new_ones(client):
+        return islice((pair for product in best_sellers if (pair := (client, product)) not in past), 10)
+
+    baseline = {pair for client in {client for client, _ in past} for pair in best_new_ones(client)}
+    suggested = set(rows_of(recommend_for_clients(earlier).select("client_ip", "suggested_product")))
+    assert len(future & suggested) >= least_gain * len(future & baseline) > 0
+
+
+def test_the_return_model_follows_its_examples_against_its_prior(spark):
+    def bought(client, *days):
+        return [purchase(time=datetime(2020, 3, day), ip=client) for day in days]
+
+    # Here, clients who buy much at once never come back.
+    rows = [row for it in range(2000) for row in bought(f"bulk {it}", *[7] * 4) + bought(f"steady {it}", 6, 8, 10)]
+    result = predict_returning_clients(table(spark, "purchases", rows), CUTOFF)
+    scores = dict(rows_of(result.select("client_ip", "probability")))
+    assert scores["steady 0"] > 0.5 > scores["bulk 0"]
 
-    def hits(**options):
-        suggested = recommend_for_clients(earlier, **options).select("client_ip", "suggested_product")
-        return len(future & set(rows_of(suggested)))
 
-    assert hits() >= hits(history_weight=0) > 0
+def test_old_days_still_shape_the_forecast(spark):
+    rows = [purchase(category="rare", time=datetime(2020, 1, 20, 9)), purchase(time=datetime(2020, 3, 11, 9))]
+    forecasts = forecast_hourly_demand(table(spark, "purchases", rows), CUTOFF).where("hour_of_day = 9")
+    expected = dict(rows_of(forecasts.select("product_category", "forecast")))
+    assert 0 < expected["rare"] < expected["home"]
 
 
 def test_planted_bots_score_highest_and_for_the_right_reason(spark):

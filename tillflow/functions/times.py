@@ -76,6 +76,11 @@ def epoch_millis(time: ColumnOrName) -> Column:
     return time_slot(time, timedelta(milliseconds=1))
 
 
+def recency_weight(age_days: Column, half_life_days: float) -> Column:
+    """1 for yesterday, half as much with every half-life before it, and 0 from today on."""
+    return F.when(age_days > 0, F.pow(0.5, (age_days - 1) / half_life_days)).otherwise(0.0)
+
+
 def day_path(time: ColumnOrName) -> Column:
     """The ``yyyy/MM/dd`` folder of a time or date."""
     return F.translate(column(time).cast("date").cast("string"), "-", "/")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import sum_or_zero
 from tillflow.functions.text import is_filled
+from tillflow.functions.times import recency_weight
 from tillflow.operators.evaluation import measure
 from tillflow.plans.purchase_views import timed
 from tillflow.sources.tables import Tables
@@ -17,17 +18,17 @@ _HOURS = 24
 _COUNTS = ("actual", "previous_day", "recent")
 
 
-def forecast_hourly_demand(purchases: DataFrame, day: date, history_days: int = 14) -> DataFrame:
+def forecast_hourly_demand(purchases: DataFrame, day: date, half_life_days: float = 14.0) -> DataFrame:
     """The ``forecast`` for each hour of ``day`` and each category sold before it, from earlier days only.
 
     ``actual`` and ``previous_day`` stand beside it for judging the forecast.
 
     Repeating the previous day follows the level of demand but copies its noise. So that day's total is
-    also spread by the category and hour shares of the recent days, which gives a smooth expectation. The
-    forecast is the Gamma-Poisson posterior mean between the two: a count is trusted as far as the previous
-    day strayed from the smooth expectation by more than chance.
+    also spread by the category and hour shares of all earlier days, which count half as much with every
+    ``half_life_days`` of age. That gives a smooth expectation. The forecast is the Gamma-Poisson posterior
+    mean between the two: a count is trusted as far as the previous day strayed from it by more than chance.
     """
-    grid = _hourly_counts(purchases, day, history_days)
+    grid = _hourly_counts(purchases, day, half_life_days)
     by_category, by_hour = Window.partitionBy("product_category"), Window.partitionBy("hour_of_day")
     # Every category has every hour, so summing category totals within an hour gives the grand totals.
     totals = grid.withColumns({f"category_{name}": F.sum(name).over(by_category) for name in _COUNTS})
@@ -42,11 +43,12 @@ def forecast_hourly_demand(purchases: DataFrame, day: date, history_days: int =
     )
     dispersion = max(fit["beyond_chance"], 0.0) / (fit["scale"] or 1.0)
     trust = dispersion * smooth / (1 + dispersion * smooth)
-    forecast = (trust * previous + (1 - trust) * smooth).alias("forecast")
+    # Rounding hides the order in which the weights were summed.
+    forecast = F.round(trust * previous + (1 - trust) * smooth, 6).alias("forecast")
     return expected.select("product_category", "hour_of_day", forecast, "actual", "previous_day")
 
 
-def _hourly_counts(purchases: DataFrame, day: date, history_days: int) -> DataFrame:
+def _hourly_counts(purchases: DataFrame, day: date, half_life_days: float) -> DataFrame:
     """All hours of every category sold before ``day``, with their purchases on and before that day."""
     age = F.datediff(F.lit(day), "event_time")
     counts = (
@@ -56,7 +58,7 @@ def _hourly_counts(purchases: DataFrame, day: date, history_days: int) -> DataFr
         .agg(
             F.count_if(age == 0).alias("actual"),
             F.count_if(age == 1).alias("previous_day"),
-            F.count_if(age.between(1, history_days)).alias("recent"),
+            F.sum(recency_weight(age, half_life_days)).alias("recent"),
             F.bool_or(age > 0).alias("sold_before"),
         )
     )
@@ -72,6 +74,8 @@ def _hourly_counts(purchases: DataFrame, day: date, history_days: int) -> DataFr
     )
 
 
-def run_forecast_hourly_demand(spark: SparkSession, data_dir: str, day: date = date(2020, 3, 13)) -> DataFrame:
+def run_forecast_hourly_demand(
+    spark: SparkSession, data_dir: str, day: date = date(2020, 3, 13), half_life_days: float = 14.0
+) -> DataFrame:
     """Forecast a day's purchases per category and hour from the days before."""
-    return forecast_hourly_demand(Tables(spark, data_dir).purchases, day)
+    return forecast_hourly_demand(Tables(spark, data_dir).purchases, day, half_life_days)

@@ -1,25 +1,23 @@
-"""Product suggestions, learned from which product clients buy right after which."""
+"""Product suggestions, learned from which product follows which and from which clients buy alike."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import sum_or_zero
 from tillflow.models.imputation import TRAIN_UNTIL
+from tillflow.models.tastes import learn_tastes
 from tillflow.operators.evaluation import materialize, measure
 from tillflow.operators.joins import Lookup
 from tillflow.operators.ranking import top_k, top_k_per_group
 from tillflow.operators.sequences import with_position
-from tillflow.plans.journeys import product_steps, strong_steps
+from tillflow.plans.journeys import product_steps
 from tillflow.plans.purchase_views import dated, of_clients, of_products
 from tillflow.sources.tables import Tables
 
-# A product's successors are trusted as if this many further steps had led nowhere.
-_STEP_SMOOTHING = 20
-
 
 def recommend_next_products(purchases: DataFrame, train_until: date, k: int = 10) -> DataFrame:
     """For every product that starts a step before ``train_until``, the ``k`` products to suggest after it.
@@ -41,43 +39,43 @@ def recommend_next_products(purchases: DataFrame, train_until: date, k: int = 10
     return best.select("product_name", "suggestion_rank", "suggested_product")
 
 
-def recommend_for_clients(
-    purchases: DataFrame, k: int = 10, history_weight: float = 0.1, min_percent: int = 2
-) -> DataFrame:
+def recommend_for_clients(purchases: DataFrame, k: int = 10, tastes: int = 64, steps: int = 6) -> DataFrame:
     """For every client, the ``k`` best-scoring products that it hasn't bought, or all if there are fewer.
 
-    A product's ``score`` mixes its share of all clients' products with how often it follows the client's
-    own. A successor counts once it is seen twice and takes ``min_percent`` of a product's steps; rarer
-    ones are indistinguishable from popularity.
+    Clients are divided into ``tastes`` in some ``steps``. A product's ``score`` mixes its share within the client's
+    taste with its share among all clients, by a weight that is learned on held-out purchases.
 
-    The lists are exact for this score, without scoring every product for every client. A product that
-    follows none of a client's own scores by popularity alone, so for a client with ``n`` products, only the
-    ``n + k`` most popular can be among the best.
+    The lists are exact for this score, without scoring every product for every client: for a client with ``n``
+    products, only the first ``n + k`` of its taste can be among the best.
     """
-    pairs = materialize(of_products(of_clients(purchases)).select("client_ip", "product_name").distinct())
-    # A product's place by popularity also serves as its compact id in the large shuffle.
-    catalogue = with_position(_popularity(pairs), [], [F.desc("share"), "product_name"], "place")
-    products = Lookup(catalogue, ["place"])
-    places = Lookup(products.table.drop("share"), ["product_name"])
-    sizes = Lookup(pairs.groupBy("client_ip").agg(F.count("*").alias("products")), ["client_ip"])
-
-    links = strong_steps(product_steps(purchases), 2, min_percent).withColumnRenamed("target", "product_name")
-    pull = F.col("weight") / (F.col("leaving") + _STEP_SMOOTHING)
-    successors = places.join(links).select(F.col("source").alias("product_name"), "place", pull.alias("pull"))
-    following = Lookup(successors, ["product_name"]).join(sizes.join(pairs))
-    popular = sizes.table.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("products") + k)))
-    bought = places.join(pairs).withColumn("bought", F.lit(True))
-    candidates = (
-        following.unionByName(popular, allowMissingColumns=True)
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy("client_ip", "place")
-        .agg(sum_or_zero(F.col("pull") / F.col("products")).alias("pull"), F.bool_or("bought").alias("bought"))
-        .where(F.col("bought").isNull())
+    named = materialize(of_products(of_clients(purchases)).select("client_ip", "product_name").distinct())
+    # A product's place by popularity also serves as its compact id in the large shuffles.
+    catalogue = Lookup(with_position(_popularity(named), [], [F.desc("share"), "product_name"], "place"), ["place"])
+    pairs = materialize(Lookup(catalogue.table, ["product_name"]).join(named).select("client_ip", "place"))
+    clients, weight = learn_tastes(pairs, tastes, steps)
+
+    def first_places(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(1), count + k))
+
+    # A product that nobody of a taste bought scores by popularity alone, so only the most popular can matter.
+    popular = clients.groupBy("taste").agg(F.max("products").alias("most"))
+    votes = (
+        Lookup(clients, ["client_ip"])
+        .join(pairs)
+        .select("taste", "place", "voice")
+        .union(popular.select("taste", first_places(F.col("most")), F.lit(0.0)))
+        .groupBy("taste", "place")
+        .agg(F.sum("voice").alias("votes"))
     )
-    score = F.col("share") * (1 - history_weight) + F.col("pull") * history_weight
-    scored = products.join(candidates).withColumns({"score": score, "suggested_product": F.col("product_name")})
-    best = top_k_per_group(scored, ["client_ip"], [F.desc("score"), "suggested_product"], k, "suggestion_rank")
-    return best.select("client_ip", "suggestion_rank", "suggested_product", "score")
+    sizes = Lookup(clients.groupBy("taste").agg(F.expr("sum(voice * products) AS all_votes")), ["taste"])
+    score = F.round(weight * F.col("votes") / F.col("all_votes") + (1 - weight) * F.col("share"), 12)
+    scored = catalogue.join(sizes.join(votes), skewed=False).withColumn("score", score)
+    lists = with_position(scored, ["taste"], [F.desc("score"), "place"], "position")
+
+    wanted = clients.select("client_ip", "taste", first_places(F.col("products")).alias("position"))
+    fresh = Lookup(lists, ["taste", "position"]).join(wanted).join(pairs, ["client_ip", "place"], "left_anti")
+    best = top_k_per_group(fresh, ["client_ip"], ["position"], k, "suggestion_rank")
+    return best.select("client_ip", "suggestion_rank", F.col("product_name").alias("suggested_product"), "score")
 
 
 def _popularity(rows: DataFrame) -> DataFrame:

@@ -2,87 +2,95 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import sum_or_zero
+from tillflow.functions.times import recency_weight
 from tillflow.operators.evaluation import materialize, measure
 from tillflow.plans.purchase_views import dated, of_clients
 from tillflow.sources.tables import Tables
 
-_FEATURES = ("purchase_rate", "active_rate", "idle_share")
+# What is believed before any example is seen, namely that busier clients return more often, and how firmly.
+_PRIOR_SLOPES = {"purchase_rate": 1.0, "active_rate": 0.0, "idleness": 0.0}
+_PRIOR_EXAMPLES = 200
 
-# With fewer examples of the rarer outcome than this, fitted slopes add more noise than insight.
-_MIN_EXAMPLES_PER_FEATURE = 100
-
-# Coefficients are rounded to this many decimals, so that the order of summation can't show in a score.
+# Sums are rounded to this many decimals, so that the order of summation can't show in a score.
+_FEATURE_DECIMALS = 3
 _COEFFICIENT_DECIMALS = 6
 
 
 def predict_returning_clients(
-    purchases: DataFrame, as_of: date, horizon_days: int = 3, history_days: int = 28
+    purchases: DataFrame, as_of: date, horizon_days: int = 3, half_life_days: float = 28.0
 ) -> DataFrame:
     """Every client seen before ``as_of``, with the ``probability`` that it buys in the days from then on.
 
     ``returned`` tells whether it did, for judging the score. The model never sees those days: it is a
-    logistic regression fitted to the same question asked ``horizon_days`` earlier.
+    logistic regression fitted to the same question asked ``horizon_days`` earlier. All earlier days count; in
+    how regularly a client buys, they count half as much with every ``half_life_days`` of age.
     """
     visits = dated(of_clients(purchases)).groupBy("client_ip", "purchase_date")
     days = materialize(visits.agg(F.count("*").alias("purchases")))
-    examples = _histories(days, as_of - timedelta(days=horizon_days), horizon_days, history_days)
+    examples = _histories(days, as_of - timedelta(days=horizon_days), horizon_days, half_life_days)
     probability = (1 / (1 + F.exp(-_fit_log_odds(examples)))).alias("probability")
-    clients = _histories(days, as_of, horizon_days, history_days)
+    clients = _histories(days, as_of, horizon_days, half_life_days)
     return clients.select("client_ip", "earlier_purchases", "returned", probability)
 
 
-def _histories(days: DataFrame, as_of: date, horizon_days: int, history_days: int) -> DataFrame:
+def _histories(days: DataFrame, as_of: date, horizon_days: int, half_life_days: float) -> DataFrame:
     """The clients seen before ``as_of``, with their features then and whether they ``returned``.
 
     Features are rates over the days of history that exist, so they mean the same at any ``as_of``.
     """
     age = F.datediff(F.lit(as_of), "purchase_date")
-    is_recent = age.between(1, history_days)
-    span = days.where(is_recent).agg(F.max(age)).first()[0] or 1
+    weight = recency_weight(age, half_life_days)
+    calendar = days.select("purchase_date").distinct().agg(F.count_if(age > 0), sum_or_zero(weight)).first()
+    all_days, recent_days = (max(it, 1) for it in calendar)
+    earlier_purchases = sum_or_zero(F.when(age > 0, F.col("purchases")))
+    idle_days = F.min(F.when(age > 0, age))
+    features = {
+        "purchase_rate": F.log1p(earlier_purchases / all_days),
+        "active_rate": F.sum(weight) / recent_days,
+        "idleness": idle_days / (idle_days + recent_days),
+    }
     clients = days.groupBy("client_ip").agg(
-        sum_or_zero(F.when(age > 0, F.col("purchases"))).alias("earlier_purchases"),
+        earlier_purchases.alias("earlier_purchases"),
         F.bool_or(age.between(1 - horizon_days, 0)).alias("returned"),
-        (F.count_if(is_recent) / span).alias("active_rate"),
-        (F.least(F.min(F.when(age > 0, age)), F.lit(span)) / span).alias("idle_share"),
+        *[F.round(value, _FEATURE_DECIMALS).alias(name) for name, value in features.items()],
     )
-    earlier_purchases = F.col("earlier_purchases")
-    return clients.where(earlier_purchases > 0).withColumn("purchase_rate", F.log1p(earlier_purchases / span))
+    return clients.where("earlier_purchases > 0")
 
 
 def _fit_log_odds(examples: DataFrame) -> Column:
     """The fitted log-odds of returning, as an expression over the features.
 
-    Clients with equal features become one weighted example, so the fit runs on a small table. From few
-    examples only the overall rate is learned, and busier clients are taken to be likelier to return.
+    The slopes are pulled towards the prior ones with a fixed strength, which more examples outweigh. One
+    imagined client of each outcome keeps the fit finite, even if all real ones behave alike or there are none.
+    Clients with equal features become one weighted example.
     """
-    count = F.col("count")
-    weighted, totals = measure(
-        examples.groupBy(*_FEATURES, F.col("returned").cast("int").alias("label")).count(),
-        clients=sum_or_zero(count),
-        returned=sum_or_zero(count * F.col("label")),
-        purchase_rate=sum_or_zero(count * F.col("purchase_rate")),
-    )
-    returned, lost = totals["returned"], totals["clients"] - totals["returned"]
-    if min(returned, lost) >= _MIN_EXAMPLES_PER_FEATURE * len(_FEATURES):
-        points = weighted.withColumn("features", array_to_vector(F.array(*_FEATURES)))
-        model = LogisticRegression(weightCol="count", regParam=0.02).fit(points)
-        intercept, slopes = model.intercept, dict(zip(_FEATURES, model.coefficients.tolist(), strict=True))
-    else:
-        mean_rate = totals["purchase_rate"] / max(totals["clients"], 1)
-        intercept, slopes = math.log((returned + 1) / (lost + 1)) - mean_rate, {"purchase_rate": 1.0}
-    terms = [F.col(name) * round(slope, _COEFFICIENT_DECIMALS) for name, slope in slopes.items()]
-    return sum(terms, F.lit(round(intercept, _COEFFICIENT_DECIMALS)))
-
-
-def run_predict_returning_clients(spark: SparkSession, data_dir: str, as_of: date = date(2020, 3, 12)) -> DataFrame:
+    observed = examples.groupBy(*_PRIOR_SLOPES, F.col("returned").cast("long").alias("label")).count()
+    outcomes = examples.sparkSession.range(2, numPartitions=1)
+    imagined = outcomes.select(*[F.lit(0.0)] * len(_PRIOR_SLOPES), "id", F.lit(1))
+    weighted, total = measure(observed.union(imagined), clients=F.sum("count"))
+    points = weighted.withColumns({"features": array_to_vector(F.array(*_PRIOR_SLOPES)), "prior": _dot(_PRIOR_SLOPES)})
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", offsetCol="prior", regParam=_PRIOR_EXAMPLES / total["clients"]
+    ).fit(points)
+    shifts = zip(_PRIOR_SLOPES.items(), model.coefficients.tolist(), strict=True)
+    slopes = {name: prior + shift for (name, prior), shift in shifts}
+    return _dot(slopes) + round(model.intercept, _COEFFICIENT_DECIMALS)
+
+
+def _dot(slopes: dict[str, float]) -> Column:
+    return sum(F.col(name) * round(slope, _COEFFICIENT_DECIMALS) for name, slope in slopes.items())
+
+
+def run_predict_returning_clients(
+    spark: SparkSession, data_dir: str, as_of: date = date(2020, 3, 12), half_life_days: float = 28.0
+) -> DataFrame:
     """Score each known client by how likely it is to buy again in the next three days."""
-    return predict_returning_clients(Tables(spark, data_dir).purchases, as_of)
+    return predict_returning_clients(Tables(spark, data_dir).purchases, as_of, half_life_days=half_life_days)
