@@ -44,6 +44,14 @@ def test_replacing_a_table_drops_its_old_rows_and_columns(spark, workspace):
     assert_same_rows(spark.sql(f"SELECT number FROM {workspace.database}.numbers"), [(0,), (1,)])
 
 
+def test_a_failed_rebuild_leaves_the_table_and_the_next_one_may_read_it(spark, workspace):
+    stored = workspace.replace_table("numbers", spark.range(2))
+    with pytest.raises(Exception, match="broken input"):
+        workspace.replace_table("numbers", spark.range(1).selectExpr("bigint(raise_error('broken input')) AS id"))
+    assert_same_rows(spark.table(workspace.table_name("numbers")), [(0,), (1,)])
+    assert_same_rows(workspace.replace_table("numbers", stored.where("id = 1")), [(1,)])
+
+
 def test_a_shared_database_follows_the_latest_folder_and_owns_no_files(spark, tmp_path, configure):
     configure(DATABASE_SETTING, "shared_by_two")
     folders = [tmp_path / "one" / "numbers", tmp_path / "two" / "numbers"]

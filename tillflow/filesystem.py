@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+import contextlib
 import re
 
 from pyspark.sql import SparkSession
@@ -36,6 +38,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(_java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def count_numbered(spark: SparkSession, folder: str) -> int:
+    """How many of the entries 0, 1, 2, ... a folder has. It probes for logarithmically few and lists nothing."""
+    bound = 1
+    while exists(spark, f"{folder}/{bound - 1}"):
+        bound *= 2
+    return bisect.bisect(range(bound - 1), False, bound // 2, key=lambda it: not exists(spark, f"{folder}/{it}"))
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to have an output written over anything but an earlier output, such as a mistyped folder."""
     filesystem, location = _locate(spark, path)
@@ -48,3 +64,21 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
     filesystem, location = _locate(spark, path)
     filesystem.create(location, False).close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which readers see whole or not at all."""
+    filesystem, location = _locate(spark, path)
+    draft = location.suffix(".draft")
+    stream = filesystem.create(draft, True)
+    stream.write(text.encode())
+    stream.close()
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with contextlib.closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

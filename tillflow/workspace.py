@@ -70,15 +70,18 @@ class Workspace:
         return f"{self.database}.{name}"
 
     def replace_table(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Recreate the table ``name`` from ``rows`` and return a scan of it."""
-        table, path = self.table_name(name), self.replaceable_path(name)
+        """Recreate the table ``name`` from ``rows`` and return a scan of it.
+
+        The rows go to the next numbered folder under ``path(name)``, and only then is the table pointed there. A
+        failed rebuild leaves the table as it was. Earlier folders stay, for running readers and for rolling back.
+        """
+        folder = f"{self.path(name)}/{filesystem.count_numbered(self.spark, self.path(name))}"
+        rows.write.format(file_format).save(folder)
+        return self.declare_table(name, folder, rows.schema, file_format)
+
+    def declare_table(self, name: str, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+        """Make the files that now lie at ``path`` the table ``name``, and return a scan of it."""
+        table, columns = self.table_name(name), schema.toNullable().toDDL()
         drop_external_table(self.spark, table)
-        rows.write.saveAsTable(table, format=file_format, mode="overwrite", path=path)
-        return self.spark.table(table)
-
-    def declare_table(self, name: str, path: str, schema: StructType) -> DataFrame:
-        """Make the Parquet files that now lie at ``path`` the table ``name``, and return a scan of it."""
-        table = self.table_name(name)
-        drop_external_table(self.spark, table)
-        self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {{path}}", path=path)
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING {file_format} LOCATION {{path}}", path=path)
         return self.spark.table(table)
