@@ -7,8 +7,8 @@ from datetime import date, datetime
 import pytest
 
 from tests import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, purchase, table
-from tillflow.etl.category_totals import CategoryTotals
+from tests.support import add_file, assert_matches_sql, assert_same_rows, purchase, table
+from tillflow.etl.category_totals import CategoryTotals, run_upsert_category_totals
 from tillflow.etl.day_tables import backfill_late_days, compact_landed_days, merge_lines
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.specs import spec_sql
@@ -70,15 +70,15 @@ def test_a_backfill_adds_each_line_id_once_and_spares_other_days(spark, tmp_path
 
 
 def test_daily_totals_resume_after_a_stop(spark, workspace, awkward_dir, monkeypatch):
-    purchases, replace = table(spark, "purchases", awkward_tables.purchases()), KeyedTable.replace
+    purchases, upsert = table(spark, "purchases", awkward_tables.purchases()), KeyedTable.upsert
 
     def stop_at_the_fourth(stored, batch, rows):
         if len(stored.applied_batches()) == 3:
             raise InterruptedError
-        replace(stored, batch, rows)
+        upsert(stored, batch, rows)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "replace", stop_at_the_fourth)
+        patch.setattr(KeyedTable, "upsert", stop_at_the_fourth)
         CategoryTotals(workspace).add_by_day(purchases)
     totals = CategoryTotals(workspace)
     totals.add_by_day(purchases)
@@ -90,3 +90,27 @@ def test_a_batch_delivered_twice_counts_once(spark, workspace):
     for batch_id in ("morning", "evening", "morning"):
         totals.add_batch(batch_id, batch)
     assert_same_rows(totals.table.read(), [("home", None, 2, 20.0, SIXTH, SIXTH)])
+
+
+def test_a_late_sale_changes_only_its_own_total_and_a_replay_nothing(spark, tmp_path):
+    data_dir, output_dir = tmp_path / "input", tmp_path / "output"
+    add_file(data_dir, "purchases", [purchase("cup"), purchase("rug"), purchase("cup", time=f"{EIGHTH}T09:00:00.000Z")])
+    run_upsert_category_totals(spark, str(data_dir), str(output_dir))
+    add_file(data_dir, "purchases", [purchase("cup")])
+    expected = [("home", "cup", 3, 30.0, SIXTH, EIGHTH), ("home", "rug", 1, 10.0, SIXTH, SIXTH)]
+    assert_same_rows(run_upsert_category_totals(spark, str(data_dir), str(output_dir)), expected)
+    changes = spark.read.parquet(*map(str, output_dir.glob("category_totals/*.changes.*")))
+    assert_same_rows(changes.select("product_name", "products_sold"), [("cup", 2), ("cup", 3)])
+
+    written = files_under(output_dir)
+    assert_same_rows(run_upsert_category_totals(spark, str(data_dir), str(output_dir)), expected)
+    assert files_under(output_dir) == written
+
+
+def test_a_corrected_day_takes_back_its_earlier_sums(spark, workspace):
+    totals = CategoryTotals(workspace)
+    totals.add_batch("extra", table(spark, "purchases", [purchase(None, time=f"{EIGHTH}T09:00:00.000Z")]))
+    for names in ([None, "rug"], ["pen"]):
+        totals.add_by_day(table(spark, "purchases", map(purchase, names)))
+    expected = [("home", None, 1, 10.0, EIGHTH, EIGHTH), ("home", "pen", 1, 10.0, SIXTH, SIXTH)]
+    assert_same_rows(totals.table.read(), expected)

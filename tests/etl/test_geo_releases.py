@@ -4,8 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_same_rows, location, table
-from tillflow.etl.geo_releases import BlockPlaces, LocationHistory, load_geo_blocks, load_geo_locations
+from tests.support import add_file, assert_same_rows, block, location, table
+from tillflow.etl.geo_releases import (
+    BlockPlaces,
+    LocationHistory,
+    load_geo_blocks,
+    load_geo_locations,
+    run_geo_location_history,
+    run_upsert_geo_blocks,
+)
 
 
 def test_loading_blocks_replaces_the_table(spark, tmp_path, workspace):
@@ -56,3 +63,21 @@ def test_location_history_keeps_the_names_of_every_release(spark, workspace):
         assert_same_rows(history.as_of(number), [(place, name or None, None) for place, name in names.items()])
     with pytest.raises(ValueError, match="older"):
         history.merge(4, table(spark, "geo_locations", []))
+    with pytest.raises(ValueError, match="other content"):
+        history.merge(5, table(spark, "geo_locations", []))
+
+
+def test_each_new_delivery_is_merged_and_a_replay_is_not(spark, tmp_path, workspace):
+    logs = []
+    for number, place in enumerate((2, 3, 3, 2)):
+        data_dir = tmp_path / str(number)
+        add_file(data_dir, "geo_blocks", [block("1.0.0.0/8", 1)])
+        add_file(data_dir, "geo_block_lines", [(1, f"1.0.0.0/8,{place}")])
+        add_file(data_dir, "geo_locations", [location(1, "Land 1")])
+        add_file(data_dir, "geo_location_lines", [(1, f"1,en,,,,Land {place}")])
+        logs += [row[1:3] for row in run_upsert_geo_blocks(spark, str(data_dir), workspace.root).collect()]
+        history = run_geo_location_history(spark, str(data_dir), workspace.root)
+    assert logs == [(1, 2), (2, 3), (2, 3), (3, 2)]
+    assert_same_rows(BlockPlaces(workspace).table.read(), [("1.0.0.0/8", 2)])
+    versions = history.select("from_release", "to_release", "country_name")
+    assert_same_rows(versions, [(1, 1, "Land 1"), (2, 2, "Land 2"), (3, 3, "Land 3"), (4, None, "Land 2")])

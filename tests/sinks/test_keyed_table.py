@@ -65,3 +65,16 @@ def test_a_stop_before_the_marker_leaves_the_old_table(spark, table, monkeypatch
 def test_a_batch_id_cannot_lead_out_of_the_folder(table):
     with pytest.raises(ValueError, match="file name"):
         table.replace("../other", table.read())
+
+
+def test_a_batch_lists_only_recent_markers_and_still_knows_old_batches(spark, table, monkeypatch):
+    def listing(*arguments):
+        listed.append(glob(*arguments))
+        return listed[-1]
+
+    glob, listed = filesystem.glob, []
+    monkeypatch.setattr(filesystem, "glob", listing)
+    for value, batch in enumerate([*range(8), 1]):
+        table.upsert(batch, spark.range(1).select(F.lit("a").alias("key"), F.lit(value).alias("value")))
+    assert_same_rows(table.read(), [("a", 7)])
+    assert max(map(len, listed)) == table.compact_every + 1

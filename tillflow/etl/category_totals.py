@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.aggregates import fingerprint
 from tillflow.functions.money import finite_price
-from tillflow.operators.days import Day, days_of, on_days
+from tillflow.operators.evaluation import materialize
+from tillflow.operators.joins import join_on
 from tillflow.plans.purchase_views import with_date
 from tillflow.sinks.keyed_table import BatchId, KeyedTable
 from tillflow.sources.tables import Tables
@@ -17,10 +22,24 @@ _TOTALS = (
     "product_category string, product_name string, products_sold bigint, money_spent double, "
     "first_date date, last_date date"
 )
+_DAY_PREFIX = "day."
+
+
+class _DayBatch(NamedTuple):
+    """A ``revision`` of a day's purchases, a fingerprint of their ``content``, and the ``run`` that summed them."""
+
+    day: str
+    revision: str
+    content: str
+    run: str
+
+    @property
+    def id(self) -> str:
+        return _DAY_PREFIX + ".".join(self)
 
 
 class CategoryTotals:
-    """The stored totals. A batch is merged with them, never with earlier purchases, and counts only once."""
+    """The stored totals. A batch counts only once, never rescans earlier purchases, and writes only its own keys."""
 
     def __init__(self, workspace: Workspace):
         self._workspace = workspace
@@ -28,48 +47,80 @@ class CategoryTotals:
 
     def add_batch(self, batch: BatchId, purchases: DataFrame) -> None:
         """Add a batch of purchases, unless a batch with this id is applied already."""
-        self._merge(batch, _summarize(with_date(purchases)))
+        if not self.table.has_applied(batch):
+            with_date(purchases).groupBy(*_KEYS).agg(*_sums()).write.parquet(self._folder(str(batch)), "overwrite")
+            self._add(str(batch))
 
     def add_by_day(self, purchases: DataFrame) -> None:
-        """Add purchases as one batch per event date, skipping the days that are applied already.
+        """Apply purchases as one batch per event date, where each date comes with all its purchases so far.
 
-        One pass sums all days into a folder per day, so that each batch then reads only its own sums.
+        A day that is applied already with the same purchases is skipped. If late rows or corrections have changed
+        it, its new sums take the place of the earlier ones. One pass sums all days into a folder per day, so that
+        each batch then reads only its own sums.
         """
-        sums = _summarize(with_date(purchases), "purchase_date")
-        path = self._workspace.replaceable_path("category_totals_pending")
-        sums.hint("rebalance", "purchase_date").write.parquet(path, "overwrite", "purchase_date")
-        pending = self._workspace.spark.read.schema(sums.schema).parquet(path)
-        for day in days_of(pending):
-            self._merge(day_batch(day), pending.where(on_days([day])).drop("purchase_date"))
-
-    def _merge(self, batch: BatchId, sums: DataFrame) -> None:
-        # The totals are only as large as the catalogue and must be read anyway, so they are written whole.
-        merged = (
-            self.table.read()
-            .unionByName(sums)
-            .groupBy(*_KEYS)
-            .agg(
-                F.sum("products_sold").alias("products_sold"),
-                F.sum("money_spent").alias("money_spent"),
-                F.min("first_date").alias("first_date"),
-                F.max("last_date").alias("last_date"),
-            )
-        )
-        self.table.replace(batch, merged)
-
-
-def day_batch(day: Day) -> str:
-    """The batch id under which a day's purchases are recorded."""
-    return "undated" if day is None else day.isoformat()
-
-
-def _summarize(purchases: DataFrame, *by: str) -> DataFrame:
-    return purchases.groupBy(*_KEYS, *by).agg(
+        day = F.coalesce(F.col("purchase_date").cast("string"), F.lit("undated")).alias("day")
+        content = fingerprint(*_KEYS, "product_price").alias("content")
+        sums = materialize(with_date(purchases).groupBy(*_KEYS, day).agg(*_sums(), content))
+        applied, run = self._latest_days(), uuid.uuid4().hex
+        pending = [
+            _DayBatch(name, f"{int(applied[name].revision) + 1 if name in applied else 0:06}", str(total), run)
+            for name, total in sorted(sums.groupBy("day").sum("content").collect())
+            if name not in applied or applied[name].content != str(total)
+        ]
+        if pending:
+            changed = sums.where(F.col("day").isin([batch.day for batch in pending])).hint("rebalance", "day")
+            changed.write.parquet(self._workspace.path(f"batch_sums/{run}"), partitionBy="day")
+        for batch in pending:
+            if batch.day in applied:
+                self._revise(batch, applied[batch.day])
+            else:
+                self._add(batch.id)
+
+    def _add(self, batch: str) -> None:
+        added = self._read(batch).withColumn("changed", F.lit(True))
+        both = added.unionByName(self.table.read(), allowMissingColumns=True)
+        merged = both.groupBy(*_KEYS).agg(*_merged_sums(), F.bool_or("changed").alias("changed"))
+        self.table.upsert(batch, merged.where("changed"))
+
+    def _revise(self, batch: _DayBatch, earlier: _DayBatch) -> None:
+        """Dates can't be subtracted, so the keys whose sums differ are added up again from the batches' sums."""
+        new, old = self._read(batch.id), self._read(earlier.id)
+        keys = materialize(new.subtract(old).union(old.subtract(new)).select(*_KEYS).distinct())
+        days = [it.id for it in (self._latest_days() | {batch.day: batch}).values()]
+        others = [it for it in self.table.applied_batches() if not it.startswith(_DAY_PREFIX)]
+        totals = join_on(self._read(*days, *others), keys, _KEYS, "left_semi").groupBy(*_KEYS).agg(*_merged_sums())
+        totals = materialize(totals)
+        self.table.upsert(batch.id, totals, removed=join_on(keys, totals.select(*_KEYS), _KEYS, "left_anti"))
+
+    def _latest_days(self) -> dict[str, _DayBatch]:
+        batches = [_day_batch(it) for it in sorted(self.table.applied_batches()) if it.startswith(_DAY_PREFIX)]
+        return {batch.day: batch for batch in batches}
+
+    def _read(self, *batches: str) -> DataFrame:
+        return self._workspace.spark.read.schema(_TOTALS).parquet(*map(self._folder, batches))
+
+    def _folder(self, batch: str) -> str:
+        if not batch.startswith(_DAY_PREFIX):
+            return self._workspace.path(f"batch_sums/batch-{batch.encode().hex()}")
+        return self._workspace.path("batch_sums/{0.run}/day={0.day}".format(_day_batch(batch)))
+
+
+def _day_batch(batch: str) -> _DayBatch:
+    return _DayBatch(*batch.removeprefix(_DAY_PREFIX).split("."))
+
+
+def _sums() -> list[Column]:
+    return [
         F.count("*").alias("products_sold"),
         F.sum(finite_price()).alias("money_spent"),
         F.min("purchase_date").alias("first_date"),
         F.max("purchase_date").alias("last_date"),
-    )
+    ]
+
+
+def _merged_sums() -> list[Column]:
+    merges = {"products_sold": F.sum, "money_spent": F.sum, "first_date": F.min, "last_date": F.max}
+    return [merge(name).alias(name) for name, merge in merges.items()]
 
 
 def run_upsert_category_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

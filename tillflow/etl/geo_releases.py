@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow import schemas
+from tillflow.functions.aggregates import fingerprint
 from tillflow.functions.text import empty_to_null, is_blank, is_filled
+from tillflow.operators.evaluation import measure
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.files import parse_release_lines, read_release_files
 from tillflow.sources.tables import Tables
@@ -52,6 +56,35 @@ def names_of_location_lines(lines: DataFrame) -> DataFrame:
     return last.select("geoname_id", "names.*")
 
 
+@dataclass(frozen=True)
+class _Release:
+    """The ``rows`` of a release, its ``number``, and a fingerprint of its ``content``."""
+
+    rows: DataFrame
+    number: int
+    content: str
+
+    @property
+    def batch(self) -> str:
+        return f"{self.number}.{self.content}"
+
+    @classmethod
+    def identify(cls, table: KeyedTable, rows: DataFrame, number: int | None, may_be_past: bool) -> _Release:
+        """Without a number, rows replay the latest release if they equal it, or any such if ``may_be_past``."""
+        rows, summary = measure(rows, content=fingerprint(*rows.columns).cast("string"))
+        content = summary["content"]
+        applied = {int(it): stored for it, stored in (batch.split(".") for batch in table.applied_batches())}
+        latest = max(applied, default=0)
+        if number is None:
+            equal = [it for it, stored in applied.items() if stored == content and (may_be_past or it == latest)]
+            number = max(equal, default=latest + 1)
+        if applied.get(number, content) != content:
+            raise ValueError(f"release {number} is stored already, with other content")
+        if number not in applied and number < latest:
+            raise ValueError(f"release {number} is older than the stored release {latest}")
+        return cls(rows, number, content)
+
+
 class BlockPlaces:
     """The stored place of every network, with a log of what each release changed."""
 
@@ -62,19 +95,23 @@ class BlockPlaces:
         path = workspace.path("block_places")
         self.table = KeyedTable(workspace.spark, path, "network string, geoname_id bigint", ["network"])
 
-    def merge(self, release: int, places: DataFrame) -> DataFrame:
+    def merge(self, release: int | None, places: DataFrame, may_be_past: bool = False) -> DataFrame:
         """Make the table equal ``places``, writing only what differs, and return the release's change log.
 
         Networks compare as text. Each is logged as inserted, updated, deleted or unchanged. The log is
         written first and the table then changes in one step, so the merge can be repeated after a stop.
+
+        A known ``release`` number with other content is refused. Without a number, the content tells a replay of
+        the latest release, or with ``may_be_past`` of any, from the next one.
         """
-        log_path = self._workspace.path(f"block_changes/release={release}")
-        if not self.table.has_applied(release):
-            self._changes(places).write.mode("overwrite").parquet(log_path)
+        known = _Release.identify(self.table, places, release, may_be_past)
+        log_path = self._workspace.path(f"block_changes/release={known.number}")
+        if not self.table.has_applied(known.batch):
+            self._changes(known.rows).write.mode("overwrite").parquet(log_path)
         log = self._workspace.spark.read.schema(self._CHANGES).parquet(log_path)
         change = F.col("change")
         written = log.where(change.isin("inserted", "updated")).withColumnRenamed("new_geoname_id", "geoname_id")
-        self.table.upsert(release, written, removed=log.where(change == "deleted"))
+        self.table.upsert(known.batch, written, removed=log.where(change == "deleted"))
         return log
 
     def _changes(self, places: DataFrame) -> DataFrame:
@@ -104,26 +141,25 @@ class LocationHistory:
         path = workspace.path("location_history")
         self.table = KeyedTable(workspace.spark, path, self._VERSIONS, ["geoname_id", "from_release"])
 
-    def merge(self, release: int, places: DataFrame) -> None:
+    def merge(self, release: int | None, places: DataFrame, may_be_past: bool = False) -> None:
         """Close the versions that ``places`` changes or lacks and open its new ones, once per release.
 
-        ``places`` has one row per ``geoname_id``. Empty names count as null.
+        ``places`` has one row per ``geoname_id``. Empty names count as null. Releases are told apart as in
+        ``BlockPlaces.merge``.
         """
-        applied = {int(batch) for batch in self.table.applied_batches()}
-        if release not in applied and release < max(applied, default=release):
-            raise ValueError(f"release {release} is older than the stored release {max(applied)}")
-        current = self.table.read().where(F.col("to_release").isNull())
-        old = current.select("geoname_id", "from_release", F.struct(*_PLACE_NAMES).alias("old"))
-        names = F.struct(*[empty_to_null(name).alias(name) for name in _PLACE_NAMES])
-        changed = old.join(places.select("geoname_id", names.alias("new")), "geoname_id", "full").where(
+        named = places.select("geoname_id", *[empty_to_null(name).alias(name) for name in _PLACE_NAMES])
+        known = _Release.identify(self.table, named, release, may_be_past)
+        current, names = self.table.read().where(F.col("to_release").isNull()), F.struct(*_PLACE_NAMES)
+        old = current.select("geoname_id", "from_release", names.alias("old"))
+        changed = old.join(known.rows.select("geoname_id", names.alias("new")), "geoname_id", "full").where(
             ~F.col("old").eqNullSafe(F.col("new"))
         )
-        closed = F.struct("from_release", F.lit(release - 1).alias("to_release"), F.col("old").alias("names"))
+        closed = F.struct("from_release", F.lit(known.number - 1).alias("to_release"), F.col("old").alias("names"))
         opened = F.struct(
-            F.lit(release).alias("from_release"), F.lit(None).alias("to_release"), F.col("new").alias("names")
+            F.lit(known.number).alias("from_release"), F.lit(None).alias("to_release"), F.col("new").alias("names")
         )
         versions = changed.select("geoname_id", F.inline(F.array(closed, opened))).where(F.col("names").isNotNull())
-        self.table.upsert(release, versions.select("geoname_id", "from_release", "to_release", "names.*"))
+        self.table.upsert(known.batch, versions.select("geoname_id", "from_release", "to_release", "names.*"))
 
     def as_of(self, release: int) -> DataFrame:
         """The places with the names that they had in a release."""
@@ -135,13 +171,15 @@ class LocationHistory:
 def run_upsert_geo_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the next release of the address list into the stored one and report each network's change."""
     tables, stored = Tables(spark, data_dir), BlockPlaces(Workspace(spark, output_dir))
-    stored.table.replace(1, places_of_blocks(tables.blocks))
-    return stored.merge(2, places_of_block_lines(tables.block_lines))
+    stored.merge(None, places_of_blocks(tables.blocks), may_be_past=True)
+    # The first delivery is a release of its own even if it changes nothing.
+    number = 2 if len(stored.table.applied_batches()) == 1 else None
+    return stored.merge(number, places_of_block_lines(tables.block_lines))
 
 
 def run_geo_location_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the place list in use and its next release into a versioned location table."""
     tables, history = Tables(spark, data_dir), LocationHistory(Workspace(spark, output_dir))
-    history.merge(1, tables.locations)
-    history.merge(2, names_of_location_lines(tables.location_lines))
+    history.merge(None, tables.locations, may_be_past=True)
+    history.merge(None, names_of_location_lines(tables.location_lines))
     return history.table.read()

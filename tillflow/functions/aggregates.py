@@ -15,6 +15,12 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def fingerprint(*names: str) -> Column:
+    """A number that changes with the rows' values in these columns, but not with their order. Fingerprints add up."""
+    # The hash skips nulls, so it has to be told where they were.
+    return sum_or_zero(F.xxhash64(*names, *[F.isnull(name) for name in names]).cast("decimal(28,0)"))
+
+
 def level_name(levels: Mapping[str, Sequence[str]]) -> Column:
     """The ``level`` of a cube or rollup row: the entry of ``levels`` whose columns it is grouped by.
 

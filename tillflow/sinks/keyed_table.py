@@ -2,7 +2,8 @@
 
 Each batch writes a new folder, holding either the rows that it changed or the whole table, and then an
 empty marker file. A folder without a marker doesn't count, so a job that stops leaves the table as it was
-before the batch or after it, and the markers tell which batches are applied.
+before the batch or after it, and the markers tell which batches are applied. They lie in numbered pages,
+one per snapshot, so a batch lists only the last few however old the table is.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _VERSION, _REMOVED = "_version", "_removed"
 
 
 class _Commit(NamedTuple):
+    page: int
     version: int
     kind: str
     batch: str
@@ -56,13 +58,18 @@ class KeyedTable:
         self.keys = list(keys)
         self.compact_every = compact_every
 
+    def is_new(self) -> bool:
+        """Whether no batch is applied yet."""
+        return not self._current_commits()
+
     def applied_batches(self) -> set[str]:
-        """The ids of the batches that the table holds, as text."""
-        return {commit.batch for commit in self._commits()}
+        """The ids of all batches that the table holds, as text. This lists the whole history."""
+        return {commit.batch for commit in self._commits("*")}
 
     def has_applied(self, batch: BatchId) -> bool:
         """Whether the table holds the batch."""
-        return str(batch) in self.applied_batches()
+        is_recent = any(commit.batch == str(batch) for commit in self._current_commits())
+        return is_recent or filesystem.exists(self.spark, self._receipt(batch))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later batches don't change the returned rows."""
@@ -107,30 +114,39 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new read needs. The table never deletes them; a retention policy may."""
-        commits = self._commits()
-        return [self._folder(commit) for commit in commits[: _last_snapshot(commits)]]
+        current = self._current_commits()
+        return [self._folder(commit) for commit in self._commits("*") if commit < current[0]]
 
     def _commit(self, kind: str, batch: BatchId, rows: DataFrame) -> None:
         if not re.fullmatch(r"[\w.-]+", str(batch)):
             raise ValueError(f"a batch id must be usable in a file name, got {batch!r}")
-        commit = _Commit(len(self._commits()), kind, str(batch))
+        current = self._current_commits()
+        page, version = (current[-1].page, current[-1].version) if current else (-1, -1)
+        commit = _Commit(page + (kind == _SNAPSHOT), version + 1, kind, str(batch))
         if kind == _CHANGES:
             rows = rows.withColumn(_VERSION, F.lit(commit.version).cast("long"))
+        else:
+            # The closing page won't be listed again, so its batches get receipts that can be looked up by name.
+            for receipt in {self._receipt(it.batch) for it in current}:
+                if not filesystem.exists(self.spark, receipt):
+                    filesystem.touch(self.spark, receipt)
         rows.write.mode("overwrite").parquet(self._folder(commit))
-        filesystem.touch(self.spark, f"{self.path}/_commits/{commit.name}")
+        filesystem.touch(self.spark, f"{self.path}/_commits/{commit.page}/{commit.name}")
 
-    def _commits(self) -> list[_Commit]:
-        markers = filesystem.glob(self.spark, f"{self.path}/_commits/[0-9]*")
-        parts = [marker.rpartition("/")[2].split(".", 2) for marker in markers]
-        return [_Commit(int(version), kind, batch) for version, kind, batch in parts]
+    def _commits(self, page: int | str) -> list[_Commit]:
+        markers = [it.split("/")[-2:] for it in filesystem.glob(self.spark, f"{self.path}/_commits/{page}/[0-9]*")]
+        parts = [(number, *name.split(".", 2)) for number, name in markers]
+        return sorted(_Commit(int(number), int(version), kind, batch) for number, version, kind, batch in parts)
 
     def _current_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[_last_snapshot(commits) :]
+        """The latest snapshot and the changes since. A stop may have left the last page without a marker."""
+        pages = range(filesystem.count_numbered(self.spark, f"{self.path}/_commits"))
+        if not pages and filesystem.glob(self.spark, f"{self.path}/_commits/*"):
+            raise ValueError(f"{self.path} has markers outside any page; rebuild it in a new folder")
+        return next(filter(None, map(self._commits, reversed(pages))), [])
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/{commit.name}"
 
-
-def _last_snapshot(commits: Sequence[_Commit]) -> int:
-    return max((commit.version for commit in commits if commit.kind == _SNAPSHOT), default=0)
+    def _receipt(self, batch: BatchId) -> str:
+        return f"{self.path}/_applied/{batch}"

@@ -6,13 +6,14 @@ task. Each micro-batch is aggregated in parallel and then merged with the state
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import MAXYEAR, MINYEAR, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import merged_totals, sales_totals
-from tillflow.functions.times import epoch_millis, event_time, time_slot
+from tillflow.functions.times import epoch_millis, event_time, interval, time_slot
+from tillflow.operators.days import days_of
 from tillflow.operators.evaluation import materialize, with_parsed
 from tillflow.operators.joins import Lookup
 from tillflow.operators.sequences import with_session, with_time_before
@@ -20,8 +21,9 @@ from tillflow.plans.clients import VISIT_GAP, time_span, visit_pieces
 from tillflow.plans.purchase_views import of_clients, of_products, timed
 from tillflow.sinks.day_log import DayLog
 from tillflow.sinks.keyed_table import KeyedTable
+from tillflow.sinks.span_table import SpanTable
 from tillflow.sources.tables import Tables
-from tillflow.streaming.serving import LiveTable, serve
+from tillflow.streaming.serving import LiveTable, serve, serve_table
 from tillflow.workspace import Workspace
 
 REPEAT_WINDOW = timedelta(minutes=10)
@@ -48,26 +50,24 @@ def stream_client_sessions(
 ) -> LiveTable:
     """Keep each client's shopping visits, including the open ones.
 
-    A batch's purchases are chained with the stored visits of their clients. A visit that a late purchase
-    extends backwards or joins to an earlier one loses its row to the merged visit.
+    A batch's purchases are chained with the stored visits of the days within ``gap`` of them; other days are
+    neither read nor written. A visit that a late purchase extends or joins to another gives way to the merged one.
     """
 
-    def merge(sessions: KeyedTable, batch: int, arrived: DataFrame) -> None:
-        pieces = visit_pieces(arrived, gap).withColumn("is_new", F.lit(True))
-        if sessions.applied_batches():
+    def merge(sessions: SpanTable, batch: int, arrived: DataFrame) -> None:
+        pieces, parts = visit_pieces(arrived, gap), []
+        if not sessions.is_new():
             pieces = materialize(pieces)
-            clients = Lookup(pieces.select("client_ip").distinct(), ["client_ip"])
-            stored = clients.join(sessions.read(), "left_semi", skewed=False)
-            pieces = materialize(pieces.unionByName(stored.withColumn("is_new", F.lit(False))))
-        chained = with_session(pieces, ["client_ip"], gap)
-        merged = chained.groupBy("client_ip", "session_number").agg(
-            *time_span(), *merged_totals(), F.bool_or("is_new").alias("is_new")
-        )
-        superseded = chained.where(~F.col("is_new") & (F.col("first_time") != F.col("session_start")))
-        sessions.upsert(batch, merged.where("is_new"), removed=superseded)
+            first, last = F.col("first_time") - interval(gap), F.col("last_time") + interval(gap)
+            reached = pieces.select(F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("purchase_date"))
+            parts = sessions.parts_on(days_of(reached.where(F.year("purchase_date").between(MINYEAR, MAXYEAR))))
+        chained = with_session(pieces.unionByName(sessions.read(parts)), ["client_ip"], gap)
+        merged = chained.groupBy("client_ip", "session_number").agg(*time_span(), *merged_totals())
+        sessions.replace_parts(batch, parts, merged)
 
     schema = "client_ip string, first_time timestamp_ntz, last_time timestamp_ntz, purchases bigint, money_spent double"
-    return serve(purchases, workspace, "client_sessions", ["client_ip", "first_time"], every, merge, schema)
+    table = SpanTable(workspace.spark, workspace.path("client_sessions"), schema)
+    return serve_table(purchases, workspace, "client_sessions", table, every, merge)
 
 
 def stream_repeat_purchases(
@@ -88,7 +88,7 @@ def stream_repeat_purchases(
         bought = timed(of_products(of_clients(arrived)))
         days = log.write(batch, bought.withColumn("purchase_date", F.col("event_time").cast("date")))
         known = log.read_around(days, within)
-        if flags.applied_batches():
+        if not flags.is_new():
             known = known.withColumn("slot", time_slot("event_time", within))
             slots = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
             nearby = known.where(F.col("batch") == batch).select(*buyer, slots).distinct()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,8 +17,10 @@ from pyspark.sql.types import StructType
 
 from tillflow import filesystem
 from tillflow.sinks.keyed_table import KeyedTable
+from tillflow.sinks.span_table import SpanTable
 from tillflow.workspace import Workspace
 
+Table = TypeVar("Table", KeyedTable, SpanTable)
 BatchHandler = Callable[[KeyedTable, int, DataFrame], None]
 
 
@@ -26,7 +29,7 @@ class LiveTable:
     """A running query and the table that it keeps current."""
 
     query: StreamingQuery
-    table: KeyedTable
+    table: KeyedTable | SpanTable
 
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch."""
@@ -56,7 +59,20 @@ def serve(
 ) -> LiveTable:
     """Hand each micro-batch of ``updates`` to ``apply``, which by default upserts it into the table ``name``."""
     table = KeyedTable(workspace.spark, workspace.path(name), schema or updates.schema, keys)
-    if table.applied_batches() and not filesystem.glob(workspace.spark, _checkpoint(workspace, name)):
+    return serve_table(updates, workspace, name, table, every, apply, output_mode)
+
+
+def serve_table(
+    updates: DataFrame,
+    workspace: Workspace,
+    name: str,
+    table: Table,
+    every: str | None,
+    apply: Callable[[Table, int, DataFrame], None],
+    output_mode: str = "update",
+) -> LiveTable:
+    """Run the job ``name``, which hands ``apply`` each micro-batch that ``table`` doesn't hold yet."""
+    if not table.is_new() and not filesystem.exists(workspace.spark, _checkpoint(workspace, name)):
         raise FileNotFoundError(f"{table.path} has lost its checkpoint, so new batches would pass for replays")
 
     def handle(rows: DataFrame, batch: int) -> None:
