@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests import awkward_tables
-from tests.support import add_file
+from tests.support import add_file, plan_of
 from tillflow.session import build_session
 from tillflow.sources.tables import TABLE_SCHEMAS
 from tillflow.workspace import Workspace
@@ -59,6 +59,24 @@ def in_new_york(configure):
     configure("spark.sql.session.timeZone", "America/New_York")
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans of everything that gets checkpointed, collected or written, which a result's own plan hides."""
+    recorded, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def record_and_run(rows, *args, **options):
+            recorded.append(plan_of(rows))
+            return action(rows, *args, **options)
+
+        return record_and_run
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return recorded
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "output"))

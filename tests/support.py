@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -19,6 +20,8 @@ from tillflow.sources.tables import TABLE_SCHEMAS
 
 def scale_dir(scale: str) -> str:
     """The folder of the generated tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the generated tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

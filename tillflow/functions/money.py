@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.columns import ColumnOrName, column
 
+# A hundred times the sum of 10^12 prices below this still fits the exact type.
+_EXACT_LIMIT = 1e18
+
 
 def is_finite(price: ColumnOrName = "product_price") -> Column:
     """Whether the price is a real number; null for null. Spark sorts NaN above every number."""
@@ -26,8 +29,16 @@ def positive_price(price: ColumnOrName = "product_price") -> Column:
 
 
 def exact_price(price: ColumnOrName = "product_price") -> Column:
-    """The finite price rounded to six decimals, in a type whose sums don't depend on the order of rows."""
-    return finite_price(price).cast("decimal(38,6)")
+    """The finite price rounded to six decimals, in a type whose sums don't depend on the order of rows.
+
+    A price too large for that type is 0 here, and is summed as ``outsized_price`` instead.
+    """
+    return (finite_price(price) - outsized_price(price)).cast("decimal(38,6)")
+
+
+def outsized_price(price: ColumnOrName = "product_price") -> Column:
+    """The finite price if ``exact_price`` can't hold it, else 0."""
+    return F.when(F.abs(price) < _EXACT_LIMIT, 0.0).otherwise(finite_price(price))
 
 
 def sales_totals() -> list[Column]:

@@ -14,9 +14,12 @@ are passed on to the matches. The rows to be matched have the column ``address``
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.operators.evaluation import materialize
 from tillflow.operators.joins import Lookup
 
 # A cell is 64 times as wide as the narrowest block of its grid: a /32 on the fine one, a /20 on the coarse.
@@ -47,11 +50,11 @@ class BlockIndex:
         """Like ``match_addresses``, for input in which one address may hold any share of the rows.
 
         An index too large to broadcast is matched with the distinct addresses first, so the rows
-        themselves are shuffled only once.
+        themselves are read twice and shuffled once.
         """
         if self._cells.is_broadcast:
             return self.match_addresses(rows)
-        return Lookup(self.match_addresses(rows.select("address").distinct()), ["address"]).join(rows)
+        return _join_by_address(rows, self.match_addresses, "inner")
 
 
 class NarrowestBlockIndex:
@@ -80,7 +83,7 @@ class NarrowestBlockIndex:
         """
         if self._cells.is_broadcast:
             return self._look_up(rows, name)
-        return Lookup(self._look_up(rows.select("address").distinct(), name), ["address"]).join(rows, "left")
+        return _join_by_address(rows, lambda addresses: self._look_up(addresses, name), "left")
 
     def _look_up(self, rows: DataFrame, name: str) -> DataFrame:
         rows = rows.withColumn(name, F.lit(None))
@@ -92,6 +95,12 @@ class NarrowestBlockIndex:
         return rows
 
 
+def _join_by_address(rows: DataFrame, locate: Callable[[DataFrame], DataFrame], how: str) -> DataFrame:
+    """Locate each distinct address once and join the result back. One count finds them and the hot ones too."""
+    sizes = materialize(rows.groupBy("address").agg(F.count("*").alias("size")))
+    return Lookup(locate(sizes.select("address")), ["address"]).join(rows, how, sizes=sizes)
+
+
 def _filed_under_cells(blocks: DataFrame) -> DataFrame:
     first, last = _cell("first_address", _BITS_OF_GRID), _cell(_LAST_ADDRESS, _BITS_OF_GRID)
     return blocks.selectExpr("*", f"explode(sequence({first}, {last})) AS {_CELL}")

@@ -7,6 +7,7 @@ in one place. Its result is checkpointed, so losing an executor costs one iterat
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from functools import reduce
 
 import pandas as pd
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.aggregates import sum_or_zero
 from tillflow.operators.evaluation import materialize, measure
 from tillflow.operators.joins import Lookup
+from tillflow.operators.skew import parts_per_key
 
 
 def with_weight_leaving(edges: DataFrame) -> DataFrame:
@@ -36,16 +38,16 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     edges = materialize(edges)
     share = (F.col("weight") / F.col("leaving") * damping).alias("share")
     shares = with_weight_leaving(edges).select(F.col("source").alias("node"), "target", share)
-    # Ranges of targets let each task finish most sums itself, while still splitting a hub's edges.
-    shares = materialize(shares.repartitionByRange("target", "node")).persist()
 
     def wave(amounts: DataFrame) -> Lookup:
         return Lookup(amounts.toDF("node", "amount"), ["node"], total=sum_or_zero("amount"))
 
+    # The first wave holds every node, so no later one is larger.
+    waves = [wave(edges.select(F.explode(F.array("source", "target")), F.lit(1.0)).distinct())]
+    shares, meet = (_beside_broadcasts if waves[0].is_broadcast else _partitioned_by_node)(shares)
     try:
-        waves = [wave(edges.select(F.explode(F.array("source", "target")), F.lit(1.0)).distinct())]
         for _ in range(iterations):
-            waves.append(wave(waves[-1].join(shares).groupBy("target").agg(F.expr("sum(share * amount)"))))
+            waves.append(wave(meet(waves[-1]).groupBy("target").agg(F.expr("sum(share * amount)"))))
     finally:
         shares.unpersist()
 
@@ -54,6 +56,24 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     return reduce(DataFrame.union, weighted).groupBy("node").agg(F.expr("sum(amount * size) AS score"))
 
 
+def _beside_broadcasts(edges: DataFrame) -> tuple[DataFrame, Callable[[Lookup], DataFrame]]:
+    """Cached edges, and a way to join them with one broadcast table of nodes after another."""
+    # Ranges of targets let each task finish most sums itself, while still splitting a hub's edges.
+    edges = materialize(edges.repartitionByRange("target", "node")).persist()
+    return edges, lambda nodes: nodes.join(edges)
+
+
+def _partitioned_by_node(edges: DataFrame) -> tuple[DataFrame, Callable[[Lookup], DataFrame]]:
+    """Cached edges that are salted, shuffled and sorted once, so that each join moves only the nodes."""
+    edges = materialize(edges)
+    salts = parts_per_key(edges, ["node"])
+    salts = F.lit(1) if salts is None else salts
+    salted = edges.withColumn("salt", F.pmod(F.hash("target"), salts))
+    salted = salted.repartition("node", "salt").sortWithinPartitions("node", "salt").persist()
+    copies = F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted, lambda nodes: salted.join(nodes.table.withColumn("salt", copies).hint("merge"), ["node", "salt"])
+
+
 def _dealing_sizes(wave_totals: list[float]) -> list[float]:
     """What each iteration deals to every node to bring the scores back to a sum of 1, latest first."""
     nodes, *surviving = wave_totals

@@ -63,11 +63,17 @@ class Lookup:
         self.is_broadcast: bool = self.summary["bytes"] <= broadcast_limit(table.sparkSession)
 
     def join(
-        self, rows: DataFrame, how: str = "inner", condition: Column | None = None, skewed: bool = True
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        condition: Column | None = None,
+        skewed: bool = True,
+        sizes: DataFrame | None = None,
     ) -> DataFrame:
         """``rows`` joined to the table; ``how`` is inner, left, left_semi or left_anti.
 
-        Pass ``skewed=False`` if the rows per key have a known bound; it saves the search for hot keys.
+        Pass ``skewed=False`` if the rows per key have a known bound; it saves the search for hot keys. If the
+        rows are counted already, pass the keys with their ``size`` as ``sizes``, and the search reads only those.
         """
         for key in self.keys:
             # Equal values of different types hash differently, and would disagree about their salts.
@@ -75,7 +81,8 @@ class Lookup:
                 raise TypeError(f"the key {key} must have the same type in the rows and in the lookup table")
         if self.is_broadcast:
             return join_on(rows, F.broadcast(self.table), self.keys, how, condition)
-        salts = parts_per_key(rows, self.keys) if skewed else None
+        counted, size = (rows, None) if sizes is None else (sizes, "size")
+        salts = parts_per_key(counted, self.keys, size) if skewed else None
         if salts is None:
             return join_on(rows, self.table.hint("merge"), self.keys, how, condition)
         salted = rows.withColumn(_SALT, F.pmod(row_spread(rows), salts).cast("int"))

@@ -58,7 +58,7 @@ class Distribution:
         part = F.coalesce(F.when(too_large, F.floor(fraction * _SPLIT_FACTOR)), F.col("_value"))
         while True:
             lookup = Lookup(ranges, [*self._keys, "_bucket"], to_split=F.count_if(too_large))
-            inside = lookup.join(self._values, condition=F.col("_value").between(F.col("low"), F.col("high")))
+            inside = lookup.join(self._values, condition=F.expr("_value BETWEEN low AND high"), sizes=self.buckets)
             parts = inside.groupBy(*self._keys, *_SEARCH_COLUMNS, part.alias("_part"))
             ranges = self._holding_position(parts.agg(*_bucket_summary()))
             if not lookup.summary["to_split"]:

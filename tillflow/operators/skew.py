@@ -20,10 +20,13 @@ _HASH_SLOTS = 4096
 _PART_OF_A_TASK = 0.25
 
 
-def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many parts a key's rows should be cut, as an expression over ``keys``; None if none is hot."""
+def parts_per_key(rows: DataFrame, keys: Sequence[str], size: str | None = None) -> Column | None:
+    """Into how many parts a key's rows should be cut, as an expression over ``keys``; None if none is hot.
+
+    If ``rows`` are counts already, ``size`` names the column that says how many each stands for.
+    """
     slot = F.pmod(F.xxhash64(*keys), F.lit(_HASH_SLOTS)).cast("int")
-    counted = dict(rows.groupBy(slot).count().collect())
+    counted = dict(rows.groupBy(slot).agg(F.sum(size or F.lit(1))).collect())
     sizes = [counted.get(number, 0) for number in range(_HASH_SLOTS)]
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordinary, part_size = statistics.median(sizes), max(sum(sizes) / tasks * _PART_OF_A_TASK, 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillflow import schemas
 from tillflow.functions import ipv4
 from tillflow.functions.aggregates import level_name, sum_or_zero
-from tillflow.functions.money import exact_price, finite_price, is_finite, merged_totals
+from tillflow.functions.money import exact_price, finite_price, is_finite, merged_totals, outsized_price
 from tillflow.functions.times import local_hour, zone_names, zoned_time
 from tillflow.operators.cidr_join import BlockIndex
 from tillflow.operators.evaluation import with_parsed
@@ -113,22 +113,19 @@ def top_subnets_per_country(
     Sums are exact, so that equal spend is a tie, which goes to the lower subnet.
     """
     clients = purchases.where(is_finite()).groupBy("client_ip")
-    totals = addressed(clients.agg(F.count("*").alias("purchases"), F.sum(exact_price()).alias("money_spent")))
+    sums = {"purchases": F.lit(1), "exact": exact_price(), "huge": outsized_price()}
+    totals = addressed(clients.agg(*[F.sum(value).alias(name) for name, value in sums.items()]))
     subnets = (
         country_index(blocks, locations)
         .match_addresses(totals)
         .groupBy("country_name", ipv4.mask_ip("address", prefix_length).alias("subnet"))
-        .agg(*merged_totals(times="block_rows"), F.count_distinct("address").alias("addresses"))
-    )
-    best = top_k_per_group(subnets, ["country_name"], [F.desc("money_spent"), "subnet"], k, "subnet_rank")
-    return best.select(
-        "country_name",
-        "subnet_rank",
-        ipv4.format_cidr("subnet", prefix_length).alias("subnet"),
-        "purchases",
-        "addresses",
-        F.col("money_spent").cast("double"),
+        .agg(*[F.expr(f"sum({it} * block_rows) AS {it}") for it in sums], F.expr("count(DISTINCT address) addresses"))
+        .withColumn("money_spent", F.col("exact").cast("double") + F.col("huge"))
     )
+    order = [F.desc("money_spent"), F.desc("exact"), "subnet"]
+    best = top_k_per_group(subnets, ["country_name"], order, k, "subnet_rank")
+    subnet = ipv4.format_cidr("subnet", prefix_length).alias("subnet")
+    return best.select("country_name", "subnet_rank", subnet, "purchases", "addresses", "money_spent")
 
 
 def local_hour_profile(purchases: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:

@@ -69,10 +69,11 @@ def price_outliers(purchases: DataFrame, factor: float = 5, min_sales: int = 5)
     """
     priced = of_products(purchases).where(is_finite())
     price, median = F.col("product_price"), F.col("median_price")
-    medians = Distribution(priced, ["product_name"], "product_price").quantiles({"median_price": 0.5})
+    prices = Distribution(priced, ["product_name"], "product_price")
+    medians = prices.quantiles({"median_price": 0.5})
     judged = medians.where((F.col("group_size") >= min_sales) & (median > 0)).drop("group_size")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
-    outliers = Lookup(judged, ["product_name"]).join(priced, condition=direction.isNotNull())
+    outliers = Lookup(judged, ["product_name"]).join(priced, condition=direction.isNotNull(), sizes=prices.buckets)
     return outliers.withColumn("direction", direction)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import level_name
-from tillflow.functions.money import exact_price, finite_price, is_finite, merged_totals
+from tillflow.functions.money import exact_price, finite_price, is_finite, merged_totals, outsized_price
 from tillflow.functions.text import is_filled
 from tillflow.operators.joins import join_on
 from tillflow.operators.quantiles import Distribution
@@ -119,19 +119,25 @@ def product_revenue_classes(purchases: DataFrame, a_percent: int = 80, b_percent
     Prices below a cent are left out. Sums are exact, so ranks and classes don't depend on row order.
     """
     sales = of_products(purchases).where(is_finite() & (F.col("product_price") >= _SMALLEST_REVENUE_PRICE))
-    revenues = sales.groupBy("product_name").agg(F.sum(exact_price()).alias("revenue"))
-    running = {"revenue_rank": F.lit(1), "cumulative": F.col("revenue")}
-    ranked = with_running_sums(revenues, [], [F.desc("revenue"), "product_name"], running)
+    sums = F.sum(exact_price()).alias("exact"), F.sum(outsized_price()).alias("huge")
+    revenues = sales.groupBy("product_name").agg(*sums)
+    revenues = revenues.withColumn("revenue", F.col("exact").cast("double") + F.col("huge"))
+    running = {"revenue_rank": F.lit(1), "exact_so_far": F.col("exact"), "huge_so_far": F.col("huge")}
+    ranked = with_running_sums(revenues, [], [F.desc("revenue"), F.desc("exact"), "product_name"], running)
+    totals = ranked.agg(F.struct(F.sum("exact").alias("exact"), F.sum("huge").alias("huge"))).scalar()
 
     def starts_below(percent: int) -> Column:
-        return (F.col("cumulative") - F.col("revenue")) * 100 < F.col("total") * percent
+        exact, huge = (
+            (F.col(f"{it}_so_far") - F.col(it)) * 100 - F.col(f"total.{it}") * percent for it in ("exact", "huge")
+        )
+        return exact.cast("double") + huge < 0
 
     revenue_class = F.when(starts_below(a_percent), "A").when(starts_below(b_percent), "B").otherwise("C")
-    return ranked.withColumn("total", ranked.agg(F.sum("revenue")).scalar()).select(
+    return ranked.withColumn("total", totals).select(
         "product_name",
-        F.col("revenue").cast("double"),
+        "revenue",
         "revenue_rank",
-        (F.col("cumulative").cast("double") / F.col("total").cast("double")).alias("cumulative_share"),
+        F.expr("(double(exact_so_far) + huge_so_far) / (double(total.exact) + total.huge) AS cumulative_share"),
         revenue_class.alias("revenue_class"),
     )
 
