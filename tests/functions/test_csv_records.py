@@ -29,6 +29,12 @@ def test_records_of_another_writer_are_split_into_their_fields(spark, quoting):
     assert rows_of(split.select("it.*")) == [tuple(field or None for field in record) for record in records]
 
 
+def test_extra_fields_never_change_how_a_line_is_split(spark):
+    for start in ('"unclosed,b,c', '"a"a,b,c', 'a,"b,b",c'):
+        lines = spark.createDataFrame([(start + ",x" * extra,) for extra in (0, 3, 30_000)], "line string")
+        assert lines.select(split_record("line", StructType.fromDDL(FIELDS))).distinct().count() == 1
+
+
 def test_joined_records_are_understood_by_another_reader(spark):
     records = random_records('a ,"\\#\r\n')
     lines = rows_of(spark.createDataFrame(records, FIELDS).select(join_record("a", "b", "c")))

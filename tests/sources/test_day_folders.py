@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from pathlib import Path
 
@@ -54,5 +55,6 @@ def test_odd_values_survive_the_day_folders(spark, workspace):
     days = DayFolderTable(spark, workspace.table_name("odd"), workspace.path("odd"), multiline=True).declare()
     rows = awkward_tables.purchases()
     days.append(table(spark, "purchases", rows))
-    expected = [tuple(None if value == "" else value for value in row) for row in rows]
+    # Infinity is no decimal number, so every reader takes it for an unknown price.
+    expected = [tuple(None if value in ("", math.inf, -math.inf) else value for value in row) for row in rows]
     assert_same_rows(days.read().drop("purchase_date"), expected)

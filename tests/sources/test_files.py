@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows
 from tillflow import schemas
-from tillflow.sources.files import read_by_header, read_purchase_files, read_release_files
+from tillflow.sources.files import read_by_header, read_lines, read_purchase_files, read_release_files
 
 
 def write(path, text):
@@ -24,6 +24,21 @@ def test_purchases_are_read_at_any_depth_and_bad_fields_spare_their_row(spark, t
     assert_same_rows(read_purchase_files(spark, str(tmp_path), multiline=multiline), expected)
 
 
+@pytest.mark.parametrize("options", [{}, {"multiline": True}, {"whole_files": True}], ids=str)
+def test_a_very_wide_line_is_read_like_any_other(spark, tmp_path, options):
+    write(tmp_path / "events", "a,b,1,t,ip" + ",x" * 50_000 + "\n")
+    assert_same_rows(read_purchase_files(spark, str(tmp_path), **options), [("a", "b", 1.0, "t", "ip")])
+
+
+def test_whole_files_keep_a_leading_mark_and_take_any_line_end(spark, tmp_path):
+    marked = "\N{ZERO WIDTH NO-BREAK SPACE}cup"
+    for name, text in {"a": f"{marked}\r\n\n{marked}\rlast", "b": "ended\r\n", "c": ""}.items():
+        write(tmp_path / name, text)
+    lines = read_lines(spark, str(tmp_path), whole_files=True)
+    assert_same_rows(lines, [(marked,), ("",), (marked,), ("last",), ("ended",)])
+    assert read_purchase_files(spark, str(tmp_path), whole_files=True).where(f"product_name = '{marked}'").count() == 2
+
+
 def test_files_still_being_written_can_be_left_out(spark, tmp_path):
     write(tmp_path / "day/done.csv", "done,,,,1.2.3.4\r\n")
     write(tmp_path / "day/open.csv.tmp", "open\n")

@@ -15,7 +15,7 @@ from tillflow.functions.times import event_date
 from tillflow.operators.days import Day, days_between, days_of, on_days
 from tillflow.operators.evaluation import materialize, with_parsed
 from tillflow.operators.joins import join_on
-from tillflow.sources.day_folders import DayFolderTable
+from tillflow.sources.day_folders import declare_day_table
 from tillflow.sources.files import parse_purchase_lines
 from tillflow.sources.tables import Tables
 from tillflow.streaming.landing import land_lines, read_landed
@@ -25,12 +25,12 @@ from tillflow.workspace import Workspace
 def register_day_partitions(
     spark: SparkSession, table: str, purchases_root: str, first_day: date, last_day: date, multiline: bool = False
 ) -> DataFrame:
-    """Declare an external table over ``yyyy/MM/dd`` folders and register a range of days.
+    """Declare an external table over ``yyyy/MM/dd`` or landed folders and register a range of days.
 
     Returns what the table holds for each of them, including the days without files.
     """
     days = days_between(first_day, last_day)
-    day_table = DayFolderTable(spark, table, purchases_root, multiline).declare()
+    day_table = declare_day_table(spark, table, purchases_root, multiline)
     day_table.register(days)
     registered = spark.range(len(days), numPartitions=1).select(
         F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("purchase_date")

@@ -12,9 +12,11 @@ from tillflow.etl.geo_releases import load_release
 from tillflow.etl.publishing import stack_reports
 from tillflow.functions.sql import register_address_functions
 from tillflow.plans.locating import price_by_block
-from tillflow.plans.reports import TOP_CATEGORIES, TOP_COUNTRIES, TOP_PRODUCTS
+from tillflow.plans.reports import TOP_CATEGORIES, TOP_COUNTRIES, TOP_PRODUCTS, all_reports
 from tillflow.sinks.delimited import export_delimited, read_delimited
-from tillflow.sources.day_folders import DayFolderTable
+from tillflow.sources.day_folders import LandedTable, declare_day_table
+from tillflow.sources.tables import Tables
+from tillflow.streaming.landing import land_lines
 from tillflow.workspace import Workspace
 
 PRODUCT_COUNTS_QUERY = """
@@ -75,20 +77,21 @@ def build_warehouse(
 ) -> DataFrame:
     """Recreate the warehouse tables from day folders and geo files, and export the three reports.
 
-    The source files stay as they are, so a rerun gives the same tables and exports. The exports lie under
-    ``exports`` in the output folder, ready for ``load_serving_tables``; they are returned stacked.
+    The day folders are named ``yyyy/MM/dd``, or are those of a landed stream. Their text is parsed once, into
+    the ORC table ``purchases``. The source files stay as they are, so a rerun gives the same tables and exports.
+    The exports lie under ``exports`` in the output folder, ready for ``load_serving_tables``, and are returned stacked.
     """
     workspace = Workspace(spark, output_dir, database_name)
     register_address_functions(spark)
-    day_table = DayFolderTable(spark, workspace.table_name("purchases"), purchases_root, multiline).declare()
+    day_table = declare_day_table(spark, workspace.table_name("purchase_files"), purchases_root, multiline)
     day_table.register(day_table.days_on_disk())
-    purchases = day_table.read()
     blocks = load_release(workspace, "geo_blocks", blocks_path, schemas.GEO_BLOCK, multiline)
     locations = load_release(workspace, "geo_locations", locations_path, schemas.GEO_LOCATION, multiline)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return workspace.replace_table(name, rows, "orc")
 
+    purchases = store("purchases", day_table.read())
     product_counts = store("product_counts", spark.sql(PRODUCT_COUNTS_QUERY, purchases=purchases))
     top_products = store(TOP_PRODUCTS, spark.sql(TOP_PRODUCTS_QUERY, product_counts=product_counts, k=k))
     networks = store("country_networks", spark.sql(COUNTRY_NETWORKS_QUERY, blocks=blocks, locations=locations))
@@ -101,9 +104,36 @@ def build_warehouse(
         TOP_PRODUCTS: top_products,
         TOP_COUNTRIES: spark.sql(TOP_COUNTRIES_QUERY, prices=prices, k=k),
     }
+    return _export(reports, workspace)
+
+
+def landed_lines_to_warehouse(
+    lines: DataFrame, blocks: DataFrame, locations: DataFrame, workspace: Workspace, k: int = 10
+) -> DataFrame:
+    """Land what a stream of ``raw_line`` values holds, declare a table over those folders and export the reports.
+
+    The landed files are read and parsed once, and not copied. Run again in the same workspace, it lands only
+    the new lines, however late, and reports on all. Returns what the export folders hold, stacked.
+    """
+    root = land_lines(lines, workspace).drain()
+    landed = LandedTable(workspace.spark, workspace.table_name("purchase_files"), root).declare()
+    landed.register(landed.days_on_disk())
+    reports = all_reports(landed.read(), blocks, locations, k, count_unnamed=False)
+    renamed = {name: report.withColumnRenamed("products_sold", "purchase_count") for name, report in reports.items()}
+    return _export(renamed, workspace)
+
+
+def _export(reports: dict[str, DataFrame], workspace: Workspace) -> DataFrame:
+    """Replace each report's folder, and return what the folders then hold."""
     exported = {}
     for name, report in reports.items():
         folder = workspace.path(f"exports/{name}")
         export_delimited(report, folder)
-        exported[name] = read_delimited(spark, folder, report.schema)
+        exported[name] = read_delimited(workspace.spark, folder, report.schema)
     return stack_reports(exported, "purchase_count")
+
+
+def run_landed_lines_to_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the line stream, declare the warehouse table over the landed folders and export the three reports."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    return landed_lines_to_warehouse(tables.stream("purchase_lines"), tables.blocks, tables.locations, workspace)

@@ -19,8 +19,10 @@ _DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _QUOTED_FIELD_PATTERN = r'"(?:[^"]++|"")*+"'
 FIELD_PATTERN = f'(?:{_QUOTED_FIELD_PATTERN}|[^",]*+)'
 
-# Spark's CSV parser fails on records with more fields than this.
-_PARSER_FIELD_LIMIT = 20480
+# Spark's CSV file reader reserves a slot per field, and fails on a record with more than this.
+_MAX_FIELDS_IN_FILES = 1 << 20
+_QUOTING = {"escape": '"'}
+_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def csv_options(multiline: bool = False) -> dict[str, str]:
@@ -28,7 +30,8 @@ def csv_options(multiline: bool = False) -> dict[str, str]:
 
     With ``multiline``, quoted fields may hold line breaks, and records end with a line feed.
     """
-    return {"escape": '"', **({"multiLine": "true", "lineSep": "\n"} if multiline else {})}
+    lines = {"multiLine": "true", "lineSep": "\n"} if multiline else {}
+    return {**_QUOTING, "maxColumns": str(_MAX_FIELDS_IN_FILES), **lines}
 
 
 def split_record(line: ColumnOrName, schema: StructType) -> Column:
@@ -36,10 +39,12 @@ def split_record(line: ColumnOrName, schema: StructType) -> Column:
 
     Missing and empty fields are null; extra fields are ignored, however many there are.
     """
+    # The parser would drop an unquoted mark from the start of the first line that it sees.
+    line, first = column(line), F.substring_index(line, ",", 1)
+    line = F.when(line.startswith(_MARK), F.overlay(line, _field_text(first), 1, F.length(first))).otherwise(line)
     field = f"(?:{_QUOTED_FIELD_PATTERN})?+[^,]*+"
     without_extra_fields = F.regexp_extract(line, rf"\A{field}(?:,{field}){{0,{len(schema) - 1}}}", 0)
-    record = F.when(F.octet_length(line) < _PARSER_FIELD_LIMIT, column(line)).otherwise(without_extra_fields)
-    return F.from_csv(record, as_text(schema).simpleString(), csv_options())
+    return F.from_csv(without_extra_fields, as_text(schema).simpleString(), _QUOTING)
 
 
 def is_record_of(line: ColumnOrName, field_count: int) -> Column:
@@ -76,7 +81,7 @@ def join_record(*values: ColumnOrName) -> Column:
 
 def _field_text(text: Column) -> Column:
     # Readers drop an unquoted byte order mark when its record happens to come first in a file.
-    needs_quotes = text.startswith("\N{ZERO WIDTH NO-BREAK SPACE}")
+    needs_quotes = text.startswith(_MARK)
     for special in ',"\r\n':
         needs_quotes |= text.contains(special)
     quote = F.lit('"')

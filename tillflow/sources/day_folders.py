@@ -1,32 +1,39 @@
-"""A day-partitioned external table over purchase CSV files that lie in ``yyyy/MM/dd`` folders."""
+"""Day-partitioned external tables over purchase files, in ``yyyy/MM/dd`` folders or as the stream lands them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow import filesystem, schemas
-from tillflow.functions.csv_records import csv_options
+from tillflow.functions.csv_records import csv_options, typed_fields
 from tillflow.functions.times import event_date
-from tillflow.operators.days import Day, days_of
-from tillflow.workspace import drop_external_table
+from tillflow.operators.days import Day, days_of, on_days
+from tillflow.sources.files import lines_of, parse_purchase_lines
+from tillflow.workspace import drop_external_table, shared_folder
 
 UNDATED_FOLDER = "undated"
 
 _DAY_FOLDER_GLOB = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 _DAYS_PER_STATEMENT = 500
+# What Spark calls the partition of null, and the log in which a stream lists its finished files.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LANDING_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
 class DayFolderTable:
-    """The catalog table ``name`` over the day folders under ``root``.
+    """The catalog table ``name`` over the ``yyyy/MM/dd`` folders under ``root``.
 
     Only registered days are visible, and a filter on ``purchase_date`` reads only the folders that it
-    selects. The table doesn't own its files: dropping it leaves them in place. Set ``multiline`` if
-    quoted fields may hold line breaks.
+    selects. The table doesn't own its files: dropping it leaves them in place. It holds the fields as text,
+    and ``read`` types them by the same rules as every other reader. Set ``multiline`` if quoted fields may
+    hold line breaks.
     """
 
     spark: SparkSession
@@ -36,18 +43,14 @@ class DayFolderTable:
 
     def declare(self) -> DayFolderTable:
         """Create the table with no day registered, replacing an earlier declaration."""
-        self.drop()
         options = {
             **csv_options(self.multiline),
             "emptyValue": "",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
         }
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({schemas.partitioned_by_day(schemas.PURCHASE).toDDL()}) USING csv "
-            f"OPTIONS ({', '.join(f'{key} {_literal(value)}' for key, value in options.items())}) "
-            f"PARTITIONED BY (purchase_date) LOCATION {_literal(filesystem.qualify(self.spark, self.root))}"
-        )
+        columns = schemas.partitioned_by_day(schemas.as_text(schemas.PURCHASE)).toDDL()
+        _recreate(self.spark, self.name, f"({columns}) USING csv", options, self.root)
         return self
 
     def drop(self) -> None:
@@ -56,34 +59,98 @@ class DayFolderTable:
 
     def register(self, days: Sequence[Day]) -> None:
         """Bind each day to its folder. Days that are registered already stay as they are."""
-        root = filesystem.qualify(self.spark, self.root)
-        clauses = [_partition_clause(root, day) for day in dict.fromkeys(days)]
-        for start in range(0, len(clauses), _DAYS_PER_STATEMENT):
-            some = " ".join(clauses[start : start + _DAYS_PER_STATEMENT])
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {some}")
-        self.spark.catalog.refreshTable(self.name)
+        folders = {day: UNDATED_FOLDER if day is None else day.isoformat().replace("-", "/") for day in days}
+        _add_partitions(self.spark, self.name, self.root, folders)
 
     def days_on_disk(self) -> list[Day]:
         """The days that have a folder, registered or not."""
         folders = filesystem.glob(self.spark, f"{self.root}/{_DAY_FOLDER_GLOB}")
         days = [date(*map(int, folder.split("/")[-3:])) for folder in folders]
-        return [None, *days] if filesystem.glob(self.spark, f"{self.root}/{UNDATED_FOLDER}") else days
+        return [None, *days] if filesystem.exists(self.spark, f"{self.root}/{UNDATED_FOLDER}") else days
 
     def append(self, purchases: DataFrame) -> None:
         """Add purchases as new files in the folders of their event dates, and register those days."""
-        dated = purchases.select(*schemas.PURCHASE.names, event_date("tstmp").alias("purchase_date"))
+        fields = [F.col(name).cast("string") for name in schemas.PURCHASE.names]
+        dated = purchases.select(*fields, event_date("tstmp").alias("purchase_date"))
         self.register(days_of(dated))
         dated.hint("rebalance", "purchase_date").write.insertInto(self.name)
 
     def read(self) -> DataFrame:
         """The purchases of the registered days, with ``purchase_date``."""
-        return self.spark.table(self.name)
+        return self.spark.table(self.name).select(*typed_fields(schemas.PURCHASE), "purchase_date")
 
 
-def _partition_clause(root: str, day: Day) -> str:
-    value = "NULL" if day is None else _literal(day.isoformat())
-    folder = UNDATED_FOLDER if day is None else day.isoformat().replace("-", "/")
-    return f"PARTITION (purchase_date = {value}) LOCATION {_literal(f'{root}/{folder}')}"
+@dataclass(frozen=True)
+class LandedTable:
+    """The catalog table ``name`` over the folders that a stream lands under ``root``, with a row per file.
+
+    Spark takes the files from the stream's own log, so those of unfinished batches stay invisible. Otherwise
+    it is used like a ``DayFolderTable``.
+    """
+
+    spark: SparkSession
+    name: str
+    root: str
+
+    def declare(self) -> LandedTable:
+        """Create the table with no day registered, replacing an earlier declaration."""
+        # Created directly over a stream's folder, a table would lose its declared partition column.
+        nowhere = f"{shared_folder(self.spark)}/tillflow-{uuid.uuid4().hex}"
+        definition = "(value string, purchase_date string) USING text"
+        _recreate(self.spark, self.name, definition, {"wholetext": "true"}, nowhere)
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(filesystem.qualify(self.spark, self.root))}")
+        return self
+
+    def register(self, days: Sequence[Day]) -> None:
+        """Bind each day to its folder. Days that are registered already stay as they are."""
+        folders = {day: f"purchase_date={day or _NULL_PARTITION}" for day in days}
+        _add_partitions(self.spark, self.name, self.root, folders)
+
+    def days_on_disk(self) -> list[Day]:
+        """The days that have a folder, registered or not."""
+        return list(map(_day_of_partition, filesystem.glob(self.spark, f"{self.root}/purchase_date=*")))
+
+    def read(self) -> DataFrame:
+        """The purchases of the registered days, with ``purchase_date``."""
+        registered = [_day_of_partition(name) for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        files = self.spark.table(self.name).withColumn("purchase_date", F.col("purchase_date").cast("date"))
+        if not files.inputFiles():
+            return schemas.empty_table(self.spark, schemas.partitioned_by_day(schemas.PURCHASE))
+        lines = files.where(on_days(registered)).select("purchase_date", lines_of("value", "\n").alias("raw_line"))
+        return parse_purchase_lines(lines).select(*schemas.PURCHASE.names, "purchase_date")
+
+
+def declare_day_table(
+    spark: SparkSession, name: str, root: str, multiline: bool = False
+) -> DayFolderTable | LandedTable:
+    """Declare the kind of table that fits the folders under ``root``."""
+    is_landed = filesystem.exists(spark, f"{root}/{_LANDING_LOG}")
+    return (LandedTable(spark, name, root) if is_landed else DayFolderTable(spark, name, root, multiline)).declare()
+
+
+def _recreate(spark: SparkSession, name: str, definition: str, options: Mapping[str, str], root: str) -> None:
+    drop_external_table(spark, name)
+    spark.sql(
+        f"CREATE TABLE {name} {definition} "
+        f"OPTIONS ({', '.join(f'{key} {_literal(value)}' for key, value in options.items())}) "
+        f"PARTITIONED BY (purchase_date) LOCATION {_literal(filesystem.qualify(spark, root))}"
+    )
+
+
+def _add_partitions(spark: SparkSession, name: str, root: str, folders: Mapping[Day, str]) -> None:
+    root = filesystem.qualify(spark, root)
+    clauses = [
+        f"PARTITION (purchase_date = {_literal(str(day)) if day else 'NULL'}) LOCATION {_literal(f'{root}/{folder}')}"
+        for day, folder in folders.items()
+    ]
+    for start in range(0, len(clauses), _DAYS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses[start : start + _DAYS_PER_STATEMENT])}")
+    spark.catalog.refreshTable(name)
+
+
+def _day_of_partition(name: str) -> Day:
+    value = name.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
 
 def _literal(text: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,9 +15,21 @@ from tillflow.operators.evaluation import with_parsed
 from tillflow.sources.tables import FILES_PER_BATCH
 
 
-def read_lines(spark: SparkSession, root: str, file_pattern: str | None = None) -> DataFrame:
-    """The ``raw_line`` values of all files at any depth under ``root``, or of those matching a glob."""
-    return _tree_reader(spark, file_pattern).text(root).select(F.col("value").alias("raw_line"))
+def read_lines(spark: SparkSession, root: str, file_pattern: str | None = None, whole_files: bool = False) -> DataFrame:
+    """The ``raw_line`` values of all files at any depth under ``root``, or of those matching a glob.
+
+    Spark splits large files among tasks, and takes a U+FEFF at the start of a file for its encoding mark.
+    With ``whole_files``, each file is read in one piece and that character stays text.
+    """
+    texts = _tree_reader(spark, file_pattern).text(root, wholetext=whole_files)
+    return texts.select((lines_of("value", r"\r\n?|\n") if whole_files else F.col("value")).alias("raw_line"))
+
+
+def lines_of(content: str, line_end: str) -> Column:
+    """A row for each line of a file's ``content``, where lines end with the pattern ``line_end``."""
+    pieces = F.split(content, line_end)
+    is_terminated = F.right(content, F.lit(1)).rlike(rf"\A(?:{line_end})?\z")
+    return F.explode(F.slice(pieces, 1, F.regexp_count(content, F.lit(line_end)) + (~is_terminated).cast("int")))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -40,13 +52,14 @@ def parse_release_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_purchase_files(
-    spark: SparkSession, root: str, file_pattern: str | None = None, multiline: bool = False
+    spark: SparkSession, root: str, file_pattern: str | None = None, multiline: bool = False, whole_files: bool = False
 ) -> DataFrame:
     """Purchases from the headerless CSV files at any depth under ``root``.
 
-    Set ``multiline`` if quoted fields may hold line breaks. A file is then read by a single task.
+    Set ``multiline`` if quoted fields may hold line breaks, or ``whole_files`` for rolled files whose lines may
+    begin with U+FEFF. Either way, a file is then read by a single task.
     """
-    return _typed(_read_fields(spark, root, schemas.PURCHASE, file_pattern, multiline), schemas.PURCHASE)
+    return _typed(_read_fields(spark, root, schemas.PURCHASE, file_pattern, multiline, whole_files), schemas.PURCHASE)
 
 
 def read_release_files(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
@@ -70,10 +83,10 @@ def _tree_reader(spark: SparkSession, file_pattern: str | None) -> DataFrameRead
 
 
 def _read_fields(
-    spark: SparkSession, root: str, schema: StructType, file_pattern: str | None, multiline: bool
+    spark: SparkSession, root: str, schema: StructType, file_pattern: str | None, multiline: bool, whole: bool = False
 ) -> DataFrame:
     if not multiline:
-        return _split_lines(read_lines(spark, root, file_pattern), schema)
+        return _split_lines(read_lines(spark, root, file_pattern, whole), schema)
     # The reader keeps the text of records with too few fields, which tells a blank line from a blank name.
     # It counts the fields only if all of them are used.
     reader = _tree_reader(spark, file_pattern).schema(schemas.as_text(schema).add("_text", "string"))

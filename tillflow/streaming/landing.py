@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import event_date
 from tillflow.sinks.delimited import to_lines
-from tillflow.sources.files import parse_purchase_lines, stream_lines
+from tillflow.sources.files import lines_of, parse_purchase_lines, stream_lines
 from tillflow.sources.generator import DEMO_TRAFFIC, generator_like
 from tillflow.sources.tables import Tables
 from tillflow.streaming.serving import start
@@ -53,11 +53,14 @@ def land_inbox(spark: SparkSession, inbox: str, output_dir: str, every: str | No
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """The ``purchase_date`` and ``raw_line`` of every landed line, without those of unfinished batches."""
-    landed = spark.read.text(root, lineSep="\n")
+    """The ``purchase_date`` and ``raw_line`` of every landed line, without those of unfinished batches.
+
+    Landed files are short, so each is read whole. Unlike reading by lines, that keeps a leading U+FEFF.
+    """
+    landed = spark.read.text(root, wholetext=True)
     # Before the first line lands, there is no day folder to take the column from.
     day = F.col("purchase_date") if "purchase_date" in landed.columns else F.lit(None)
-    return landed.select(day.cast("date").alias("purchase_date"), F.col("value").alias("raw_line"))
+    return landed.select(day.cast("date").alias("purchase_date"), lines_of("value", "\n").alias("raw_line"))
 
 
 def run_land_purchase_stream(
