@@ -42,7 +42,7 @@ def test_text_is_kept_from_a_surge_to_the_next_dive():
         f"<div><p>We use cookies.</p></div><table><tr><td>{MENU}<td>{BODY}</table><div>Imprint</div>",
         f"<header><h1>Site</h1></header><main>{BODY}</main><aside><p>{OTHER}</aside><footer>{OTHER}</footer>",
         f'<div>{OTHER}</div><article>{BODY}<section id="comments"><article><p>{OTHER}</article></section></article>',
-        f'<article>{BODY.replace("<p>Yes", f"<div class=adSlot>{OTHER}</div>{MENU}<p>Yes")}</article>',
+        "<article>" + BODY.replace("<p>Yes", f"<div class=adSlot>{OTHER}</div>{MENU}<p>Yes"),
         f"<article><header>{BODY.replace('</h1>', '</h1></header>')}</article><article>More</article>",
         f'<body class="sidebar"><form><div class="has-sidebar">{BODY}</div><div id="side_menu">{OTHER}</div></form>',
         f'{BODY}<form><p>{OTHER}</p></form><p hidden>{OTHER}<p style="display: none">{OTHER}',

@@ -47,6 +47,7 @@ def test_planted_documents(spark, tmp_path):
     library = Tokenizer.from_file(tokenizer_file(ENCODING_TOKENIZER))
     expected = [(row.doc_id, library.encode(row.text).ids) for row in mixed]
     assert sorted((row.doc_id, row.token_ids) for row in encoded) == expected
+    assert all(row.round_trip for row in encoded)
 
 
 def test_an_empty_table(spark, tmp_path):

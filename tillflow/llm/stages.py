@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.bpe import decode_tokens, encode_texts
 from tillflow.llm.frames import Carried
 from tillflow.llm.minhash import group_near_duplicates
 from tillflow.llm.pii import redact_personal_data
@@ -51,6 +52,17 @@ def replace_personal_data(docs: DataFrame) -> DataFrame:
     return carried.restore(redact_personal_data(carried.rows, text_col=carried.alias_of("text")).withColumns(changed))
 
 
+def replace_text_by_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """All rows with ``token_ids`` and ``n_tokens`` instead of their text, and whether the ids ``round_trip`` to it.
+
+    A null or empty text has no tokens.
+    """
+    carried = Carried(docs)
+    tokens = decode_tokens(encode_texts(carried.rows, tokenizer_path, carried.alias_of("text")), tokenizer_path)
+    round_trip = F.col("decoded") == carried.text("text")
+    return carried.restore(tokens, "token_ids", "n_tokens", round_trip=round_trip).drop("text")
+
+
 def run_stages(
     docs: DataFrame, stages: Sequence[tuple[str, Stage]], data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
