@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.llm import stages
-from tillflow.llm.bpe import encode_texts
 from tillflow.llm.mixing import mix_sources
 from tillflow.llm.queries import ENCODING_TOKENIZER, TRAINING_MIX, read_table
 from tillflow.llm.vocabularies import tokenizer_file
@@ -37,8 +36,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and ``n_tokens``; a null or empty text has none."""
-    return encode_texts(docs, tokenizer_file(ENCODING_TOKENIZER)).drop("text")
+    """Replace each text by its tokens, and decode them to confirm it; a null or empty text has none."""
+    return stages.replace_text_by_tokens(docs, tokenizer_file(ENCODING_TOKENIZER))
 
 
 STAGES = [
