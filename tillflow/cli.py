@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from tillflow.jobs import FILE_JOBS, Job, table_jobs
@@ -14,9 +14,9 @@ from tillflow.session import build_session
 _VALUE_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name, then store its result or print its first rows."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or FILE_JOBS | table_jobs()).parse_args(arguments))
     job, save_to, rows_to_show = options.pop("job"), options.pop("save"), options.pop("show")
     result = job(build_session(), **options)
     if result is None:
@@ -27,10 +27,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows_to_show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillflow", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in (FILE_JOBS | table_jobs()).items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
