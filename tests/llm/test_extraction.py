@@ -12,7 +12,9 @@ from hypothesis import strategies as st
 
 from tests.llm.support import assert_carries_other_columns, column, documents, generated, ordered, prose
 from tests.support import plan_of, scale_dir
-from tillflow.llm.html_text import dense_stretches, extract_main_text, main_text
+from tillflow.llm.extraction import extract_main_text
+from tillflow.llm.extraction.line_blocks import main_text, stretches_of
+from tillflow.llm.extraction.lines import Line
 from tillflow.llm.queries import run_html_extraction
 
 FIRST, SECOND, OTHER = (prose(random.Random(seed), 50) for seed in range(3))
@@ -29,10 +31,15 @@ def pages(spark, texts):
     return documents(spark, texts).toDF("page_id", "html")
 
 
-def test_text_is_kept_from_a_surge_to_the_next_dive():
-    lengths = [30, 0, 0, 0, 5, 400, 0, 0, 8, 0, 0, 0, 50, 0, 0, 0, 0, 150]
-    kept = [length for stretch in dense_stretches(lengths, 3, 120, 0.2) for length in lengths[stretch] if length]
-    assert kept == [5, 400, 8, 150]
+def test_lines_are_cut_where_the_window_sum_dives():
+    lines = [Line("x" * length) for length in (30, 0, 0, 0, 5, 400, 0, 0, 8, 0, 0, 0, 0, 150)]
+    assert [(it.size, it.peak) for it in stretches_of(lines, 3)] == [(30, 30), (413, 405), (150, 150)]
+
+
+def test_only_a_surge_that_is_laid_out_like_the_article_continues_it():
+    parts = [("a", FIRST), ("a", "Share this"), ("b", OTHER), ("a", SECOND)]
+    page = MENU.join(f'<div class="{kind}"><p>{text}</p></div>' for kind, text in parts)
+    assert extract(page.replace("<p>", "<h1>Title</h1><p>", 1)) == f"Title\n{FIRST}\n{SECOND}"
 
 
 @pytest.mark.parametrize(
@@ -40,6 +47,8 @@ def test_text_is_kept_from_a_surge_to_the_next_dive():
     [
         f"<div>Daily News</div><div>{MENU}</div><div>Buy now!</div><div>{BODY}</div><div>(c) Someone</div>",
         f"<div><p>We use cookies.</p></div><table><tr><td>{MENU}<td>{BODY}</table><div>Imprint</div>",
+        f'<div class="k1">{BODY}</div><div class="k2"><h3>Readers</h3>{f"<div><p>{OTHER}</div>" * 4}</div>',
+        "<div><h1>Title</h1>" + "".join(f"<div><p>{it}</p></div><div><img></div>" for it in ARTICLE.split("\n")[1:]),
         f"<header><h1>Site</h1></header><main>{BODY}</main><aside><p>{OTHER}</aside><footer>{OTHER}</footer>",
         f'<div>{OTHER}</div><article>{BODY}<section id="comments"><article><p>{OTHER}</article></section></article>',
         "<article>" + BODY.replace("<p>Yes", f"<div class=adSlot>{OTHER}</div>{MENU}<p>Yes"),

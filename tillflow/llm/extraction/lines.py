@@ -1,11 +1,7 @@
-"""The main text of web pages, by the distribution of text over blocks of lines.
-
-Stripped of its markup, a page is a list of lines. The article is where text crowds together: the sum of
-line lengths over a sliding window surges as it begins and dives to zero where only markup follows (Chen,
-"General web page text extraction based on the line-block distribution function", 2010).
+"""A page as lines of text, stripped of its markup and of what the markup names as furniture.
 
 Pages often come without line breaks, so the lines are made from the markup: one per block of text, and a
-blank one per tag where the layout changes.
+blank one per tag where the text moves on to another frame of the layout.
 """
 
 from __future__ import annotations
@@ -14,14 +10,10 @@ import html
 import itertools
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 from enum import IntEnum
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from tillflow.llm.batches import with_computed
+from typing import NamedTuple
 
 # HTML elements, by the part that they play in the layout.
 _RAW_TEXT = frozenset("iframe noembed noframes script style textarea title".split())
@@ -61,46 +53,19 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-def extract_main_text(
-    pages: DataFrame, html_col: str = "html", window: int = 3, surge: int = 120, min_share: float = 0.2
-) -> DataFrame:
-    """Add ``text``: the blocks of each page's article in page order, one per line.
-
-    Character references are decoded and white space inside a block becomes one space. Scripts, styles,
-    hidden elements and whatever the markup names as a menu, header, footer, sidebar, notice, advert, form or
-    comment are stripped with the tags. If the page marks an article or a main part, only lines in there count.
-
-    A stretch between two dives is kept if some ``window`` lines of it hold ``surge`` characters and it has
-    ``min_share`` of the text of the largest stretch. The largest is always kept, so a short article is too.
-
-    A null page, or one without main text, gives an empty text. Broken markup is read as far as it goes.
-    """
-
-    def extract(batch: pa.Array) -> list[list[str]]:
-        return [[main_text(page or "", window, surge, min_share) for page in batch.to_pylist()]]
+class Line(NamedTuple):
+    """A line's ``text``, the name of its ``block`` element, and a ``layout`` that frames of one kind share."""
 
-    return with_computed(pages, html_col, extract, "text string")
-
-
-def main_text(page: str, window: int, surge: int, min_share: float) -> str:
-    """The main text of one page."""
-    lines = _PageLines(page).main_lines()
-    stretches = dense_stretches([len(line) for line in lines], window, surge, min_share)
-    return "\n".join(line for stretch in stretches for line in lines[stretch] if line)
+    text: str = ""
+    block: str = ""
+    layout: tuple = ()
 
 
-def dense_stretches(lengths: Sequence[int], window: int, surge: int, min_share: float) -> list[slice]:
-    """The runs of lines that lead from the foot of a surge to the next dive."""
-    sums = [sum(lengths[start : start + window]) for start in range(len(lengths))]
-    dives = [-1, *[line for line, total in enumerate(sums) if total == 0], len(sums)]
-    stretches = [slice(dive + 1, end) for dive, end in itertools.pairwise(dives) if end > dive + 1]
-    sizes = [sum(lengths[stretch]) for stretch in stretches]
-    largest = max(sizes, default=0)
-    return [
-        stretch
-        for stretch, size in zip(stretches, sizes, strict=True)
-        if size == largest or (max(sums[stretch]) >= surge and size >= min_share * largest)
-    ]
+def page_lines(page: str) -> list[Line]:
+    """All lines of a page. Menu items are blank, and so is all outside the most plainly marked region."""
+    lines = _LineReader(page).lines
+    best = max((region for line, region in lines if line.text), default=_Region.PAGE)
+    return [line if region == best else Line() for line, region in lines]
 
 
 class _Region(IntEnum):
@@ -111,12 +76,22 @@ class _Region(IntEnum):
     ARTICLE = 2
 
 
+@dataclass(eq=False)
+class _Frame:
+    """An element that lays the page out, with the number of lines that it has held so far."""
+
+    depth: int = 0
+    kind: tuple = ()
+    lines: int = 0
+
+
 @dataclass(frozen=True)
 class _Context:
     """An open element, and what it and its ancestors mean for the text inside."""
 
     name: str = ""
     block: str = ""
+    frame: _Frame = field(default_factory=_Frame)
     region: _Region = _Region.PAGE
     furniture: bool = False
     in_form: bool = False
@@ -124,9 +99,12 @@ class _Context:
 
     def enter(self, name: str, attributes: dict[str, str]) -> _Context:
         region = _marked_region(name, attributes)
+        # Whatever lies inside marked content belongs together.
+        is_frame = region > self.region or (name in _LAYOUT and name != "body" and self.region == _Region.PAGE)
         return _Context(
             name=name,
             block=name if name in _BLOCKS else self.block,
+            frame=_Frame(self.frame.depth + 1, (name, attributes.get("class"))) if is_frame else self.frame,
             region=max(region, self.region),
             furniture=region != _Region.MAIN and (self.furniture or _is_furniture(name, attributes, self.region)),
             in_form=self.in_form or name == "form",
@@ -134,16 +112,17 @@ class _Context:
         )
 
 
-class _PageLines:
-    """A page without its markup and furniture."""
+class _LineReader:
+    """Reads a page into ``lines``, each with its region."""
 
     def __init__(self, page: str):
-        self._lines: list[tuple[str, _Region]] = []
+        self.lines: list[tuple[Line, _Region]] = []
         self._open = [_Context()]
         self._open_names: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._only_links = True
-        self._tags_since_text: list[bool] = []
+        # The context of the last line, and the frame depth after each block tag since.
+        self._last, self._depths = self._open[0], []
         for text, tag in _tokens(page):
             self._add_text(text)
             if tag and tag["slash"]:
@@ -152,11 +131,6 @@ class _PageLines:
                 self._start(tag["name"].lower(), tag["attributes"])
         self._end_line()
 
-    def main_lines(self) -> list[str]:
-        """All lines, with those outside the most plainly marked region blanked."""
-        best = max((region for text, region in self._lines if text), default=_Region.PAGE)
-        return [text if region == best else "" for text, region in self._lines]
-
     def _add_text(self, text: str) -> None:
         context = self._open[-1]
         if text and not (context.furniture or context.in_form):
@@ -194,8 +168,7 @@ class _PageLines:
         if element.name in _BLOCKS:
             self._end_line()
             if not (element.furniture or element.in_form):
-                is_layout = element.name in _LAYOUT and element.region == _Region.PAGE
-                self._tags_since_text.append(is_layout or element.region != parent.region)
+                self._depths.append(parent.frame.depth)
 
     def _end_line(self) -> None:
         context, text = self._open[-1], " ".join("".join(self._pieces).split())
@@ -203,10 +176,20 @@ class _PageLines:
         self._pieces, self._only_links = [], True
         if not text or (is_menu_item and context.region != _Region.PAGE):
             return
-        if any(self._tags_since_text):
-            self._lines += [("", context.region)] * len(self._tags_since_text)
-        self._lines.append(("" if is_menu_item else text, context.region))
-        self._tags_since_text = []
+        if self._moves_on(context):
+            self.lines += [(Line(), context.region)] * len(self._depths)
+        line = Line() if is_menu_item else Line(text, context.block, (context.frame.depth, *context.frame.kind))
+        self.lines.append((line, context.region))
+        context.frame.lines += 1
+        self._last, self._depths = context, []
+
+    def _moves_on(self, context: _Context) -> bool:
+        """Whether a line is apart from the last: not in the same frame, a nested one, or a row of equal wrappers."""
+        last, now = self._last.frame, context.frame
+        shallower = min(last.depth, now.depth)
+        is_nested = 0 < shallower <= min(self._depths, default=shallower)
+        is_alike = (last.depth, last.kind, self._last.block) == (now.depth, now.kind, context.block)
+        return not (last is now or is_nested or (is_alike and last.lines == 1))
 
 
 def _tokens(page: str) -> Iterator[tuple[str, re.Match | None]]:

@@ -4,8 +4,9 @@
 2. Every node is posted under each coordinate and value of its signature. Two nodes that agree in enough
    coordinates also agree in one of the rarest few of each, so only that prefix of its postings is kept, and
    the long lists of common shingles drop out (Chaudhuri, Ganti and Kaushik, ICDE 2006).
-3. The members of a list count their collisions over all coordinates, and skip whom they are connected to
-   already. Pairs that reach the match threshold form clusters of candidates.
+3. The members of a short list are merged with skipping. The long lists are never walked: a pair's collisions
+   in them are looked up in its signatures, as in DivideSkip (Li, Lu and Lu, ICDE 2008). A member also skips the
+   whole run that it is connected to already. Pairs that reach the match threshold form clusters of candidates.
 4. Within a cluster, links are confirmed on the full sets, and the confirmed links form the groups.
 
 Steps 3 and 4 work in tiles of bounded size and pass on spanning forests instead of pairs.
