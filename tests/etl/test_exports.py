@@ -12,7 +12,7 @@ import pytest
 from tests import awkward_tables
 from tests.support import assert_same_rows, purchase, rows_of, table
 from tillflow.etl.exports import anonymize_client_addresses, cluster_by_category, run_purchase_to_csv
-from tillflow.etl.quarantine import quarantine_bad_lines
+from tillflow.etl.quarantine import quarantine_bad_lines, repair_lines
 
 
 @pytest.mark.parametrize(("length", "network"), [(0, "0.0.0.0"), (12, "162.160.0.0"), (32, "162.167.191.5")])
@@ -60,3 +60,19 @@ def test_every_line_is_either_accepted_or_quarantined_also_after_a_rerun(spark,
     for line_id, *values in accepted:
         name, category, price, time, ip = fields[line_id]
         assert values == [name or None, category or None, float(price), time, ip]
+
+
+def test_only_damage_whose_original_is_certain_is_repaired(spark):
+    time = "2020-03-06T09:00:00.000Z"
+    # The damage is made up for the test.
+    damaged = [
+        f"cup;home;$2.5;{time};10.0.0.1",
+        f'cup,home,"2,5",{time}, 10.0.0.1:443,web',
+        f'cup,home,"1,250",{time},10.0.0.1',
+        f"cup,home,2.5,{time},10.0.0.1,rug,home,9,{time},10.0.0.2",
+    ]
+    sale = ("cup", "home", 2.5, time, "10.0.0.1")
+    assert_same_rows(
+        repair_lines(spark.createDataFrame(enumerate(damaged), "line_id long, raw_line string")),
+        [(0, *sale, ["semicolons", "currency_sign"]), (1, *sale, ["decimal_comma", "extra_fields", "padded_address"])],
+    )

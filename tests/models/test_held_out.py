@@ -10,8 +10,8 @@ from statistics import mean, median
 
 import numpy as np
 
-from tests.support import assert_same_rows, rows_of
-from tillflow.models import demand, imputation, recommendations, returning, segments
+from tests.support import assert_same_rows, rows_of, scale_dir
+from tillflow.models import demand, imputation, recommendations, returning, segments, suspicion
 
 TWELFTH, THIRTEENTH = date(2020, 3, 12), date(2020, 3, 13)
 
@@ -145,3 +145,12 @@ def test_next_products(spark, data_dir, sales):
     held_out = [(source, target) for start, _, source, target in steps if start >= cutoff]
     baseline = sum(target in commonest(successors[source], 10) for source, target in held_out)
     assert sum(target in suggested[source] for source, target in held_out) >= baseline
+
+
+def test_suspicion_tells_reviewed_bots_from_shoppers_better_than_volume_does(spark):
+    names = ("app_purchases", "geo_blocks", "address_reviews")
+    purchases, blocks, reviews = (spark.read.parquet(f"{scale_dir('sf0.01')}/{name}.parquet") for name in names)
+    reviewed = suspicion.score_suspicious_clients(purchases, blocks).join(reviews, "client_ip")
+    judged = reviewed.where("verdict IN ('bot', 'shopper')").selectExpr("suspicion", "purchases", "verdict = 'bot'")
+    scores, volumes, is_bot = zip(*rows_of(judged), strict=True)
+    assert area_under_curve(scores, is_bot) > max(0.85, area_under_curve(volumes, is_bot))

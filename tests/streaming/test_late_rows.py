@@ -82,14 +82,14 @@ def test_landed_files_are_plain_text_and_rolled(spark, tmp_path, workspace):
 def test_a_batch_neither_reads_nor_rewrites_the_sessions_of_other_days(spark, tmp_path, workspace):
     noon, next_week = 735, 735 + 7 * 24 * 60
     stream_client_sessions(stream_of(spark, tmp_path, bought_at(noon, next_week)), workspace).drain()
-    (old_file,) = tmp_path.glob("output/client_sessions/0/part=2020-03-07_*/part-*")
+    (old_file,) = tmp_path.glob("output/client_sessions/0-*/part=2020-03-07_*/part-*")
     content = old_file.read_bytes()
     old_file.write_text("made up: reading this file would fail the batch")
 
     add_file(tmp_path, "purchases", bought_at(next_week + 5))
     live = stream_client_sessions(Tables(spark, str(tmp_path)).stream("purchases"), workspace)
     live.query.awaitTermination()
-    assert [part.name for part in tmp_path.glob("output/client_sessions/1/part=*")] == ["part=2020-03-14_2020-03-14"]
+    assert [part.name for part in tmp_path.glob("output/client_sessions/1-*/part=*")] == ["part=2020-03-14_2020-03-14"]
     old_file.write_bytes(content)
     expected = [(CLIENT, at(noon), at(noon), 1, 10.0), (CLIENT, at(next_week), at(next_week + 5), 2, 20.0)]
     assert_same_rows(live.read(), expected)

@@ -48,7 +48,8 @@ class CategoryTotals:
     def add_batch(self, batch: BatchId, purchases: DataFrame) -> None:
         """Add a batch of purchases, unless a batch with this id is applied already."""
         if not self.table.has_applied(batch):
-            with_date(purchases).groupBy(*_KEYS).agg(*_sums()).write.parquet(self._folder(str(batch)), "overwrite")
+            sums = with_date(purchases).groupBy(*_KEYS).agg(*_sums())
+            sums.write.parquet(self._workspace.next_version(_sums_name(str(batch))))
             self._add(str(batch))
 
     def add_by_day(self, purchases: DataFrame) -> None:
@@ -101,10 +102,14 @@ class CategoryTotals:
 
     def _folder(self, batch: str) -> str:
         if not batch.startswith(_DAY_PREFIX):
-            return self._workspace.path(f"batch_sums/batch-{batch.encode().hex()}")
+            return self._workspace.last_version(_sums_name(batch))
         return self._workspace.path("batch_sums/{0.run}/day={0.day}".format(_day_batch(batch)))
 
 
+def _sums_name(batch: str) -> str:
+    return f"batch_sums/batch-{batch.encode().hex()}"
+
+
 def _day_batch(batch: str) -> _DayBatch:
     return _DayBatch(*batch.removeprefix(_DAY_PREFIX).split("."))
 

@@ -105,10 +105,10 @@ class BlockPlaces:
         the latest release, or with ``may_be_past`` of any, from the next one.
         """
         known = _Release.identify(self.table, places, release, may_be_past)
-        log_path = self._workspace.path(f"block_changes/release={known.number}")
+        log_name = f"block_changes/release-{known.number}"
         if not self.table.has_applied(known.batch):
-            self._changes(known.rows).write.mode("overwrite").parquet(log_path)
-        log = self._workspace.spark.read.schema(self._CHANGES).parquet(log_path)
+            self._changes(known.rows).write.parquet(self._workspace.next_version(log_name))
+        log = self._workspace.spark.read.schema(self._CHANGES).parquet(self._workspace.last_version(log_name))
         change = F.col("change")
         written = log.where(change.isin("inserted", "updated")).withColumnRenamed("new_geoname_id", "geoname_id")
         self.table.upsert(known.batch, written, removed=log.where(change == "deleted"))

@@ -52,14 +52,14 @@ def quarantine_bad_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
     The two are the folders of one partitioned write, so every line is read and judged only once.
     """
     judged, is_good = judge_lines(lines), F.col("reason").isNull()
-    root = workspace.replaceable_path("judged_lines")
+    root = workspace.next_version("judged_lines")
     judged.select(
         "line_id",
         *[F.when(is_good, F.col(name)).alias(name) for name in schemas.PURCHASE.names],
         F.when(~is_good, F.col("raw_line")).alias("raw_line"),
         "reason",
         is_good.alias("accepted"),
-    ).write.parquet(root, mode="overwrite", partitionBy="accepted")
+    ).write.parquet(root, partitionBy="accepted")
     accepted = judged.select("line_id", *schemas.PURCHASE.names).schema
     workspace.declare_table("accepted_purchases", f"{root}/accepted=true", accepted)
     rejected = judged.select("line_id", "raw_line", "reason").schema

@@ -9,6 +9,7 @@ one per snapshot, so a batch lists only the last few however old the table is.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -30,11 +31,12 @@ class _Commit(NamedTuple):
     page: int
     version: int
     kind: str
+    attempt: str
     batch: str
 
     @property
     def name(self) -> str:
-        return f"{self.version:010d}.{self.kind}.{self.batch}"
+        return f"{self.version:010d}.{self.kind}.{self.attempt}.{self.batch}"
 
 
 class KeyedTable:
@@ -122,7 +124,7 @@ class KeyedTable:
             raise ValueError(f"a batch id must be usable in a file name, got {batch!r}")
         current = self._current_commits()
         page, version = (current[-1].page, current[-1].version) if current else (-1, -1)
-        commit = _Commit(page + (kind == _SNAPSHOT), version + 1, kind, str(batch))
+        commit = _Commit(page + (kind == _SNAPSHOT), version + 1, kind, uuid.uuid4().hex[:8], str(batch))
         if kind == _CHANGES:
             rows = rows.withColumn(_VERSION, F.lit(commit.version).cast("long"))
         else:
@@ -130,13 +132,13 @@ class KeyedTable:
             for receipt in {self._receipt(it.batch) for it in current}:
                 if not filesystem.exists(self.spark, receipt):
                     filesystem.touch(self.spark, receipt)
-        rows.write.mode("overwrite").parquet(self._folder(commit))
+        rows.write.parquet(self._folder(commit))
         filesystem.touch(self.spark, f"{self.path}/_commits/{commit.page}/{commit.name}")
 
     def _commits(self, page: int | str) -> list[_Commit]:
         markers = [it.split("/")[-2:] for it in filesystem.glob(self.spark, f"{self.path}/_commits/{page}/[0-9]*")]
-        parts = [(number, *name.split(".", 2)) for number, name in markers]
-        return sorted(_Commit(int(number), int(version), kind, batch) for number, version, kind, batch in parts)
+        parts = [(number, *name.split(".", 3)) for number, name in markers]
+        return sorted(_Commit(int(number), int(version), *rest) for number, version, *rest in parts)
 
     def _current_commits(self) -> list[_Commit]:
         """The latest snapshot and the changes since. A stop may have left the last page without a marker."""

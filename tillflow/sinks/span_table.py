@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Collection
 from datetime import date
 
@@ -58,9 +59,10 @@ class SpanTable:
         kept = {part: folder for part, folder in self.parts().items() if part not in parts}
         part = F.concat_ws("_", *[F.col(name).cast("date") for name in ("first_time", "last_time")])
         parted = rows.to(self.schema).withColumn("part", part).hint("rebalance", "part")
-        parted.write.parquet(f"{self.path}/{batch}", "overwrite", "part")
-        names = [folder.rpartition("=")[2] for folder in filesystem.glob(self.spark, f"{self.path}/{batch}/part=*")]
+        attempt = f"{batch}-{uuid.uuid4().hex}"
+        parted.write.parquet(f"{self.path}/{attempt}", partitionBy="part")
+        names = [folder.rpartition("=")[2] for folder in filesystem.glob(self.spark, f"{self.path}/{attempt}/part=*")]
         if not kept.keys().isdisjoint(names):
             raise ValueError(f"batch {batch} has rows for parts that it doesn't replace")
-        current = kept | {name: f"{batch}/part={name}" for name in names}
+        current = kept | {name: f"{attempt}/part={name}" for name in names}
         filesystem.publish_text(self.spark, f"{self.path}/_parts/{batch}", json.dumps(current))

@@ -58,10 +58,13 @@ class Workspace:
         """The folder of the output ``name``."""
         return f"{self.root}/{name}"
 
-    def replaceable_path(self, name: str) -> str:
-        """The folder of the output ``name``, checked to hold nothing but an earlier version of it."""
-        filesystem.check_replaceable(self.spark, self.path(name))
-        return self.path(name)
+    def next_version(self, name: str) -> str:
+        """A new numbered folder for the output ``name``, so that writing it again removes nothing."""
+        return f"{self.path(name)}/{filesystem.count_numbered(self.spark, self.path(name))}"
+
+    def last_version(self, name: str) -> str:
+        """The numbered folder that the output ``name`` was last written to."""
+        return f"{self.path(name)}/{filesystem.count_numbered(self.spark, self.path(name)) - 1}"
 
     def table_name(self, name: str) -> str:
         """The catalog name of the table ``name``; the database is created on first use."""
@@ -75,7 +78,7 @@ class Workspace:
         The rows go to the next numbered folder under ``path(name)``, and only then is the table pointed there. A
         failed rebuild leaves the table as it was. Earlier folders stay, for running readers and for rolling back.
         """
-        folder = f"{self.path(name)}/{filesystem.count_numbered(self.spark, self.path(name))}"
+        folder = self.next_version(name)
         rows.write.format(file_format).save(folder)
         return self.declare_table(name, folder, rows.schema, file_format)
 
