@@ -9,7 +9,8 @@ import pytest
 
 from tests.llm.support import assert_carries_other_columns, generated, ordered, smallest_reachable
 from tests.support import scale_dir
-from tillflow.llm.embedding_dedup import Cells, link_embeddings
+from tillflow.llm.embeddings import link_embeddings
+from tillflow.llm.embeddings.pivots import Cells, unit
 from tillflow.llm.queries import run_embedding_near_duplicates
 
 
@@ -37,14 +38,32 @@ def test_many_cells_with_copies_and_a_crowded_cluster(spark, configure, dimensio
     near = spread[rng.integers(30, size=200)] + rng.normal(scale=0.33, size=(200, dimensions))
     crowd = spread[0] + rng.normal(scale=0.01, size=(250, dimensions))
     vectors = rng.permutation(np.concatenate((spread, near, crowd, spread[[1] * 60], spread[2:9] * 3)))
-    result = link_embeddings(embeddings(spark, vectors.tolist()), threshold, cell_size=30)
+    result = link_embeddings(embeddings(spark, vectors.tolist()), threshold, cell_size=30, block_numbers=1500)
     assert outcome(result) == brute_force(vectors, threshold)
 
 
 def test_vectors_far_from_every_border_stay_at_home():
-    vectors = np.repeat(np.eye(8), 20, axis=0) + np.random.default_rng(0).normal(scale=0.02, size=(160, 8))
-    homes, visits = Cells(np.eye(8)).route(vectors, radius=math.sqrt(0.2))
-    assert homes.tolist() == np.repeat(np.arange(8), 20).tolist() and not visits.any()
+    vectors = np.repeat(np.eye(8), 20, axis=0) + np.random.default_rng(0).normal(scale=0.06, size=(160, 8))
+    homes, visits = Cells(np.eye(8), 0.95).route(vectors)
+    travellers, regions = np.nonzero(visits)
+    assert (homes // 2).tolist() == np.repeat(np.arange(8), 20).tolist()
+    assert 0 < len(travellers) < 160 and (regions == homes[travellers] + 1).all()
+
+
+def test_near_copies_share_one_core_and_are_never_compared():
+    copies = 1 + np.random.default_rng(0).normal(scale=0.05, size=(500, 64))
+    homes, visits = Cells(copies[:20], 0.9).route(copies)
+    assert (homes == 1).all() and not visits.any()
+
+
+@pytest.mark.parametrize("threshold", [-0.5, 0.3, 0.9, 0.99])
+@pytest.mark.parametrize("dimensions", [2, 3, 6])
+def test_every_linked_pair_meets_exactly_once(dimensions, threshold):
+    vectors = unit(np.random.default_rng(dimensions).normal(size=(1500, dimensions)))
+    homes, visits = Cells(vectors[:30], threshold).route(vectors)
+    linked, together = vectors @ vectors.T >= threshold, homes[:, None] == homes
+    assert ((together.astype(int) + visits[:, homes] + visits[:, homes].T)[linked] == 1).all()
+    assert linked[together & (homes % 2 == 1)].all()
 
 
 def test_unusable_vectors_ties_and_extreme_scales(spark):

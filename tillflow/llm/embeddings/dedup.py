@@ -1,12 +1,12 @@
-"""Near duplicates among embeddings, by an exact metric range join.
+"""The range join, from vectors to groups of near duplicates.
 
 On the unit sphere, a least cosine is a greatest distance. Pivots divide the sphere into cells, and a vector
 is at home in the cell of its nearest pivot. By the triangle inequality, it can have a partner in another
 cell only if it lies within that distance of the border between the two, and only then does it visit that
 cell. The cells then join on their own (Sarma, He and Chaudhuri, "ClusterJoin", VLDB 2014).
 
-Equal vectors are joined once, and a crowded cell is cut into tiles. No pair leaves a task: a tile reports
-how many links each vector has, and a spanning forest of them.
+Equal vectors are joined once, near copies around a pivot are only counted, and a crowded cell is cut into
+tiles. No pair leaves a task: a tile reports how many links each vector has, and a spanning forest of them.
 
 How much the borders prune depends on the data. Clustered vectors rarely travel. Vectors that fill many
 dimensions evenly lie near every border, and the work then grows with the square of their number.
@@ -14,7 +14,6 @@ dimensions evenly lie near every border, and the work then grows with the square
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterable, Iterator, Mapping
 
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import offsets_of, unite
 from tillflow.llm.batches import expose_library
+from tillflow.llm.embeddings.pivots import SLACK, Cells, unit
 from tillflow.llm.frames import Carried, shuffles_released
 from tillflow.llm.tiles import tiled
 from tillflow.operators.evaluation import materialize, measure
@@ -33,9 +33,10 @@ from tillflow.operators.graph import connected_components
 from tillflow.operators.joins import Lookup
 
 _FINGERPRINT = ["hash_a", "hash_b"]
-_STRIP_ROWS = 256
-# Far more than rounding can move a cosine or a distance.
-_SLACK = 1e-6
+_MIN_PIVOTS = 4
+_STRIP_ROWS = 128
+# In a block, each vector weighs this many numbers more than it has.
+_ROW_WEIGHT = 32
 
 
 def link_embeddings(
@@ -45,12 +46,14 @@ def link_embeddings(
     vector_col: str = "embedding",
     cell_size: int = 2048,
     max_pivots: int = 2048,
+    block_numbers: int = 1 << 20,
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least ``threshold``.
 
     Adds ``n_links``, the number of other rows linked directly; ``component_id``, the smallest id reachable by
     links; and ``kept``, whether that is the row's own. There is a pivot per ``cell_size`` distinct vectors, up
-    to ``max_pivots``, which bounds what is broadcast. Neither changes the result.
+    to ``max_pivots``, which bounds what is broadcast, and a task compares blocks of about ``block_numbers``
+    components. None of these changes the result.
 
     A vector that is null, empty, zero, or holds a null or non-finite number links with nothing, and nor do
     vectors of different lengths link. Repeated rows link with each other. A null id counts as the largest.
@@ -71,13 +74,14 @@ def link_embeddings(
             .agg(F.min(own_id).alias("id"), F.count("*").alias("copies"), F.first(vector).alias("vector"))
         )
         nodes, counted = measure(distinct.withColumn("node", F.monotonically_increasing_id()), nodes=F.count("*"))
-        pivots = _pivots(nodes, counted["nodes"], min(math.ceil(counted["nodes"] / cell_size), max_pivots))
-        members = _cell_members(nodes, pivots, radius=math.sqrt(2 - 2 * threshold))
-        joined = materialize(
-            tiled(members, 2 * cell_size)
+        wanted = min(max(math.ceil(counted["nodes"] / cell_size), _MIN_PIVOTS), max_pivots)
+        routed = materialize(_routed(nodes, _pivots(nodes, counted["nodes"], wanted, threshold), threshold))
+        compared = (
+            tiled(_members(routed), block_numbers, bipartite=F.col("is_core"))
             .groupBy("tile")
             .applyInArrow(lambda tile: _join_tile(tile, threshold), "node long, links long, root long")
         )
+        joined = materialize(compared.union(_links_in_cores(routed)))
         verdicts = Lookup(_verdicts(nodes, joined), _FINGERPRINT)
 
     kept = F.coalesce(F.col("smallest") == own_id, F.lit(True))
@@ -89,77 +93,66 @@ def link_embeddings(
     )
 
 
-class Cells:
-    """The cells of some pivots on the unit sphere."""
-
-    def __init__(self, pivots: np.ndarray):
-        self.pivots = _unit(pivots)
-
-    @functools.cached_property
-    def _gaps(self) -> np.ndarray:
-        return np.sqrt(np.maximum(2 - 2 * self.pivots @ self.pivots.T, 0))
-
-    def route(self, vectors: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's home cell, and a matrix of the other cells that it has to visit.
-
-        Between two cells, visits go in one direction only, so that a pair is found once. The direction
-        alternates, so that every cell hosts about half of the others.
-        """
-        closeness = _unit(vectors) @ self.pivots.T
-        homes, cells = closeness.argmax(axis=1), np.arange(len(self.pivots))
-        # A vector's lead in closeness, divided by the gap between two pivots, is its distance to their border.
-        is_near = closeness.max(axis=1, keepdims=True) - closeness <= radius * self._gaps[homes] + _SLACK
-        ahead = cells - homes[:, None]
-        return homes, is_near & (ahead != 0) & ((ahead > 0) == (ahead % 2 == 0))
-
-
-def _pivots(nodes: DataFrame, count: int, wanted: int) -> dict[int, Cells]:
-    """A repeatable random choice of vectors, by their length."""
-    one_in = max(count // max(4 * wanted, 1), 1)
+def _pivots(nodes: DataFrame, count: int, wanted: int, threshold: float) -> dict[int, Cells]:
+    """The cells of a repeatable random choice of vectors, by their length."""
+    one_in = max(count // (4 * wanted), 1)
     chosen = nodes.where(F.pmod("hash_a", F.lit(one_in)) == 0).orderBy("hash_b").limit(wanted).select("vector")
-    return {length: Cells(_matrix(part)) for length, part in _by_length(chosen.toArrow())}
+    return {length: Cells(_matrix(part), threshold) for length, part in _by_length(chosen.toArrow())}
 
 
-def _cell_members(nodes: DataFrame, pivots: Mapping[int, Cells], radius: float) -> DataFrame:
-    """Each vector in its home cell and, as a ``passive`` member, in those that it visits."""
+def _routed(nodes: DataFrame, pivots: Mapping[int, Cells], threshold: float) -> DataFrame:
+    """Each vector with its ``home`` region and those ``visited``. A length without pivots gets an arbitrary one."""
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strips = (batch.slice(start, _STRIP_ROWS) for batch in batches for start in range(0, len(batch), _STRIP_ROWS))
         for strip in strips:
             for length, part in _by_length(strip):
-                cells = shared.value.get(length) or Cells(np.ones((1, length)))
-                homes, visits = cells.route(_matrix(part), radius)
+                cells = shared.value.get(length) or Cells(np.ones((1, length)), threshold)
+                homes, visits = cells.route(_matrix(part))
                 visited = pa.ListArray.from_arrays(offsets_of(visits.sum(axis=1)), np.nonzero(visits)[1])
                 yield part.append_column("home", pa.array(homes)).append_column("visited", visited)
 
     columns = "node long, copies long, vector array<double>, home long, visited array<long>"
-    routed = materialize(nodes.select("node", "copies", "vector").mapInArrow(route, columns))
-    return routed.select("*", F.explode(F.array_prepend("visited", F.col("home"))).alias("cell")).select(
+    return nodes.select("node", "copies", "vector").mapInArrow(route, columns)
+
+
+def _members(routed: DataFrame) -> DataFrame:
+    """Each vector in its home region and, as a ``passive`` member, in those that it visits."""
+    return routed.select("*", F.explode(F.array_prepend("visited", F.col("home"))).alias("region")).selectExpr(
         "node",
         "copies",
         "vector",
-        F.xxhash64(F.size("vector"), "cell").alias("group"),
-        (F.col("cell") != F.col("home")).alias("passive"),
-        F.lit(1).alias("weight"),
+        "xxhash64(size(vector), region) AS group",
+        "region % 2 = 1 AS is_core",
+        "region <> home AS passive",
+        f"size(vector) + {_ROW_WEIGHT} AS weight",
     )
 
 
+def _links_in_cores(routed: DataFrame) -> DataFrame:
+    """What a tile would report for the members of each core, which are all linked with each other."""
+    members = routed.where("home % 2 = 1").selectExpr("node", "copies", "xxhash64(size(vector), home) AS core")
+    cores = members.groupBy("core").agg(F.sum("copies").alias("all_copies"), F.min("node").alias("root"))
+    linked = Lookup(cores, ["core"]).join(members).where("all_copies > copies")
+    return linked.selectExpr("node", "all_copies - copies AS links", "root")
+
+
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """The linked nodes of a tile, each with the number of rows that it links to and a ``root`` that it reaches."""
     nodes, copies, sides = (tile[name].to_numpy() for name in ("node", "copies", "side"))
     vectors = _matrix(tile)
     squares = np.einsum("ij,ij->i", vectors, vectors)
     left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    right_units = _unit(vectors[right]).T
+    right_units = unit(vectors[right]).T
     links, labels = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for start in range(0, len(left), _STRIP_ROWS):
         strip = left[start : start + _STRIP_ROWS]
-        cosines = (_unit(vectors[strip]) @ right_units).ravel()
-        found = np.flatnonzero(cosines >= threshold - _SLACK)
+        cosines = (unit(vectors[strip]) @ right_units).ravel()
+        found = np.flatnonzero(cosines >= threshold - SLACK)
         first, second, is_link = strip[found // len(right)], right[found % len(right)], np.ones(len(found), bool)
         # Normalizing rounds, so a close call is decided on the vectors themselves, and an exact tie links.
-        close = np.flatnonzero(cosines[found] < threshold + _SLACK)
+        close = np.flatnonzero(cosines[found] < threshold + SLACK)
         for calls in np.array_split(close, len(close) // _STRIP_ROWS + 1):
             a, b = first[calls], second[calls]
             is_link[calls] = (vectors[a] * vectors[b]).sum(axis=1) / np.sqrt(squares[a] * squares[b]) >= threshold
@@ -196,7 +189,3 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     vectors = np.asarray(pc.list_flatten(rows["vector"])).reshape(len(rows), -1)
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     return np.ldexp(vectors, -exponents)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import bpe, language, pii, quality
-from tillflow.llm.embedding_dedup import link_embeddings
+from tillflow.llm.embeddings import link_embeddings
 from tillflow.llm.extraction import extract_main_text
 from tillflow.llm.minhash import group_near_duplicates
 from tillflow.llm.mixing import plan_mix

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tillflow.operators.joins import Lookup
 
 
-def tiled(members: DataFrame, block_weight: int) -> DataFrame:
+def tiled(members: DataFrame, block_weight: int, bipartite: Column | bool = False) -> DataFrame:
     """Copy each member to every ``tile`` in which it meets others of its ``group``.
 
     Members are dealt by ``node`` into blocks whose ``weight`` sums to about ``block_weight``, and a tile holds
     one block or two. Two members meet in exactly one tile, unless both are ``passive``; those never meet.
+    In a group that is ``bipartite``, two members that are not passive don't meet either.
     ``side`` is 0 in a tile of one block. In a tile of two it is -1 or 1, and only opposite sides meet.
     """
 
@@ -24,12 +25,14 @@ def tiled(members: DataFrame, block_weight: int) -> DataFrame:
         blocks_of(~is_passive).alias("active_blocks"), blocks_of(is_passive).alias("passive_blocks")
     )
     lot, block, partner = F.xxhash64("node"), F.col("block"), F.col("partner")
+    first_partner = F.when(~is_passive & bipartite, active).otherwise(0)
     last_partner = F.when(is_passive, active).otherwise(active + passive) - 1
+    partners = F.when(first_partner <= last_partner, F.sequence(first_partner, last_partner))
     return (
         Lookup(layout.where(active > 0), ["group"])
         .join(members)
         .withColumn("block", F.when(is_passive, active + F.pmod(lot, passive)).otherwise(F.pmod(lot, active)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
+        .withColumn("partner", F.explode(partners))
         .select(
             *members.columns,
             F.xxhash64("group", F.least(block, partner), F.greatest(block, partner)).alias("tile"),
