@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import flat_bytes, offsets_of
+from tillflow.llm.arrays import binary_array, flat_bytes, offsets_of
 from tillflow.llm.batches import with_computed
 from tillflow.llm.frames import Carried, shuffles_released
 from tillflow.llm.minhash.linking import PairTest, spanning_links
@@ -88,19 +88,24 @@ def group_near_duplicates(
 
 
 def _sketches(texts: DataFrame, shingle_words: int, coordinates: int) -> DataFrame:
-    """Each document's number of shingles, a ``fingerprint`` of the whole set, and its ``signature``."""
+    """Each document's number of shingles, a ``fingerprint`` of the whole set, and its ``signature``.
+
+    ``codes`` has a byte per coordinate. That is enough to count collisions: it adds a few by chance, and loses none.
+    """
     orders = permutations(coordinates)
 
     def sketch(batch: pa.Array) -> list:
         sets = shingle_sets(batch, shingle_words)
         signatures = [signature(shingles, orders) if len(shingles) else shingles for shingles in sets]
+        values, offsets = np.concatenate(signatures), offsets_of(list(map(len, signatures)))
         return [
             [len(shingles) for shingles in sets],
             [hashlib.sha256(shingles).digest()[:16] for shingles in sets],
-            pa.ListArray.from_arrays(offsets_of(list(map(len, signatures))), np.concatenate(signatures).view(np.int64)),
+            pa.ListArray.from_arrays(offsets, values.view(np.int64)),
+            binary_array((values >> np.uint64(56)).astype(np.uint8), offsets),
         ]
 
-    results = "n_shingles long, fingerprint binary, signature array<long>"
+    results = "n_shingles long, fingerprint binary, signature array<long>, codes binary"
     return with_computed(texts, "text", sketch, results).drop("text")
 
 
@@ -113,6 +118,7 @@ def _nodes(sketches: DataFrame) -> DataFrame:
             F.min(F.struct(*_ROW_KEY)).alias("keeper"),
             F.count("*").alias("copies"),
             F.first("signature").alias("signature"),
+            F.first("codes").alias("codes"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -133,10 +139,7 @@ def _prefixes(nodes: DataFrame, min_matches: int) -> DataFrame:
         .groupBy("node")
         .agg(F.collect_list("list").alias("lists"), F.sum("length").alias("centrality"))
     )
-    # A byte per coordinate is enough to count collisions: it can add a few by chance, but never lose one.
-    codes = F.unhex(F.array_join(F.transform("signature", lambda it: F.lpad(F.hex(it.bitwiseAND(255)), 2, "0")), ""))
-    described = prefixes.join(nodes.hint("merge"), "node")
-    return described.select("node", "keeper", "lists", "centrality", codes.alias("codes"))
+    return prefixes.join(nodes.select("node", "keeper", "codes").hint("merge"), "node")
 
 
 def _candidate_links(prefixes: DataFrame, min_matches: int, block_size: int) -> DataFrame:
@@ -189,12 +192,11 @@ def _shared_shingle_bits(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarra
 def _verdicts(sketches: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Each distinct row with its ``n_shingles`` and the row that is the ``keeper`` of its component."""
     grouped = materialize(
-        nodes.drop("signature")
-        .join(components.hint("merge"), "node", "left")
+        nodes.join(components.hint("merge"), "node", "left")
         .where("component IS NOT NULL OR copies > 1")
         .select("fingerprint", "keeper", F.coalesce("component", "node").alias("component"))
     )
     firsts = Lookup(grouped.groupBy("component").agg(F.min("keeper").alias("keeper")), ["component"])
     keepers = Lookup(firsts.join(grouped.drop("keeper")).drop("component"), ["fingerprint"])
-    found = keepers.join(sketches.drop("signature"), "left")
+    found = keepers.join(sketches.drop("signature", "codes"), "left")
     return found.select(*_ROW_KEY, "n_shingles", F.coalesce("keeper", F.struct(*_ROW_KEY)).alias("keeper")).distinct()
