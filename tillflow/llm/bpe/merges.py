@@ -38,6 +38,8 @@ class MergeList:
         self.lookahead = sufficient_lookahead(rules)
         self._byte_ids = np.array([ids[bytes([value])] for value in range(256)], np.int32)
         self._results = np.array([ids[left + right] for left, right in rules], np.int32)
+        first_uses = {token: rank for rank, rule in reversed(list(enumerate(rules))) for token in rule}
+        self._next_uses = np.array([*[first_uses.get(b"".join(rule), _NO_RULE) for rule in rules], _NO_RULE], np.uint32)
         self._id_count = max(ids.values()) + 1
         self._pairs = pd.Index([ids[left] * self._id_count + ids[right] for left, right in rules], dtype=np.int64)
         self._byte_pair_ranks = self._ranks(np.repeat(self._byte_ids, 256), np.tile(self._byte_ids, 256))
@@ -45,7 +47,9 @@ class MergeList:
     def apply(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For non-empty windows that lie end to end in ``data``, the token that starts at each byte, or -1.
 
-        All windows advance together: in each step, every window applies its best rule wherever it fits.
+        All windows advance together. In each step, a window applies its best rule wherever it fits. It also joins
+        every pair that outranks both its neighbours and all rules for tokens yet to be made, since nothing can
+        come between those two any more.
         """
         tokens, live = self._byte_ids.take(data), np.arange(len(data))
         ranks = np.append(self._byte_pair_ranks.take(data[:-1].astype(np.int64) * 256 + data[1:]), _NO_RULE)
@@ -55,7 +59,11 @@ class MergeList:
             best = np.minimum.reduceat(ranks, offsets[:-1])
             best_here = np.repeat(best, lengths)
             stays = best_here != _NO_RULE
-            merging = _without_overlaps(np.flatnonzero((ranks == best_here) & stays))
+            next_uses = np.minimum.reduceat(self._next_uses.take(ranks, mode="clip"), offsets[:-1])
+            is_certain = ranks < np.repeat(next_uses, lengths)
+            is_certain[1:] &= ranks[1:] < ranks[:-1]
+            is_certain[:-1] &= ranks[:-1] < ranks[1:]
+            merging = _without_overlaps(np.flatnonzero(((ranks == best_here) & stays) | is_certain))
             tokens[live[merging]] = self._results.take(ranks[merging])
             tokens[live[merging + 1]] = -1
 
