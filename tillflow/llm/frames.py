@@ -48,7 +48,7 @@ class Carried:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
 @contextmanager

@@ -31,16 +31,27 @@ def _repeated_lines(text: Column) -> Column:
     return _let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
+def _phrase_hashes(words: Column, length: int) -> Column:
+    """A 64-bit hash of every run of ``length`` words, made from those of its two halves."""
+    if length == 1:
+        return words
+    half, shift = (length + 1) // 2, length // 2
+
+    def joined(halves: Column) -> Column:
+        count = F.size(halves) - shift
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, shift + 1, count), lambda a, b: F.xxhash64(a, b))
+
+    return _let(_phrase_hashes(words, half), joined)
+
+
 def _words_in_repeated_phrases(words: Column) -> Column:
-    """Phrases are compared by a 64-bit hash. Only a text that has a repeat pays for sorting them."""
-    starts = F.sequence(F.lit(1), F.size(words) - PHRASE_WORDS + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, PHRASE_WORDS)))
+    """Only a text that has a repeated phrase pays for sorting its phrases."""
 
     def covered(phrases: Column) -> Column:
         has_repeat = F.size(F.array_distinct(phrases)) < F.size(phrases)
         return F.when(has_repeat, _let(_repeat_positions(phrases), _covered_words)).otherwise(0)
 
-    return F.when(F.size(words) > PHRASE_WORDS, _let(hashes, covered)).otherwise(0)
+    return F.when(F.size(words) > PHRASE_WORDS, _let(_phrase_hashes(words, PHRASE_WORDS), covered)).otherwise(0)
 
 
 def _repeat_positions(values: Column) -> Column:
