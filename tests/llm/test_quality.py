@@ -21,6 +21,7 @@ from tests.support import plan_of, scale_dir
 from tillflow.llm import quality
 from tillflow.llm.quality import DEFAULT_RULES, TOO_SHORT, Estimate, Rule, cascade_order, estimate_rules, judge_quality
 from tillflow.llm.queries import run_quality_rules
+from tillflow.llm.text_measures import INSULTS
 
 REPORT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -62,6 +63,12 @@ def test_each_rule_catches_its_own_kind_of_junk(spark):
     assert [(row["rejected_by"], row["kept"]) for row in rows] == [(name, name is None) for name in texts]
 
 
+def test_insults_count_as_whole_words_in_any_case(spark):
+    # The insults are made up for the test.
+    texts = {" ".join(INSULTS): len(INSULTS), "IDIOTS,Scumbag!\n1jerk_": 3, "dumbbell éscum trashé": 0, None: 0}
+    assert column(judge_quality(documents(spark, list(texts)), report=["n_insults"]), "n_insults") == [*texts.values()]
+
+
 def test_rules_are_ordered_by_rejections_per_cost(spark):
     figures = {"dear": (90, 30.0), "idle": (0, 2.0), "cheap": (10, 1.0), "free": (0, 1.0)}
     estimates = [Estimate(Rule(name, TOO_SHORT.rejects), *it) for name, it in figures.items()]

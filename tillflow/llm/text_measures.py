@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,9 +77,10 @@ def _matches(pattern: str) -> Callable[[Column, Column], Column]:
     return lambda text, words: F.regexp_count(text, F.lit(pattern))
 
 
-def _insults(text: Column) -> Column:
-    candidates = F.regexp_extract_all(text, F.lit(rf"\p{{L}}{{{min(map(len, INSULTS))},}}+"), 0)
-    return F.size(F.filter(candidates, lambda word: F.lower(word).isin(INSULTS)))
+def _any_of(words: Sequence[str]) -> str:
+    """A pattern for whole ASCII words in any case. Their first letters rule out most places before a word is tried."""
+    first_letters = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*words, strict=False))
+    return rf"(?i)(?={first_letters})(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})"
 
 
 MEASURES: dict[str, Callable[[Column, Column], Column]] = {
@@ -90,7 +91,7 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_capitals": _matches(r"\p{Lu}"),
     # Characters in words that are neither letters nor their marks.
     "n_non_letters": _matches(r"[^\p{L}\p{M}\x20\x09-\x0D]"),
-    "n_insults": lambda text, words: _insults(text),
+    "n_insults": _matches(_any_of(INSULTS)),
     # Lines that hold a word, and those of them that equal an earlier line.
     "n_lines": lambda text, words: F.size(_lines(text)),
     "n_dup_lines": lambda text, words: _repeated_lines(text),
