@@ -107,6 +107,15 @@ def test_odd_and_very_long_texts_make_the_round_trip(spark, path, library):
         assert (row["n_tokens"], row["decoded"]) == (len(row["token_ids"]), text or "")
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_round_trip_in_one_worker_equals_the_two_steps(spark, path, packed):
+    docs = documents(spark, ODD_TEXTS)
+    result = encode_texts(docs, path, packed=packed, round_trip=True)
+    two_steps = decode_tokens(encode_texts(docs, path, packed=packed), path)
+    assert 2 * plan_of(result).count("MapInArrow") == plan_of(two_steps).count("MapInArrow") > 0
+    assert ordered(result) == ordered(two_steps)
+
+
 def test_null_and_unknown_ids_are_skipped(spark, path):
     rows = spark.createDataFrame([(0, None), (1, [64, None, -5, 10**6, 65])], "doc_id long, token_ids array<int>")
     assert column(decode_tokens(rows, path), "decoded") == ["", "ab"]

@@ -54,6 +54,8 @@ def with_computed(
                 for field, values in zip(added_fields, compute(extended[source]), strict=True):
                     extended = extended.append_column(field, pa.array(values, field.type))
                 yield extended
+        # The worker outlives its task, and Arrow would hold on to freed memory while it idles.
+        pa.default_memory_pool().release_unused()
 
     return carried.restore(inputs.mapInArrow(extend, StructType([*inputs.schema, *added])), *added.names)
 

@@ -2,38 +2,43 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.llm.arrays import binary_array, flat_bytes, offsets_of
 from tillflow.llm.batches import with_computed
 from tillflow.llm.bpe.transducer import CHUNK_BYTES, Transducer
-from tillflow.llm.vocabularies import broadcast_vocabulary
+from tillflow.llm.vocabularies import read_vocabulary
 
 _PACKED_ID = np.dtype("<u4")
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", packed: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer_path: str, text_col: str = "text", packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, as the ``tokenizers`` library encodes without adding special tokens.
 
     ``tokenizer_path`` is that library's file of a byte-level BPE. The string of a special token inside a text
     becomes that token. The ids are an array or, if ``packed``, a binary of little-endian unsigned 32-bit
     integers, as training jobs read them. A null or empty text has no tokens, and nothing is truncated.
+
+    ``round_trip`` also adds ``decoded``, as ``decode_tokens`` would, but without a second Python worker per task.
     """
-    vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
-    _transducer(vocabulary.value)
+    transducer = _broadcast_transducer(docs.sparkSession, tokenizer_path)
 
     def encode(texts: pa.Array) -> list:
-        ids, offsets = _transducer(vocabulary.value).encode(*flat_bytes(texts))
+        ids, offsets = transducer.value.encode(*flat_bytes(texts))
         if packed:
-            return [binary_array(ids.astype(_PACKED_ID), offsets * _PACKED_ID.itemsize), np.diff(offsets)]
-        return [pa.ListArray.from_arrays(offsets, ids), np.diff(offsets)]
+            lists = binary_array(ids.astype(_PACKED_ID), offsets * _PACKED_ID.itemsize)
+        else:
+            lists = pa.ListArray.from_arrays(offsets, ids)
+        encoded = [lists, np.diff(offsets)]
+        return [*encoded, _decoded(transducer.value, lists)] if round_trip else encoded
 
     results = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    return with_computed(docs, text_col, encode, results, CHUNK_BYTES)
+    return with_computed(docs, text_col, encode, f"{results}, decoded string" if round_trip else results, CHUNK_BYTES)
 
 
 def decode_tokens(docs: DataFrame, tokenizer_path: str, ids_col: str = "token_ids") -> DataFrame:
@@ -41,21 +46,19 @@ def decode_tokens(docs: DataFrame, tokenizer_path: str, ids_col: str = "token_id
 
     Bytes that form no character become U+FFFD. Null and unknown ids are skipped, and a null list is empty.
     """
-    vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
+    transducer = _broadcast_transducer(docs.sparkSession, tokenizer_path)
+    return with_computed(docs, ids_col, lambda lists: [_decoded(transducer.value, lists)], "decoded string")
 
-    def decode(lists: pa.Array) -> list[list[str]]:
-        if pa.types.is_nested(lists.type):
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            sequences = np.split(lists.flatten().fill_null(-1).to_numpy(), offsets[1:-1])
-        else:
-            sequences = [np.frombuffer(ids or b"", _PACKED_ID) for ids in lists.to_pylist()]
-        transducer = _transducer(vocabulary.value)
-        return [["".join(transducer.decode(ids)) for ids in sequences]]
 
-    return with_computed(docs, ids_col, decode, "decoded string")
+def _decoded(transducer: Transducer, lists: pa.Array) -> list[str]:
+    if pa.types.is_nested(lists.type):
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        sequences = np.split(lists.flatten().fill_null(-1).to_numpy(), offsets[1:-1])
+    else:
+        sequences = [np.frombuffer(ids or b"", _PACKED_ID) for ids in lists.to_pylist()]
+    return ["".join(transducer.decode(ids)) for ids in sequences]
 
 
-@functools.lru_cache(maxsize=1)
-def _transducer(vocabulary: bytes) -> Transducer:
-    """Built once per process. It refuses an unsupported tokenizer, so the caller hears before any task runs."""
-    return Transducer.from_json(vocabulary)
+def _broadcast_transducer(spark: SparkSession, tokenizer_path: str) -> Broadcast[Transducer]:
+    """Workers get the finished tables, a few numbers per token, so that none of them has to parse the file."""
+    return spark.sparkContext.broadcast(Transducer.from_json(read_vocabulary(tokenizer_path)))

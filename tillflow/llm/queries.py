@@ -78,8 +78,7 @@ def run_html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
     path = tokenizer_file(ENCODING_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode_texts(_texts(spark, data_dir), path, packed=True).drop("text")
-    return bpe.decode_tokens(encoded, path).select(
+    return bpe.encode_texts(_texts(spark, data_dir), path, packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.bpe import decode_tokens, encode_texts
+from tillflow.llm.bpe import encode_texts
 from tillflow.llm.frames import Carried
 from tillflow.llm.minhash import group_near_duplicates
 from tillflow.llm.pii import redact_personal_data
@@ -58,7 +58,7 @@ def replace_text_by_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     A null or empty text has no tokens.
     """
     carried = Carried(docs)
-    tokens = decode_tokens(encode_texts(carried.rows, tokenizer_path, carried.alias_of("text")), tokenizer_path)
+    tokens = encode_texts(carried.rows, tokenizer_path, carried.alias_of("text"), round_trip=True)
     round_trip = F.col("decoded") == carried.text("text")
     return carried.restore(tokens, "token_ids", "n_tokens", round_trip=round_trip).drop("text")
 

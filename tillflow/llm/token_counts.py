@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from tillflow.llm.arrays import balanced_slices, offsets_of
 from tillflow.llm.batches import with_computed
-from tillflow.llm.vocabularies import broadcast_vocabulary
+from tillflow.llm.vocabularies import read_vocabulary
 
 Encoder = Callable[[list[str]], list[int]]
 Splitter = Callable[[pa.Array], pa.ListArray]
@@ -46,7 +46,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -
     strings inside a text are treated as the library does by default. A null or empty text has no tokens, and
     nothing is truncated. A stretch of text without any safe boundary is encoded in one piece.
     """
-    vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_path))
     is_json = tokenizer_path.endswith(".json")
 
     def count(texts: pa.Array) -> list[np.ndarray]:

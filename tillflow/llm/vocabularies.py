@@ -5,9 +5,6 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
-
 MAX_VOCABULARY_BYTES = 64 << 20
 
 
@@ -16,9 +13,9 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
+def read_vocabulary(path: str) -> bytes:
     """The content of a tokenizer file, which only the submitting machine needs to have."""
     file = Path(path)
     if file.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is larger than {MAX_VOCABULARY_BYTES} bytes, the most that is broadcast")
-    return spark.sparkContext.broadcast(file.read_bytes())
+    return file.read_bytes()
