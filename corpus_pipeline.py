@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.llm import stages
 from tillflow.llm.mixing import mix_sources
-from tillflow.llm.queries import ENCODING_TOKENIZER, TRAINING_MIX, read_table
+from tillflow.llm.queries import ENCODING_TOKENIZER, TRAINING_MIX, quality_rules_for, read_table
 from tillflow.llm.vocabularies import tokenizer_file
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty texts among them."""
-    return stages.drop_low_quality(docs)
+    """Drop the documents that a quality rule rejects, null and empty texts among them.
+
+    The table ``labels``, if there is one, teaches the abuse rule the insults of the corpus's own languages.
+    """
+    return stages.drop_low_quality(docs, quality_rules_for(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

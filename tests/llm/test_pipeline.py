@@ -50,6 +50,17 @@ def test_planted_documents(spark, tmp_path):
     assert all(row.round_trip for row in encoded)
 
 
+def test_labels_teach_the_quality_stage_to_drop_unlabelled_abuse(spark, tmp_path):
+    rng = random.Random(1)
+    # The insult is made up for the test.
+    texts = [prose(rng, 60) + (" Grömpf, grömpf!" if number % 10 == 0 else "") for number in range(200)]
+    docs = write_documents(spark, tmp_path, [(number, text, None, None) for number, text in enumerate(texts)])
+    labels = spark.range(100).selectExpr("id AS doc_id", "int(id % 10 = 0) AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.filter_quality(spark, docs, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in kept) == [number for number in range(200) if number % 10]
+
+
 def test_an_empty_table(spark, tmp_path):
     write_documents(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

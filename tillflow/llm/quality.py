@@ -8,14 +8,14 @@ change a verdict, only the work, which is least when the rules with most rejecti
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.frames import Carried, words_of
-from tillflow.llm.text_measures import MEASURES
+from tillflow.llm.text_measures import INSULTS, MEASURES, any_of
 from tillflow.operators.evaluation import materialize, with_parsed
 
 # Differences in run time below this are noise.
@@ -35,6 +35,10 @@ class Measures:
         """Whether the measure ``part`` is more than ``allowance`` above ``percent`` of the measure ``whole``."""
         return 100 * (self[part] - allowance) > percent * self[whole]
 
+    def matches(self, pattern: str) -> Column:
+        """How often the text matches a regular expression."""
+        return F.regexp_count("text", F.lit(pattern))
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -53,9 +57,15 @@ class Estimate:
     seconds: float
 
 
+def abuse_rule(more_insults: Iterable[str] = ()) -> Rule:
+    """Rejects a text with two insults or more, if they are one word in 200. Common English ones are always known."""
+    pattern = any_of([*INSULTS, *more_insults])
+    return Rule("abuse", lambda it: it.matches(pattern) >= F.greatest(F.lit(2), it["n_words"] / 200))
+
+
 TOO_SHORT = Rule("too_short", lambda it: it["n_words"] < 20)
 REPEATED_PHRASES = Rule("repeated_phrases", lambda it: it.exceeds("n_repeat_words", 30, "n_words"))
-DEFAULT_RULES = (
+FORM_RULES = (
     TOO_SHORT,
     REPEATED_PHRASES,
     Rule("repeated_lines", lambda it: it.exceeds("n_dup_lines", 30, "n_lines", allowance=2)),
@@ -63,8 +73,8 @@ DEFAULT_RULES = (
     Rule("shouting", lambda it: it.exceeds("n_capitals", 50, "word_chars")),
     Rule("few_letters", lambda it: it.exceeds("n_non_letters", 50, "word_chars")),
     Rule("word_length", lambda it: ~F.try_divide(it["word_chars"], it["n_words"]).between(2, 15)),
-    Rule("abuse", lambda it: it["n_insults"] >= F.greatest(F.lit(2), it["n_words"] / 200)),
 )
+DEFAULT_RULES = (*FORM_RULES, abuse_rule())
 
 
 def judge_quality(

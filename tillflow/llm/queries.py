@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow import filesystem
 from tillflow.llm import bpe, language, pii, quality
 from tillflow.llm.embeddings import link_embeddings
 from tillflow.llm.extraction import extract_main_text
+from tillflow.llm.insults import learn_insults
 from tillflow.llm.minhash import group_near_duplicates
 from tillflow.llm.mixing import plan_mix
 from tillflow.llm.substrings import remove_repeated_substrings
@@ -24,6 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def quality_rules_for(docs: DataFrame, data_dir: str) -> tuple[quality.Rule, ...]:
+    """The default rules. If ``data_dir`` has ``labels`` for some of ``docs``, they also know the insults in those."""
+    spark = docs.sparkSession
+    if not filesystem.exists(spark, f"{data_dir}/labels.parquet"):
+        return quality.DEFAULT_RULES
+    return (*quality.FORM_RULES, quality.abuse_rule(learn_insults(docs, read_table(spark, data_dir, "labels"))))
+
+
 def _texts(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text", *more_columns)
 
@@ -97,7 +107,8 @@ def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     measures = quality.Measures(report)
     base_failed = quality.TOO_SHORT.rejects(measures) | quality.REPEATED_PHRASES.rejects(measures)
-    judged = quality.judge_quality(_texts(spark, data_dir), report=report)
+    docs = _texts(spark, data_dir)
+    judged = quality.judge_quality(docs, quality_rules_for(docs, data_dir), report=report)
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 
 

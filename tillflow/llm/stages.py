@@ -15,16 +15,16 @@ from tillflow.llm.bpe import encode_texts
 from tillflow.llm.frames import Carried
 from tillflow.llm.minhash import group_near_duplicates
 from tillflow.llm.pii import redact_personal_data
-from tillflow.llm.quality import judge_quality
+from tillflow.llm.quality import DEFAULT_RULES, Rule, judge_quality
 from tillflow.workspace import Workspace
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def drop_low_quality(docs: DataFrame) -> DataFrame:
+def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """The documents that no quality rule rejects. Null and empty texts go, as too short."""
     carried = Carried(docs)
-    return carried.restore(judge_quality(carried.rows, text_col=carried.alias_of("text")).where("kept"))
+    return carried.restore(judge_quality(carried.rows, rules, text_col=carried.alias_of("text")).where("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

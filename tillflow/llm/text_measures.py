@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.frames import WORD
 
 PHRASE_WORDS = 8
+LETTER = r"[\p{L}\p{M}]"
 
 # Common English terms of personal abuse.
 INSULTS = """
@@ -31,7 +33,7 @@ def _repeated_lines(text: Column) -> Column:
     return _let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _phrase_hashes(words: Column, length: int) -> Column:
+def phrase_hashes(words: Column, length: int) -> Column:
     """A 64-bit hash of every run of ``length`` words, made from those of its two halves."""
     if length == 1:
         return words
@@ -41,7 +43,7 @@ def _phrase_hashes(words: Column, length: int) -> Column:
         count = F.size(halves) - shift
         return F.zip_with(F.slice(halves, 1, count), F.slice(halves, shift + 1, count), lambda a, b: F.xxhash64(a, b))
 
-    return _let(_phrase_hashes(words, half), joined)
+    return _let(phrase_hashes(words, half), joined)
 
 
 def _words_in_repeated_phrases(words: Column) -> Column:
@@ -51,7 +53,7 @@ def _words_in_repeated_phrases(words: Column) -> Column:
         has_repeat = F.size(F.array_distinct(phrases)) < F.size(phrases)
         return F.when(has_repeat, _let(_repeat_positions(phrases), _covered_words)).otherwise(0)
 
-    return F.when(F.size(words) > PHRASE_WORDS, _let(_phrase_hashes(words, PHRASE_WORDS), covered)).otherwise(0)
+    return F.when(F.size(words) > PHRASE_WORDS, _let(phrase_hashes(words, PHRASE_WORDS), covered)).otherwise(0)
 
 
 def _repeat_positions(values: Column) -> Column:
@@ -77,10 +79,25 @@ def _matches(pattern: str) -> Callable[[Column, Column], Column]:
     return lambda text, words: F.regexp_count(text, F.lit(pattern))
 
 
-def _any_of(words: Sequence[str]) -> str:
-    """A pattern for whole ASCII words in any case. Their first letters rule out most places before a word is tried."""
-    first_letters = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*words, strict=False))
-    return rf"(?i)(?={first_letters})(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})"
+def any_of(words: Iterable[str]) -> str:
+    """A pattern for whole words in any case. Their first letters rule out most places before a word is tried."""
+    listed = sorted({word.lower() for word in words if word})
+    first_letters = "".join(map(_in_any_case, zip(*listed, strict=False)))
+    return f"(?={first_letters})(?<!{LETTER}){_letter_tree(listed)}(?!{LETTER})" if listed else "(?!)"
+
+
+def _in_any_case(letters: Iterable[str]) -> str:
+    forms = {form for letter in letters for form in (letter, letter.upper()) if len(form) == 1}
+    return "[" + "".join(form if form.isalpha() else rf"\x{{{ord(form):x}}}" for form in sorted(forms)) + "]"
+
+
+def _letter_tree(words: Sequence[str]) -> str:
+    """Sorted words with their common beginnings written once, so that a longer list costs little more."""
+    branches = [
+        first and _in_any_case(first) + _letter_tree([word[1:] for word in alike])
+        for first, alike in groupby(words, lambda word: word[:1])
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
 MEASURES: dict[str, Callable[[Column, Column], Column]] = {
@@ -91,7 +108,7 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_capitals": _matches(r"\p{Lu}"),
     # Characters in words that are neither letters nor their marks.
     "n_non_letters": _matches(r"[^\p{L}\p{M}\x20\x09-\x0D]"),
-    "n_insults": _matches(_any_of(INSULTS)),
+    "n_insults": _matches(any_of(INSULTS)),
     # Lines that hold a word, and those of them that equal an earlier line.
     "n_lines": lambda text, words: F.size(_lines(text)),
     "n_dup_lines": lambda text, words: _repeated_lines(text),
