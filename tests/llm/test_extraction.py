@@ -62,6 +62,45 @@ def test_the_article_is_found_in_any_layout(page):
     assert extract(page) == ARTICLE
 
 
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{story}</div>{teaser}",
+        "{teaser}<div>{story}</div>",
+        "<main>{story}</main>{teaser}",
+        "<main>{story}{teaser}</main>",
+        "<div>{teaser}{story}</div>",
+        "<div>{story}</div><main>{teaser}</main>",
+        "<article>{story}{teaser}</article>",
+    ],
+)
+def test_a_long_story_beats_a_short_marked_teaser(layout, heading):
+    teaser = f"<article><{heading}>Next</{heading}><p>{OTHER[:130]}</p></article>"
+    assert extract(layout.format(story=BODY, teaser=teaser)) == ARTICLE
+    assert extract(layout.format(story=f"<p>{FIRST}</p><p>{SECOND}</p>", teaser=teaser)) == f"{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize("gap", [MENU, "</div><section>"], ids=["menu", "frame"])
+def test_surge_and_dive_decide_inside_marked_content_too(tag, gap):
+    page = f"<{tag}><div><p>{FIRST}</p>{gap}<p>More</p></{tag}>"
+    assert extract(page) == FIRST
+    assert main_text(page, window=9, surge=120, min_share=0.2) == f"{FIRST}\nMore"
+
+
+def test_a_mark_only_tips_the_balance():
+    assert extract(f"<div><p>{FIRST} more</p></div><article><p>{FIRST}</p></article>") == FIRST
+    assert extract(f"<div><p>{FIRST * 3}</p></div><article><p>{FIRST}</p></article>") == FIRST * 3
+
+
+def test_an_article_in_several_frames_keeps_its_headline_and_every_surge():
+    blocks = [("h1", "Title"), ("p", FIRST * 10), ("p", SECOND)]
+    page = "<article>" + "".join(f'<div class="k{at}"><{tag}>{it}</{tag}></div>' for at, (tag, it) in enumerate(blocks))
+    assert extract(page) == f"Title\n{FIRST * 10}\n{SECOND}"
+    assert main_text(page, window=3, surge=1000, min_share=0.2) == f"Title\n{FIRST * 10}"
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from tillflow.llm.batches import with_computed
 from tillflow.llm.extraction.lines import Line, page_lines
 
+_MARK_WEIGHT = 2
+
 
 def extract_main_text(
     pages: DataFrame, html_col: str = "html", window: int = 3, surge: int = 120, min_share: float = 0.2
@@ -25,11 +27,13 @@ def extract_main_text(
 
     Character references are decoded and white space inside a block becomes one space. Scripts, styles,
     hidden elements and whatever the markup names as a menu, header, footer, sidebar, notice, advert, form or
-    comment are stripped with the tags. If the page marks an article or a main part, only lines in there count.
+    comment are stripped with the tags. The windows are summed over all other lines of the page.
 
-    The article is the largest stretch between two dives, however short; one under a headline needs only
-    ``min_share`` of that size. Another stretch continues it if it is laid out alike, has ``min_share`` of its size,
-    and surges to ``surge`` characters within ``window`` lines.
+    The article is the largest stretch between two dives, however short. One under a headline needs only
+    ``min_share`` of that size, and any other counts double if the page marks it as an article or a main part.
+    Another stretch continues it if it is laid out alike, surges to ``surge`` characters within ``window`` lines,
+    and has ``min_share`` of its size or shares its marked element. If that leaves the article without a headline,
+    it takes the last one before it that is laid out alike.
 
     A null page, or one without main text, gives an empty text. Broken markup is read as far as it goes.
     """
@@ -57,6 +61,11 @@ class Stretch:
         """The layout of the longest line."""
         return max(self.lines, key=lambda line: len(line.text)).layout
 
+    @property
+    def mark(self) -> object:
+        """The marked element around the longest line, if any."""
+        return max(self.lines, key=lambda line: len(line.text)).mark
+
     @property
     def has_headline(self) -> bool:
         """Whether some text stands under a main heading."""
@@ -74,10 +83,23 @@ def stretches_of(lines: Sequence[Line], window: int) -> list[Stretch]:
 
 def main_text(page: str, window: int, surge: int, min_share: float) -> str:
     """The main text of one page."""
+
+    def score(stretch: Stretch) -> float:
+        weight = _MARK_WEIGHT if stretch.mark else 1
+        return stretch.size * (1 if stretch.has_headline else min(weight * min_share, 1))
+
     stretches = stretches_of(page_lines(page), window)
     if not stretches:
         return ""
-    lead = max(stretches, key=lambda it: it.size * (1 if it.has_headline else min_share))
-    layout, least = lead.layout, min_share * lead.size
-    kept = [it for it in stretches if it is lead or (it.peak >= surge and it.size >= least and it.layout == layout)]
-    return "\n".join(line.text for stretch in kept for line in stretch.lines)
+    lead = max(stretches, key=score)
+    layout, mark, least = lead.layout, lead.mark, min_share * lead.size
+    alike = [it for it in stretches if it.layout == layout]
+    kept = [
+        at
+        for at, it in enumerate(alike)
+        if it is lead or (it.peak >= surge and (it.size >= least or (mark and it.mark is mark)))
+    ]
+    headed = [at for at, it in enumerate(alike) if any(line.block == "h1" for line in it.lines)]
+    if set(headed).isdisjoint(kept):
+        kept = [at for at in headed if at < kept[0]][-1:] + kept
+    return "\n".join(line.text for at in kept for line in alike[at].lines)

@@ -54,18 +54,20 @@ _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """A line's ``text``, the name of its ``block`` element, and a ``layout`` that frames of one kind share."""
+    """A line's ``text``, the name of its ``block`` element, and a ``layout`` that frames of one kind share.
+
+    ``mark`` stands for the nearest article or main part around the line, if any. Its lines share its layout.
+    """
 
     text: str = ""
     block: str = ""
     layout: tuple = ()
+    mark: object = None
 
 
 def page_lines(page: str) -> list[Line]:
-    """All lines of a page. Menu items are blank, and so is all outside the most plainly marked region."""
-    lines = _LineReader(page).lines
-    best = max((region for line, region in lines if line.text), default=_Region.PAGE)
-    return [line if region == best else Line() for line, region in lines]
+    """All lines of a page that are not furniture, wherever they stand. Menu items are blank."""
+    return _LineReader(page).lines
 
 
 class _Region(IntEnum):
@@ -92,6 +94,7 @@ class _Context:
     name: str = ""
     block: str = ""
     frame: _Frame = field(default_factory=_Frame)
+    mark: _Frame | None = None
     region: _Region = _Region.PAGE
     furniture: bool = False
     in_form: bool = False
@@ -99,12 +102,15 @@ class _Context:
 
     def enter(self, name: str, attributes: dict[str, str]) -> _Context:
         region = _marked_region(name, attributes)
-        # Whatever lies inside marked content belongs together.
-        is_frame = region > self.region or (name in _LAYOUT and name != "body" and self.region == _Region.PAGE)
+        is_mark = region > self.region or name == "article"
+        # A header belongs to the frame that it heads.
+        is_frame = is_mark or (name in _LAYOUT and name not in ("body", "header"))
+        frame = _Frame(self.frame.depth + 1, (name, attributes.get("class"))) if is_frame else self.frame
         return _Context(
             name=name,
             block=name if name in _BLOCKS else self.block,
-            frame=_Frame(self.frame.depth + 1, (name, attributes.get("class"))) if is_frame else self.frame,
+            frame=frame,
+            mark=frame if is_mark else self.mark,
             region=max(region, self.region),
             furniture=region != _Region.MAIN and (self.furniture or _is_furniture(name, attributes, self.region)),
             in_form=self.in_form or name == "form",
@@ -113,10 +119,10 @@ class _Context:
 
 
 class _LineReader:
-    """Reads a page into ``lines``, each with its region."""
+    """Reads a page into ``lines``."""
 
     def __init__(self, page: str):
-        self.lines: list[tuple[Line, _Region]] = []
+        self.lines: list[Line] = []
         self._open = [_Context()]
         self._open_names: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -174,12 +180,13 @@ class _LineReader:
         context, text = self._open[-1], " ".join("".join(self._pieces).split())
         is_menu_item = self._only_links and context.block not in _PROSE
         self._pieces, self._only_links = [], True
-        if not text or (is_menu_item and context.region != _Region.PAGE):
+        if not text:
             return
         if self._moves_on(context):
-            self.lines += [(Line(), context.region)] * len(self._depths)
-        line = Line() if is_menu_item else Line(text, context.block, (context.frame.depth, *context.frame.kind))
-        self.lines.append((line, context.region))
+            self.lines += [Line()] * len(self._depths)
+        outer = context.mark or context.frame
+        line = Line() if is_menu_item else Line(text, context.block, (outer.depth, *outer.kind), context.mark)
+        self.lines.append(line)
         context.frame.lines += 1
         self._last, self._depths = context, []
 
@@ -187,7 +194,7 @@ class _LineReader:
         """Whether a line is apart from the last: not in the same frame, a nested one, or a row of equal wrappers."""
         last, now = self._last.frame, context.frame
         shallower = min(last.depth, now.depth)
-        is_nested = 0 < shallower <= min(self._depths, default=shallower)
+        is_nested = self._last.mark is context.mark and 0 < shallower <= min(self._depths, default=shallower)
         is_alike = (last.depth, last.kind, self._last.block) == (now.depth, now.kind, context.block)
         return not (last is now or is_nested or (is_alike and last.lines == 1))
 
