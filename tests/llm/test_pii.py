@@ -18,6 +18,7 @@ from tests.support import plan_of, scale_dir
 from tillflow.llm.pii import CERTAIN_KINDS, fit_span_model, redact_personal_data
 from tillflow.llm.pii.boosting import fit_calibration, fit_trees
 from tillflow.llm.pii.examples import synthetic_examples
+from tillflow.llm.pii.patterns import candidate_spans, suspect_lines
 from tillflow.llm.pii.redaction import default_model
 from tillflow.llm.queries import run_personal_data
 
@@ -50,6 +51,27 @@ def test_certain_spans_are_those_of_the_plain_patterns(text):
     assert [span[:3] for span in default_model().find([text])[0] if span.kind in CERTAIN_KINDS] == plain_spans(text)
 
 
+def assert_the_screen_loses_nothing(text):
+    screened = [span for line in suspect_lines(text) for span in candidate_spans(text, *line)]
+    assert sorted(screened) == sorted(candidate_spans(text, 0, len(text)))
+
+
+def test_screened_and_unscreened_candidates_are_equal_for_every_format():
+    for text, _ in synthetic_examples(3000, seed=2):
+        assert_the_screen_loses_nothing(f"plain words\n{text}\nplain words")
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*FRAGMENTS, " at ", " dot ", "[at]", "example.org", ":", "="]), max_size=30))
+def test_screened_and_unscreened_candidates_are_equal_for_any_text(fragments):
+    assert_the_screen_loses_nothing("".join(fragments))
+
+
+def test_a_spelled_address_is_found_in_a_line_of_plain_words():
+    cued, harmless = default_model().find(["contact john at example.com", "the page is at example.com"])
+    assert [span[:3] for span in cued] == [("spelled_email", 8, 27)] and harmless == []
+
+
 def test_trees_learn_an_interaction_and_calibration_recovers_its_odds():
     rng = np.random.default_rng(0)
     rows = rng.random((9000, 3))

@@ -43,8 +43,8 @@ _GENERATORS = [
 ]
 PROPOSED_KINDS = tuple(dict.fromkeys(kind for kind, _ in _GENERATORS))
 
-# No pattern crosses a line break, and a line without any of these has nothing worth proposing.
-_TRIGGER = re.compile(r"[0-9@:=\[(]|dot ")
+# No pattern crosses a line break, and every match of every pattern holds one of these.
+_TRIGGER = re.compile(r"[0-9@:=\[(]| at |dot ")
 
 
 def suspect_lines(text: str) -> Iterator[tuple[int, int]]:
