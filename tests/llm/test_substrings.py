@@ -6,11 +6,13 @@ import hashlib
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 
 from tests.llm.support import ODD_TEXTS, assert_carries_other_columns, documents, edited, generated, ordered, prose
 from tests.support import plan_of, scale_dir
@@ -89,6 +91,27 @@ def test_repeated_rows_and_null_ids(spark):
     assert kept == [(7, b""), (7, text.encode()), (9, other.encode()), (99, b"")]
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_rows_that_share_an_id_are_spread_and_keep_their_order(spark, monkeypatch, either_join_path, shared_id):
+    def recording(groups, *arguments):
+        sizes.extend(row["count"] for row in groups.count().collect())
+        return apply(groups, *arguments)
+
+    apply, sizes, rng = GroupedData.applyInArrow, [], random.Random(5)
+    monkeypatch.setattr(GroupedData, "applyInArrow", recording)
+    passage = prose(rng, 30)
+    texts = [*[f"{prose(rng, 5)} {passage[rng.randint(0, 60) :]}" for _ in range(150)], *[prose(rng, 30)] * 150, None]
+    rows = [*[(shared_id, text) for text in texts], (3, passage[:120]), (9, passage), (9, texts[0])]
+    rng.shuffle(rows)
+    docs = documents(spark, [text for _, text in rows], [number for number, _ in rows])
+    result = remove_repeated_substrings(docs, shard_bytes=2000).collect()
+
+    rows.sort(key=lambda row: (row[0] or 99, row[1] or ""))
+    expected = [(*row, kept) for row, (_, kept) in zip(rows, brute_force([text for _, text in rows], 100), strict=True)]
+    assert Counter((row.doc_id, row.text, row.kept_bytes) for row in result) == Counter(expected)
+    assert sum(sizes) == len(rows) and max(sizes) < 30
+
+
 def test_empty_table_and_other_columns(spark):
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
     results = ["removed_spans", "kept_bytes"]

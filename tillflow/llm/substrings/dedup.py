@@ -1,6 +1,7 @@
 """The Spark job: from documents to suffix buckets, to repeated spans, and back to documents.
 
-1. Documents are dealt into shards of a few megabytes. This is the only time that whole texts are shuffled.
+1. Documents are dealt into shards of a few megabytes. This is the only time that whole texts are shuffled,
+   except for those of an id that is shared by enough rows to crowd a shard, which are ranked first.
 2. Each shard counts its runs of suffixes per bucket. A bucket with a single run in the whole corpus holds no
    repeat and is finished, which settles nearly all text that is not repeated.
 3. For the other runs, the shard sends a segment of text that spans the first bytes of their suffixes. A crowded
@@ -27,13 +28,18 @@ from tillflow.llm.batches import expose_library, whole_groups
 from tillflow.llm.frames import Carried
 from tillflow.llm.substrings.buckets import MAX_LENGTH, Runs, bucket_runs
 from tillflow.llm.substrings.difference_cover import SuffixSorter
+from tillflow.operators.evaluation import materialize
+from tillflow.operators.joins import Lookup
+from tillflow.operators.sequences import with_position
 
-_SEGMENT = "shard int, row int, start int, end int, id long, bucket long, bytes binary"
+_SEGMENT = "shard int, row int, start int, end int, id long, rank long, bucket long, bytes binary"
 _SPAN = "shard int, row int, start int, end int"
 _RESULTS = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
 _ROW_OVERHEAD_BYTES = 64
 _SHARDS_PER_TASK = 4
+# Rows with one id stay together up to this share of a shard's bytes.
+_SHARE_PER_ID = 1 / 8
 _BLOCK_BYTES = 1 << 20
 _SUFFIXES_PER_SORT = 1 << 16
 
@@ -65,8 +71,7 @@ def remove_repeated_substrings(
     carried = Carried(docs)
     text_name = carried.alias_of(text_col)
     rows = carried.rows.withColumns({text_name: carried[text_col].cast("string"), "id": carried.sortable_id(id_col)})
-    shard = F.pmod(F.xxhash64("id"), F.lit(_shard_count(rows, text_name, shard_bytes))).cast("int")
-    rows = rows.withColumn("shard", shard)
+    rows = _with_shard(rows, text_name, shard_bytes)
     # All three steps read the same columns, so that Spark shuffles them once and reuses the result.
     shards = rows.groupBy("shard")
 
@@ -82,10 +87,22 @@ def remove_repeated_substrings(
     return carried.restore(cut, *results.names)
 
 
-def _shard_count(rows: DataFrame, text_name: str, shard_bytes: int) -> int:
+def _with_shard(rows: DataFrame, text_name: str, shard_bytes: int) -> DataFrame:
+    """Add ``shard`` and ``rank``. The rank orders and spreads the rows of an id that would crowd a shard, else is 0."""
     size = F.coalesce(F.octet_length(text_name), F.lit(0)).cast("long") + _ROW_OVERHEAD_BYTES
+    is_crowded = (F.count("*") > 1) & (F.sum(size) > shard_bytes * _SHARE_PER_ID)
+    ids = rows.groupBy("id").agg(F.sum(size).alias("size"), is_crowded.alias("is_crowded"))
+    total, any_crowded = ids.agg(F.sum("size"), F.bool_or("is_crowded")).first()
+    ranked = rows.withColumn("rank", F.lit(0).cast("long"))
+    if any_crowded:
+        crowded = Lookup(ids.where("is_crowded").select("id"), ["id"])
+        # The serial number lets a range end among equal rows. It is stored, so that a retried task sees the same one.
+        tied = materialize(crowded.join(rows, "left_semi").withColumn("serial", F.monotonically_increasing_id()))
+        tied = with_position(tied, ["id"], [text_name, "serial"], "rank").drop("serial")
+        ranked = crowded.join(ranked, "left_anti").unionByName(tied)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(math.ceil((rows.agg(F.sum(size)).first()[0] or 0) / shard_bytes), _SHARDS_PER_TASK * tasks)
+    count = max(math.ceil((total or 0) / shard_bytes), _SHARDS_PER_TASK * tasks)
+    return ranked.withColumn("shard", F.pmod(F.xxhash64("id", "rank"), F.lit(count)).cast("int"))
 
 
 def _repeated_spans(segments: DataFrame, length: int) -> DataFrame:
@@ -94,7 +111,7 @@ def _repeated_spans(segments: DataFrame, length: int) -> DataFrame:
     def sort_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_repeats_in_block(block, length) for block in whole_groups(batches, "bucket", "size", _BLOCK_BYTES))
 
-    previous = F.lag("bytes").over(Window.partitionBy("bucket").orderBy("bytes", "id", "row", "start"))
+    previous = F.lag("bytes").over(Window.partitionBy("bucket").orderBy("bytes", "id", "rank", "row", "start"))
     marked = segments.withColumn("is_new", F.col("bytes").isNotNull() & ~F.col("bytes").eqNullSafe(previous))
     new = marked.where("is_new").withColumn("size", F.length("bytes")).sortWithinPartitions("bucket")
     partly = new.mapInArrow(sort_blocks, _SPAN)
@@ -104,8 +121,8 @@ def _repeated_spans(segments: DataFrame, length: int) -> DataFrame:
 def _repeats_in_block(block: pa.Table, length: int) -> pa.RecordBatch:
     """The spans of a block's segments whose strings also start earlier in the same bucket."""
     text, offsets = flat_bytes(block["bytes"])
-    shards, rows, starts, ids = (block[name].to_numpy() for name in ("shard", "row", "start", "id"))
-    seniority, counts = np.argsort(np.lexsort((starts, rows, ids))), np.diff(offsets) - length + 1
+    shards, rows, starts, ids, ranks = (block[name].to_numpy() for name in ("shard", "row", "start", "id", "rank"))
+    seniority, counts = np.argsort(np.lexsort((starts, rows, ranks, ids))), np.diff(offsets) - length + 1
     sorter, is_repeat = SuffixSorter(text), np.zeros(len(text), bool)
 
     borders = np.append(run_starts(block["bucket"].to_numpy()), len(block))
@@ -131,7 +148,7 @@ class _Shard:
     """The documents of one shard, earliest first. A document's place in that order is its ``row``."""
 
     def __init__(self, docs: pa.Table, text_name: str, length: int):
-        self.docs = docs.sort_by([("id", "ascending"), (text_name, "ascending")])
+        self.docs = docs.sort_by([("id", "ascending"), ("rank", "ascending"), (text_name, "ascending")])
         self.number, self.length = docs["shard"][0].as_py(), length
         self.data, self.offsets = flat_bytes(self.docs[text_name])
 
@@ -208,5 +225,6 @@ class _Shard:
         rows = self._rows_at(starts)
         bases = self.offsets[rows]
         spans = _span_batch(np.full(len(rows), self.number), rows, starts - bases, ends - bases)
-        more = {"id": pa.array(self.docs["id"].to_numpy()[rows]), "bucket": pa.array(buckets), "bytes": texts}
+        seniority = {name: pa.array(self.docs[name].to_numpy()[rows]) for name in ("id", "rank")}
+        more = {**seniority, "bucket": pa.array(buckets), "bytes": texts}
         return pa.record_batch([*spans.columns, *more.values()], [*spans.column_names, *more])
