@@ -7,6 +7,7 @@ in one place. Its result is checkpointed, so losing an executor costs one iterat
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import sum_or_zero
 from tillflow.operators.evaluation import materialize, measure
-from tillflow.operators.joins import Lookup
+from tillflow.operators.joins import Lookup, broadcast_limit
 from tillflow.operators.skew import parts_per_key
 
+_EDGES_PER_TASK = 2_000_000
+
 
 def with_weight_leaving(edges: DataFrame) -> DataFrame:
     """Add ``leaving``, the total ``weight`` of the edges from the same source. Reads ``edges`` twice."""
@@ -44,7 +47,9 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
     # The first wave holds every node, so no later one is larger.
     waves = [wave(edges.select(F.explode(F.array("source", "target")), F.lit(1.0)).distinct())]
-    shares, meet = (_beside_broadcasts if waves[0].is_broadcast else _partitioned_by_node)(shares)
+    # Every broadcast is gathered in one process first, so all of them together must keep within the limit.
+    is_small = waves[0].summary["bytes"] * iterations <= broadcast_limit(edges.sparkSession)
+    shares, meet = (_beside_broadcasts if is_small else _partitioned_by_node)(shares)
     try:
         for _ in range(iterations):
             waves.append(wave(meet(waves[-1]).groupBy("target").agg(F.expr("sum(share * amount)"))))
@@ -65,11 +70,13 @@ def _beside_broadcasts(edges: DataFrame) -> tuple[DataFrame, Callable[[Lookup],
 
 def _partitioned_by_node(edges: DataFrame) -> tuple[DataFrame, Callable[[Lookup], DataFrame]]:
     """Cached edges that are salted, shuffled and sorted once, so that each join moves only the nodes."""
-    edges = materialize(edges)
+    edges, size = measure(edges, edges=F.count("*"))
+    # A target gets one partial sum from every task, so few large tasks shuffle less than many small ones.
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(size["edges"] / _EDGES_PER_TASK))
     salts = parts_per_key(edges, ["node"])
     salts = F.lit(1) if salts is None else salts
     salted = edges.withColumn("salt", F.pmod(F.hash("target"), salts))
-    salted = salted.repartition("node", "salt").sortWithinPartitions("node", "salt").persist()
+    salted = salted.repartition(tasks, "node", "salt").sortWithinPartitions("node", "salt").persist()
     copies = F.explode(F.sequence(F.lit(0), salts - 1))
     return salted, lambda nodes: salted.join(nodes.table.withColumn("salt", copies).hint("merge"), ["node", "salt"])
 
