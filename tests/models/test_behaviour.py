@@ -7,12 +7,13 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import islice
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, block, purchase, rows_of, scale_dir, table
 from tillflow.functions.times import event_date
-from tillflow.models import recommendations
+from tillflow.models import recommendations, tastes
 from tillflow.models.demand import forecast_hourly_demand
 from tillflow.models.imputation import predict_missing_category, predict_missing_price
 from tillflow.models.recommendations import recommend_for_clients, recommend_next_products
@@ -121,6 +122,53 @@ def test_client_lists_equal_scoring_every_product_for_every_client(spark, monkey
     assert_matches_sql(scores, data_dir, with_definitions(query))
 
 
+def rows_shuffled(plan):
+    """The rows that the exchanges of an executed plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_shuffled(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_shuffled(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(plan.children().apply(it)) for it in range(plan.children().size()))
+
+
+def test_client_lists_are_exact_for_any_history_and_short_ones_shuffle_no_candidates(spark, monkeypatch):
+    # With no weight on taste, every client's list follows popularity.
+    monkeypatch.setattr(recommendations, "learn_tastes", lambda *args: (tastes.learn_tastes(*args)[0], 0.0))
+    draw, names = random.Random(0), [f"product {number:03d}" for number in range(260)]
+    bought = {f"client {number}": draw.sample(names, 3) for number in range(3000)}
+    bought |= {f"buyer of {count}": names[:count] for count in (200, 201, 255, 260)} | {"gateway": names[:40]}
+    rows = [purchase(name, ip=client) for client, own in bought.items() for name in own]
+    rows += [purchase(name, ip="gateway") for name in bought["gateway"]] * 50
+    sales = Counter(name for own in bought.values() for name in own)
+    best_sellers = sorted(names, key=lambda name: (-sales[name], name))
+
+    result = recommend_for_clients(table(spark, "purchases", rows), tastes=2, steps=1)
+    assert sorted(row[:3] for row in result.collect()) == sorted(
+        (client, rank, name)
+        for client, own in bought.items()
+        for rank, name in enumerate(islice((name for name in best_sellers if name not in own), 10), 1)
+    )
+    assert 0 < rows_shuffled(result._jdf.queryExecution().executedPlan()) < 2 * len(bought)
+
+
+def test_clients_scored_in_blocks_move_as_if_scored_one_by_one(spark):
+    draw = random.Random(0)
+    lengths = [0, 5000, *draw.choices([1, 2, 40], k=600)]
+    rows = [(it, draw.sample(range(6000), n), it % 5, 20 / max(n, 20)) for it, n in enumerate(lengths)]
+    clients = spark.createDataFrame(rows, "client int, slots array<int>, taste int, voice double").coalesce(1)
+    tally = tastes._tally(clients, "slots", 5)
+    prior, sizes = tastes._SMOOTHING * tastes._general_shares(tally), tally.sum(axis=0) + tastes._SMOOTHING
+
+    def likeliest(own, taste, voice):
+        own_voice = voice * (np.arange(5) == taste)
+        shares = (np.maximum(tally[own] - own_voice, 0) + prior[own]) / (sizes - len(own) * own_voice)
+        return int(np.log(shares).sum(axis=0).argmax()) if own else taste
+
+    moved = tastes._reassign(clients, "slots", tally).select("client", "taste")
+    assert_same_rows(moved, [(client, likeliest(*rest)) for client, *rest in rows])
+
+
 def test_what_like_minded_clients_buy_beats_a_best_seller(spark, either_join_path):
     draw, ranges = random.Random(0), {"camper": ("TPSLMN", 40), "cook": ("ABCDEF", 160)}
     rows = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import sum_or_zero
@@ -14,10 +14,14 @@ from tillflow.operators.evaluation import materialize, measure
 from tillflow.operators.joins import Lookup
 from tillflow.operators.ranking import top_k, top_k_per_group
 from tillflow.operators.sequences import with_position
+from tillflow.operators.skew import parts_per_key
 from tillflow.plans.journeys import product_steps
 from tillflow.plans.purchase_views import dated, of_clients, of_products
 from tillflow.sources.tables import Tables
 
+# Up to this many products, a client's suggestions are picked within one row. No result depends on it.
+_SHORT_HISTORY = 200
+
 
 def recommend_next_products(purchases: DataFrame, train_until: date, k: int = 10) -> DataFrame:
     """For every product that starts a step before ``train_until``, the ``k`` products to suggest after it.
@@ -48,34 +52,77 @@ def recommend_for_clients(purchases: DataFrame, k: int = 10, tastes: int = 64, s
     The lists are exact for this score, without scoring every product for every client: for a client with ``n``
     products, only the first ``n + k`` of its taste can be among the best.
     """
-    named = materialize(of_products(of_clients(purchases)).select("client_ip", "product_name").distinct())
+    named = of_products(of_clients(purchases)).select("client_ip", "product_name")
     # A product's place by popularity also serves as its compact id in the large shuffles.
-    catalogue = Lookup(with_position(_popularity(named), [], [F.desc("share"), "product_name"], "place"), ["place"])
-    pairs = materialize(Lookup(catalogue.table, ["product_name"]).join(named).select("client_ip", "place"))
-    clients, weight = learn_tastes(pairs, tastes, steps)
-
-    def first_places(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(1), count + k))
-
+    places = with_position(_popularity(named.distinct()), [], [F.desc("share"), "product_name"], "place")
+    catalogue = Lookup(places, ["place"])
+    baskets = materialize(_baskets(named, catalogue.table))
+    clients, weight = learn_tastes(baskets, tastes, steps)
+    baskets = baskets.join(clients.select("client_ip", "taste", "voice").hint("merge"), "client_ip")
+    baskets = materialize(baskets.withColumn("products", F.sum(F.size("places")).over(Window.partitionBy("client_ip"))))
+
+    totals = [F.expr("sum(voice * size(places)) AS all_votes"), (F.max("products") + k).alias("depth")]
+    sizes = Lookup(baskets.groupBy("taste").agg(*totals), ["taste"])
     # A product that nobody of a taste bought scores by popularity alone, so only the most popular can matter.
-    popular = clients.groupBy("taste").agg(F.max("products").alias("most"))
     votes = (
-        Lookup(clients, ["client_ip"])
-        .join(pairs)
-        .select("taste", "place", "voice")
-        .union(popular.select("taste", first_places(F.col("most")), F.lit(0.0)))
+        baskets.select("taste", F.explode("places").alias("place"), "voice")
+        .union(sizes.table.select("taste", _one_to(F.col("depth")), F.lit(0.0)))
         .groupBy("taste", "place")
         .agg(F.sum("voice").alias("votes"))
     )
-    sizes = Lookup(clients.groupBy("taste").agg(F.expr("sum(voice * products) AS all_votes")), ["taste"])
     score = F.round(weight * F.col("votes") / F.col("all_votes") + (1 - weight) * F.col("share"), 12)
-    scored = catalogue.join(sizes.join(votes), skewed=False).withColumn("score", score)
-    lists = with_position(scored, ["taste"], [F.desc("score"), "place"], "position")
+    scored = catalogue.join(sizes.join(materialize(votes)), skewed=False)
+    scored = scored.select("taste", "depth", "place", "product_name", score.alias("score"))
+    ranked = with_position(scored, ["taste"], [F.desc("score"), "place"], "position")
+    lists = Lookup(ranked.where("position <= depth").drop("depth"), ["taste", "position"])
+
+    is_short = (F.col("products") == F.size("places")) & (F.col("products") <= _SHORT_HISTORY)
+    best = _unbought_in_row(baskets.where(is_short), lists, k)
+    best = best.union(_unbought_by_join(baskets.where(~is_short), lists, k))
+    return best.withColumnRenamed("product_name", "suggested_product")
+
+
+def _baskets(named: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The distinct ``places`` that each ``client_ip`` bought: in one row, or divided over several if it is hot."""
+    parts = parts_per_key(named, ["client_ip"])
+    if parts is not None:
+        # Dividing by product can't spread the repeats of one product, so hot clients lose theirs first.
+        named = named.where(parts == 1).union(named.where(parts > 1).distinct())
+    placed = Lookup(catalogue.select("product_name", "place"), ["product_name"]).join(named)
+    basket = F.xxhash64("client_ip", F.col("place") % (1 if parts is None else parts))
+    # A client's purchases lie scattered, so collecting them before the shuffle would only wrap them one by one.
+    together = placed.select(basket.alias("basket"), "client_ip", "place").repartition("basket")
+    return together.groupBy("basket", "client_ip").agg(F.collect_set("place").alias("places")).drop("basket")
+
+
+def _unbought_in_row(baskets: DataFrame, lists: Lookup, k: int) -> DataFrame:
+    """The first ``k`` new products in the list of each client's taste, for clients with a single short basket."""
+    entries = F.sort_array(F.collect_list(F.struct("position", "place", "product_name", "score")))
+    heads = lists.table.where(F.col("position") <= _SHORT_HISTORY + k).groupBy("taste").agg(entries.alias("head"))
+    fresh = F.slice(F.array_except(F.slice("head_places", 1, F.size("places") + k), "places"), 1, k)
+    return (
+        Lookup(heads.withColumn("head_places", F.col("head.place")), ["taste"])
+        .join(baskets)
+        .select("client_ip", "head", "head_places", F.posexplode(fresh).alias("index", "place"))
+        .withColumn("entry", F.expr("element_at(head, int(array_position(head_places, place)))"))
+        .selectExpr("client_ip", "index + 1 AS suggestion_rank", "entry.product_name", "entry.score")
+    )
 
-    wanted = clients.select("client_ip", "taste", first_places(F.col("products")).alias("position"))
-    fresh = Lookup(lists, ["taste", "position"]).join(wanted).join(pairs, ["client_ip", "place"], "left_anti")
+
+def _unbought_by_join(baskets: DataFrame, lists: Lookup, k: int) -> DataFrame:
+    """The first ``k`` new products in the list of each client's taste, however much the client has bought."""
+    bought = baskets.select("client_ip", F.explode("places").alias("place"))
+    clients = baskets.select("client_ip", "taste", "products").distinct()
+    # These rows are small but unfold into many, so adaptive execution must not merge them into one task.
+    clients = clients.repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "client_ip")
+    wanted = clients.select("client_ip", "taste", _one_to(F.col("products") + k).alias("position"))
+    fresh = lists.join(wanted).join(bought.hint("merge"), ["client_ip", "place"], "left_anti")
     best = top_k_per_group(fresh, ["client_ip"], ["position"], k, "suggestion_rank")
-    return best.select("client_ip", "suggestion_rank", F.col("product_name").alias("suggested_product"), "score")
+    return best.select("client_ip", "suggestion_rank", "product_name", "score")
+
+
+def _one_to(last: Column) -> Column:
+    return F.explode(F.sequence(F.lit(1), last))
 
 
 def _popularity(rows: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ The counts are kept in a fixed number of slots, so what is collected and broadca
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.evaluation import materialize
@@ -21,19 +21,27 @@ _SMOOTHING = 200.0
 # No client counts for more products than this, so a gateway can't make a taste its own.
 _MAX_VOICE = 20.0
 _HELD_OUT_ONE_IN = 8
+# Clients are scored in blocks of about this many slots, which bounds the memory of a task.
+_SLOTS_PER_BLOCK = 4096
 
 
-def learn_tastes(pairs: DataFrame, count: int, steps: int) -> tuple[DataFrame, float]:
-    """Divide the clients of distinct pairs of ``client_ip`` and a product's ``place`` by popularity into tastes.
+def learn_tastes(baskets: DataFrame, count: int, steps: int) -> tuple[DataFrame, float]:
+    """Divide clients into tastes, given ``baskets`` of a ``client_ip`` and its products' ``places`` by popularity.
+
+    A client may have several baskets, but no product twice.
 
     Returns each ``client_ip`` with its ``taste``, its number of ``products`` and the ``voice`` that each of them has,
     and the weight that a taste deserves against general popularity. That weight is the likeliest for
     products which were held out while the tastes formed, so it is near 0 if clients don't differ.
     """
-    slot = F.when(F.col("place") < _OWN_SLOTS, F.col("place")).otherwise(_OWN_SLOTS + F.col("place") % _OWN_SLOTS)
+
+    def slot(place: Column) -> Column:
+        return F.when(place < _OWN_SLOTS, place).otherwise(_OWN_SLOTS + place % _OWN_SLOTS).cast("int")
+
+    slots = F.flatten(F.collect_list(F.array_distinct(F.transform("places", slot))))
     clients = (
-        pairs.groupBy("client_ip")
-        .agg(F.count("*").alias("products"), F.sort_array(F.collect_set(slot.cast("int"))).alias("slots"))
+        baskets.groupBy("client_ip")
+        .agg(F.sum(F.size("places")).alias("products"), F.sort_array(F.array_distinct(slots)).alias("slots"))
         .withColumn("held_out", F.filter("slots", lambda it: F.xxhash64("client_ip", it) % _HELD_OUT_ONE_IN == 0))
         .withColumn("training", F.array_except("slots", "held_out"))
         .withColumn("voice", F.least(F.lit(1.0), _MAX_VOICE / F.col("products")))
@@ -63,19 +71,30 @@ def _general_shares(tally: np.ndarray) -> np.ndarray:
 
 def _reassign(clients: DataFrame, slots: str, tally: np.ndarray) -> DataFrame:
     """Move each client to its likeliest taste, leaving its own voice out so that it doesn't just stay put."""
-    model = clients.sparkSession.sparkContext.broadcast((tally, _SMOOTHING * _general_shares(tally)))
-    sizes = tally.sum(axis=0) + _SMOOTHING
-
-    @F.pandas_udf("int")
-    def likeliest(all_slots: pd.Series, tastes: pd.Series, voices: pd.Series) -> pd.Series:
-        counts, prior = model.value
-
-        def best(own: np.ndarray, taste: int, voice: float) -> int:
-            own_voice = voice * (np.arange(len(sizes)) == taste)
-            fit = np.log(np.maximum(counts[own] - own_voice, 0) + prior[own]).sum(axis=0)
-            return (fit - len(own) * np.log(sizes - len(own) * own_voice)).argmax() if len(own) else taste
-
-        return pd.Series(map(best, all_slots, tastes, voices))
+    prior = _SMOOTHING * _general_shares(tally)
+    model = clients.sparkSession.sparkContext.broadcast((tally, prior, np.log(tally.astype(float) + prior)))
+    sizes = (tally.sum(axis=0) + _SMOOTHING).astype(float)
+
+    def best(own: np.ndarray, tastes: np.ndarray, voices: np.ndarray) -> np.ndarray:
+        """The likeliest tastes of clients with equally many slots, which are the rows of ``own``."""
+        counts, prior, log_counts = model.value
+        rows, length = np.arange(len(own)), own.shape[1]
+        others = np.maximum(counts[own, tastes[:, None]] - voices[:, None], 0)
+        fits = log_counts[own]
+        fits[rows, :, tastes] = np.log(others + prior[own, 0])
+        log_sizes = np.tile(np.log(sizes), (len(own), 1))
+        log_sizes[rows, tastes] = np.log(sizes[tastes] - length * voices)
+        return (fits.sum(axis=1) - length * log_sizes).argmax(axis=1)
+
+    @F.arrow_udf("int")
+    def likeliest(all_slots: pa.Array, tastes: pa.Array, voices: pa.Array) -> pa.Array:
+        flat, lengths = all_slots.flatten().to_numpy(), all_slots.value_lengths().to_numpy()
+        starts, tastes, voices = lengths.cumsum() - lengths, tastes.to_numpy().copy(), voices.to_numpy()
+        for length in np.unique(lengths[lengths > 0]):
+            alike, per_block = np.flatnonzero(lengths == length), max(_SLOTS_PER_BLOCK // length, 1)
+            for block in np.split(alike, range(per_block, len(alike), per_block)):
+                tastes[block] = best(flat[starts[block, None] + np.arange(length)], tastes[block], voices[block])
+        return pa.array(tastes)
 
     return materialize(clients.withColumn("taste", likeliest(slots, "taste", "voice")))
 
